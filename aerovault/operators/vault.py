@@ -68,6 +68,16 @@ def with_parents(events: DataFrame, table: str, parent_keys: dict[str, DataFrame
     return events
 
 
+def without_parents(events: DataFrame, table: str, parent_keys: dict[str, DataFrame]) -> DataFrame:
+    """Events with at least one unknown parent (the complement of :func:`with_parents`)."""
+    parts = [events.join(parent_keys[hub].withColumnRenamed("bk", col), col, "left_anti")
+             for col, hub in PARENT_CHECKS.get(table, ())]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()
+
+
 def hub_keys(events: DataFrame, hub: Hub) -> DataFrame:
     return events.select(F.col(hub.column).alias("bk")).where(F.col("bk").isNotNull()).distinct()
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ..functions.keys import key_hash, link_hash, pad_ticket
 from ..model import SOURCE_TABLES, VAULT_TABLES
 from ..operators import vault as V
+from ..operators import vault_views as VV
+from . import dashboard
 from ..session import scratch_path
 from ..sources.tables import read_change_log, read_table
 
@@ -97,3 +99,105 @@ def vault_batch_load(spark: SparkSession, folder: str, snapshot_ts=SNAPSHOT_TS,
         V.snapshot_events(read_table(spark, folder, t), t, snapshot_ts).write.mode("overwrite").parquet(path)
         staged[t] = spark.read.parquet(path)
     return write_vault(V.build_vault(V.loaded_events(staged)), out_dir)
+
+
+# Time the vault views are read at by default: after the whole change log.
+VAULT_VIEW_AS_OF = "2026-10-01 00:00:00"
+# Length of one retry round of held events.
+ROUND_SECONDS = 86400
+
+
+def _full_vault(spark, folder, snapshot_ts=SNAPSHOT_TS, with_log=True) -> dict[str, DataFrame]:
+    log = read_change_log(spark, folder) if with_log else None
+    return V.vault_from_sources(_snapshots(spark, folder), log, snapshot_ts, with_position=True)
+
+
+def vault_current_flights(spark: SparkSession, folder: str, as_of=VAULT_VIEW_AS_OF,
+                          snapshot_ts=SNAPSHOT_TS) -> DataFrame:
+    """Current flights rebuilt from the vault's latest satellite and link rows at ``as_of``."""
+    return VV.current_flights_view(_full_vault(spark, folder, snapshot_ts), as_of)
+
+
+def rerouted_flights(spark: SparkSession, folder: str, snapshot_ts=SNAPSHOT_TS) -> DataFrame:
+    """Flights with more than one departure, arrival or aircraft link row."""
+    return VV.rerouted_flights(_full_vault(spark, folder, snapshot_ts))
+
+
+def vault_dashboard_reports(spark: SparkSession, folder: str, as_of=VAULT_VIEW_AS_OF,
+                            snapshot_ts=SNAPSHOT_TS, out_dir: str | None = None) -> DataFrame:
+    """Dashboard reports on source-shaped tables rebuilt from the vault, written as tables."""
+    current = VV.vault_current_tables(_full_vault(spark, folder, snapshot_ts), as_of)
+    out_dir = out_dir or scratch_path(spark, "vault-dashboard")
+    return dashboard.refresh_dashboard(current, None, out_dir, as_of)
+
+
+def report_parity(left: dict[str, DataFrame], right: dict[str, DataFrame]) -> DataFrame:
+    """Per report, row counts on both sides and rows found on only one side."""
+    rows = None
+    for name, a in left.items():
+        b = right[name]
+        only_a = a.exceptAll(b).groupBy(F.lit(name).alias("report")).agg(F.count(F.lit(1)).alias("only_vault"))
+        only_b = b.exceptAll(a).groupBy(F.lit(name).alias("report")).agg(F.count(F.lit(1)).alias("only_source"))
+        na = a.groupBy(F.lit(name).alias("report")).agg(F.count(F.lit(1)).alias("vault_rows"))
+        nb = b.groupBy(F.lit(name).alias("report")).agg(F.count(F.lit(1)).alias("source_rows"))
+        part = (
+            spark_of(a).createDataFrame([(name,)], "report string")
+            .join(na, "report", "left").join(nb, "report", "left")
+            .join(only_a, "report", "left").join(only_b, "report", "left")
+            .fillna(0)
+        )
+        rows = part if rows is None else rows.unionByName(part)
+    return rows.withColumn("equal", (F.col("only_vault") == 0) & (F.col("only_source") == 0))
+
+
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
+
+
+def vault_report_parity(spark: SparkSession, folder: str, snapshot_ts=SNAPSHOT_TS) -> DataFrame:
+    """Each dashboard report on the vault's current view against the same report on the source tables.
+
+    The vault is bootstrapped from the snapshot alone and read at the snapshot time,
+    so any difference points at source rows the vault declined (pending parents,
+    rejected rows) or at duplicates the source holds and the vault collapses.
+    """
+    vault = V.vault_from_sources(_snapshots(spark, folder), None, snapshot_ts, with_position=True)
+    vault_tables = VV.vault_current_tables(vault, snapshot_ts)
+    source_tables = _snapshots(spark, folder)
+    as_of = snapshot_ts
+    left = dashboard.dashboard_reports(vault_tables, None, as_of)
+    right = dashboard.dashboard_reports(source_tables, None, as_of)
+    return report_parity(left, right)
+
+
+def vault_replay_idempotence(spark: SparkSession, folder: str, snapshot_ts=SNAPSHOT_TS,
+                             out_dir: str | None = None) -> DataFrame:
+    """Load snapshot and change log into a written vault, then count what a replay of the log adds."""
+    out_dir = out_dir or scratch_path(spark, "vault-replay")
+    first = V.vault_from_sources(_snapshots(spark, folder), read_change_log(spark, folder), snapshot_ts)
+    existing = {}
+    for name in list(V.HUBS) + list(V.LINKS):
+        path = os.path.join(out_dir, name)
+        first[name].write.mode("overwrite").parquet(path)
+        existing[name] = spark.read.parquet(path)
+    # The replayed batch: the same log, with parents known from the loaded vault.
+    replay = V.vault_from_sources(_snapshots(spark, folder), read_change_log(spark, folder), snapshot_ts)
+    replay_log_only = {n: replay[n] for n in existing}
+    return VV.new_keys(replay_log_only, existing)
+
+
+def late_parent_retry_rounds(spark: SparkSession, folder: str, snapshot_ts=SNAPSHOT_TS,
+                             round_seconds: int = ROUND_SECONDS) -> DataFrame:
+    """The round each held flight, ticket and seat event loads in, retrying once per round."""
+    log = read_change_log(spark, folder)
+    snaps = _snapshots(spark, folder)
+    names = ["airports", "aircrafts", "bookings", "flights", "tickets", "seats"]
+    events = {t: V.table_events(t, snaps[t], log, snapshot_ts) for t in names}
+    start = F.lit(snapshot_ts).cast("timestamp")
+
+    def round_of(ts):
+        elapsed = F.unix_micros(ts) - F.unix_micros(start)
+        return F.when(elapsed <= 0, F.lit(0)).otherwise(
+            F.floor(elapsed / F.lit(round_seconds * 1_000_000)) + 1).cast("bigint")
+
+    return VV.retry_rounds(events, round_of)
