@@ -28,7 +28,7 @@ class BookingsStreamWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
-        if store.is_committed(batch_id):
+        if batch_id in store.refresh():
             return
         spec = SOURCE_TABLES[TABLE]
         ev = cdc.decode_table(batch, TABLE).where(F.col("event_status").isin("upsert", "delete"))
