@@ -200,18 +200,28 @@ def decode_table(log: DataFrame, table: str) -> DataFrame:
     )
 
 
-def accepted_upserts(log: DataFrame, table: str) -> DataFrame:
+def accepted_upserts(log: DataFrame, table: str, decoded: DataFrame | None = None) -> DataFrame:
     """Accepted insert, update and snapshot-read events of a table, one per message."""
-    return decode_table(log, table).where(F.col("event_status") == "upsert").dropDuplicates(["partition", "offset"])
+    d = decoded if decoded is not None else decode_table(log, table)
+    return d.where(F.col("event_status") == "upsert").dropDuplicates(["partition", "offset"])
 
 
-def rejects(log: DataFrame) -> DataFrame:
-    """Every insert, update or read event of a source table that cannot load whole, with the reason."""
+def rejected_of(decoded: DataFrame, table: str) -> DataFrame:
+    """Rejected insert, update or read events among one table's decoded messages."""
+    bad = decoded.where((F.col("event_status") == "rejected")
+                        & (F.col("op").isNull() | F.col("op").isin(*UPSERT_OPS)))
+    return bad.select(F.lit(SOURCE_TABLES[table].topic).alias("topic"), "partition", "offset", "reason")
+
+
+def rejects(log: DataFrame, decoded: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Every insert, update or read event of a source table that cannot load whole, with the reason.
+
+    ``decoded`` may hold already decoded messages per table, to avoid decoding twice.
+    """
     parts = []
-    for name, spec in SOURCE_TABLES.items():
-        d = decode_table(log, name)
-        bad = d.where((F.col("event_status") == "rejected") & (F.col("op").isNull() | F.col("op").isin(*UPSERT_OPS)))
-        parts.append(bad.select(F.lit(spec.topic).alias("topic"), "partition", "offset", "reason"))
+    for name in SOURCE_TABLES:
+        d = decoded[name] if decoded and name in decoded else decode_table(log, name)
+        parts.append(rejected_of(d, name))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -42,19 +42,21 @@ def snapshot_events(snapshot: DataFrame, table: str, snapshot_ts) -> DataFrame:
     )
 
 
-def log_events(log: DataFrame, table: str) -> DataFrame:
+def log_events(log: DataFrame, table: str, decoded: DataFrame | None = None) -> DataFrame:
     """Accepted insert, update and read events of a table from the change log."""
     spec = SOURCE_TABLES[table]
-    ev = cdc.accepted_upserts(log, table)
+    ev = cdc.accepted_upserts(log, table, decoded)
     return ev.select(*spec.column_names, "op", F.lit(1).alias("src"), "partition", "offset", "load_dts")
 
 
-def table_events(table: str, snapshot: DataFrame | None, log: DataFrame | None, snapshot_ts) -> DataFrame:
+def table_events(table: str, snapshot: DataFrame | None, log: DataFrame | None, snapshot_ts,
+                 decoded: DataFrame | None = None) -> DataFrame:
+    """Snapshot rows and accepted log events of one table, in one frame."""
     parts = []
     if snapshot is not None:
         parts.append(snapshot_events(snapshot, table, snapshot_ts))
     if log is not None:
-        parts.append(log_events(log, table))
+        parts.append(log_events(log, table, decoded))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -134,17 +136,37 @@ def build_satellite(events: DataFrame, sat: Satellite, with_position: bool = Fal
     return out
 
 
+def sources_needed(names) -> set[str]:
+    """Source tables whose events the given vault tables need, parents included."""
+    out = set()
+    for name in names:
+        obj = HUBS.get(name) or LINKS.get(name) or SATELLITES[name]
+        out.add(obj.source)
+        out |= {HUBS[h].source for _, h in PARENT_CHECKS.get(obj.source, ())}
+    return out
+
+
 def loaded_events(events: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Apply the parent checks: a flight needs both airports and its aircraft, a ticket its
     booking and a seat its aircraft, each known from any event of the input."""
-    parents = {
-        "hub_airport": hub_keys(events["airports"], HUBS["hub_airport"]),
-        "hub_aircraft": hub_keys(events["aircrafts"], HUBS["hub_aircraft"]),
-        "hub_booking": hub_keys(events["bookings"], HUBS["hub_booking"]),
-    }
+    hubs = {h for t in events for _, h in PARENT_CHECKS.get(t, ())}
+    parents = {h: hub_keys(events[HUBS[h].source], HUBS[h]) for h in hubs}
     return {t: with_parents(df, t, parents) for t, df in events.items()}
 
 
+def build_tables(loaded: dict[str, DataFrame], names, with_position: bool = False) -> dict[str, DataFrame]:
+    """The named vault tables from loaded events."""
+    out = {}
+    for name in names:
+        if name in HUBS:
+            out[name] = build_hub(loaded[HUBS[name].source], HUBS[name])
+        elif name in LINKS:
+            out[name] = build_link(loaded[LINKS[name].source], LINKS[name])
+        else:
+            out[name] = build_satellite(loaded[SATELLITES[name].source], SATELLITES[name], with_position)
+    return out
+
+
 def build_vault(loaded: dict[str, DataFrame], with_position: bool = False) -> dict[str, DataFrame]:
     """All twenty vault tables from loaded events per source table."""
     out: dict[str, DataFrame] = {}

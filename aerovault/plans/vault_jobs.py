@@ -75,15 +75,34 @@ def ticket_hash_keys(spark: SparkSession, folder: str) -> DataFrame:
                       link_hash(fh, th).alias("link_hash"))
 
 
-def write_vault(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write each vault table as Parquet under ``out_dir``; return (table_name, row_count, path)."""
-    spark = next(iter(tables.values())).sparkSession
-    rows = []
-    for name in VAULT_TABLES:
+def stage_events(spark: SparkSession, folder: str, tables, snapshot_ts, out_dir: str,
+                 with_log: bool = True) -> dict[str, DataFrame]:
+    """Decode each source table's snapshot rows and log events once into staged Parquet."""
+    log = read_change_log(spark, folder) if with_log else None
+    staged = {}
+    for t in sorted(tables):
+        path = os.path.join(out_dir, "_events", t)
+        V.table_events(t, read_table(spark, folder, t), log, snapshot_ts).write.mode("overwrite").parquet(path)
+        staged[t] = spark.read.parquet(path)
+    return staged
+
+
+def materialized_vault(spark: SparkSession, folder: str, names, snapshot_ts=SNAPSHOT_TS, with_log: bool = True,
+                       out_dir: str | None = None, with_position: bool = True) -> dict[str, DataFrame]:
+    """Write the named vault tables (from staged events) and return them read back.
+
+    Views that read several vault tables then start from written tables instead of
+    re-deriving every table from the raw log.
+    """
+    out_dir = out_dir or scratch_path(spark, "vault")
+    staged = stage_events(spark, folder, V.sources_needed(names), snapshot_ts, out_dir, with_log)
+    built = V.build_tables(V.loaded_events(staged), names, with_position)
+    out = {}
+    for name in names:
         path = os.path.join(out_dir, name)
-        tables[name].write.mode("overwrite").parquet(path)
-        rows.append((name, spark.read.parquet(path).count(), path))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, path string")
+        built[name].write.mode("overwrite").parquet(path)
+        out[name] = spark.read.parquet(path)
+    return out
 
 
 def vault_batch_load(spark: SparkSession, folder: str, snapshot_ts=SNAPSHOT_TS, out_dir: str | None = None) -> DataFrame:
@@ -93,12 +112,18 @@ def vault_batch_load(spark: SparkSession, folder: str, snapshot_ts=SNAPSHOT_TS,
     targets are built from the staged rows, so no input is scanned twenty times.
     """
     out_dir = out_dir or scratch_path(spark, "vault-batch")
-    staged = {}
-    for t in SOURCE_TABLES:
-        path = os.path.join(out_dir, "_events", t)
-        V.snapshot_events(read_table(spark, folder, t), t, snapshot_ts).write.mode("overwrite").parquet(path)
-        staged[t] = spark.read.parquet(path)
-    return write_vault(V.build_vault(V.loaded_events(staged)), out_dir)
+    tables = materialized_vault(spark, folder, VAULT_TABLES, snapshot_ts, with_log=False, out_dir=out_dir,
+                                with_position=False)
+    return _row_counts(spark, tables, out_dir)
+
+
+def _row_counts(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    parts = [df.groupBy(F.lit(name).alias("table_name")).agg(F.count(F.lit(1)).alias("row_count"))
+             .withColumn("path", F.lit(os.path.join(out_dir, name))) for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 # Time the vault views are read at by default: after the whole change log.
@@ -107,30 +132,44 @@ VAULT_VIEW_AS_OF = "2026-10-01 00:00:00"
 ROUND_SECONDS = 86400
 
 
-def _full_vault(spark, folder, snapshot_ts=SNAPSHOT_TS, with_log=True) -> dict[str, DataFrame]:
-    log = read_change_log(spark, folder) if with_log else None
-    return V.vault_from_sources(_snapshots(spark, folder), log, snapshot_ts, with_position=True)
+FLIGHT_VIEW_TABLES = ["hub_flight", "sat_flight", "lnk_flight_aircraft", "lnk_flight_airport_departure",
+                      "lnk_flight_airport_arrival"]
+CURRENT_VIEW_TABLES = FLIGHT_VIEW_TABLES + [
+    "hub_airport", "sat_airport", "hub_booking", "sat_booking", "hub_ticket", "lnk_ticket_booking",
+    "lnk_ticket_passenger", "sat_passenger", "lnk_flight_ticket", "sat_flight_ticket"]
 
 
 def vault_current_flights(spark: SparkSession, folder: str, as_of=VAULT_VIEW_AS_OF,
                           snapshot_ts=SNAPSHOT_TS) -> DataFrame:
     """Current flights rebuilt from the vault's latest satellite and link rows at ``as_of``."""
-    return VV.current_flights_view(_full_vault(spark, folder, snapshot_ts), as_of)
+    return VV.current_flights_view(materialized_vault(spark, folder, FLIGHT_VIEW_TABLES, snapshot_ts), as_of)
 
 
 def rerouted_flights(spark: SparkSession, folder: str, snapshot_ts=SNAPSHOT_TS) -> DataFrame:
     """Flights with more than one departure, arrival or aircraft link row."""
-    return VV.rerouted_flights(_full_vault(spark, folder, snapshot_ts))
+    links = ["lnk_flight_aircraft", "lnk_flight_airport_departure", "lnk_flight_airport_arrival"]
+    return VV.rerouted_flights(materialized_vault(spark, folder, links, snapshot_ts))
 
 
 def vault_dashboard_reports(spark: SparkSession, folder: str, as_of=VAULT_VIEW_AS_OF,
                             snapshot_ts=SNAPSHOT_TS, out_dir: str | None = None) -> DataFrame:
     """Dashboard reports on source-shaped tables rebuilt from the vault, written as tables."""
-    current = VV.vault_current_tables(_full_vault(spark, folder, snapshot_ts), as_of)
     out_dir = out_dir or scratch_path(spark, "vault-dashboard")
+    vault = materialized_vault(spark, folder, CURRENT_VIEW_TABLES, snapshot_ts, out_dir=os.path.join(out_dir, "vault"))
+    current = _written(VV.vault_current_tables(vault, as_of), os.path.join(out_dir, "current"))
     return dashboard.refresh_dashboard(current, None, out_dir, as_of)
 
 
+def _written(tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Write each frame once and read it back, so several reports share one computation."""
+    out = {}
+    for name, df in tables.items():
+        path = os.path.join(out_dir, name)
+        df.write.mode("overwrite").parquet(path)
+        out[name] = df.sparkSession.read.parquet(path)
+    return out
+
+
 def report_parity(left: dict[str, DataFrame], right: dict[str, DataFrame]) -> DataFrame:
     """Per report, row counts on both sides and rows found on only one side."""
     rows = None
@@ -161,8 +200,10 @@ def vault_report_parity(spark: SparkSession, folder: str, snapshot_ts=SNAPSHOT_T
     so any difference points at source rows the vault declined (pending parents,
     rejected rows) or at duplicates the source holds and the vault collapses.
     """
-    vault = V.vault_from_sources(_snapshots(spark, folder), None, snapshot_ts, with_position=True)
-    vault_tables = VV.vault_current_tables(vault, snapshot_ts)
+    out_dir = scratch_path(spark, "vault-parity")
+    vault = materialized_vault(spark, folder, CURRENT_VIEW_TABLES, snapshot_ts, with_log=False,
+                               out_dir=os.path.join(out_dir, "vault"))
+    vault_tables = _written(VV.vault_current_tables(vault, snapshot_ts), os.path.join(out_dir, "current"))
     source_tables = _snapshots(spark, folder)
     as_of = snapshot_ts
     left = dashboard.dashboard_reports(vault_tables, None, as_of)
@@ -172,18 +213,21 @@ def vault_report_parity(spark: SparkSession, folder: str, snapshot_ts=SNAPSHOT_T
 
 def vault_replay_idempotence(spark: SparkSession, folder: str, snapshot_ts=SNAPSHOT_TS,
                              out_dir: str | None = None) -> DataFrame:
-    """Load snapshot and change log into a written vault, then count what a replay of the log adds."""
+    """Load snapshot and change log into a written vault, replay the log as a new batch, and count
+    the hub and link rows the replay would add."""
     out_dir = out_dir or scratch_path(spark, "vault-replay")
-    first = V.vault_from_sources(_snapshots(spark, folder), read_change_log(spark, folder), snapshot_ts)
-    existing = {}
-    for name in list(V.HUBS) + list(V.LINKS):
-        path = os.path.join(out_dir, name)
-        first[name].write.mode("overwrite").parquet(path)
-        existing[name] = spark.read.parquet(path)
-    # The replayed batch: the same log, with parents known from the loaded vault.
-    replay = V.vault_from_sources(_snapshots(spark, folder), read_change_log(spark, folder), snapshot_ts)
-    replay_log_only = {n: replay[n] for n in existing}
-    return VV.new_keys(replay_log_only, existing)
+    names = list(V.HUBS) + list(V.LINKS)
+    existing = materialized_vault(spark, folder, names, snapshot_ts, out_dir=os.path.join(out_dir, "first"))
+    # The replayed batch: log events only; parents are those already in the vault or in the batch.
+    log = read_change_log(spark, folder)
+    batch = {t: V.table_events(t, None, log, snapshot_ts) for t in V.sources_needed(names)}
+    parents = {}
+    for hub_name in {h for checks in V.PARENT_CHECKS.values() for _, h in checks}:
+        hub = V.HUBS[hub_name]
+        parents[hub_name] = V.hub_keys(batch[hub.source], hub).unionByName(
+            existing[hub_name].select(F.col(hub.bk_col).alias("bk"))).distinct()
+    loaded = {t: V.with_parents(df, t, parents) for t, df in batch.items()}
+    return VV.new_keys(V.build_tables(loaded, names), existing)
 
 
 def late_parent_retry_rounds(spark: SparkSession, folder: str, snapshot_ts=SNAPSHOT_TS,
