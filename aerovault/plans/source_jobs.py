@@ -134,3 +134,227 @@ def cascade_delete(spark: SparkSession, folder: str, codes=CASCADE_CODES) -> Dat
     t = _tables(spark, folder, integrity.CASCADES)
     return integrity.cascade_delete(t["airports"], t["flights"], t["ticket_flights"], t["boarding_passes"],
                                     list(codes))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the jobs above return.
+
+CDC_TABLE_FILTER_SQL = """
+SELECT topic, "partition", "offset", "timestamp", key, value FROM change_events
+WHERE starts_with(topic, 'postgres.') AND regexp_full_match(substr(topic, 10), 'public.(.*)')
+"""
+
+CDC_TOPIC_REWRITE_SQL = """
+SELECT CASE WHEN regexp_full_match(topic, 'pg-dev.public.(.*)') THEN 'data.cdc.dbname' ELSE topic END AS topic,
+       "partition", "offset", "timestamp", key, value
+FROM change_events
+"""
+
+CDC_TOPIC_DISPATCH_SQL = """
+WITH t(table_name) AS (VALUES ('airports'), ('aircrafts'), ('seats'), ('flights'), ('bookings'), ('tickets'),
+                              ('ticket_flights'), ('boarding_passes')),
+m AS (SELECT DISTINCT topic, "partition", "offset" FROM change_events),
+c AS (SELECT topic, count(*) AS n FROM m GROUP BY topic)
+SELECT t.table_name, CAST(coalesce(c.n, 0) AS BIGINT) AS events
+FROM t LEFT JOIN c ON c.topic = 'postgres.public.' || t.table_name
+"""
+
+CDC_TOPIC_PROFILE_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value FROM change_events)
+SELECT topic, "partition", count(*) AS events, min("offset") AS first_offset, max("offset") AS last_offset,
+       count(*) FILTER (WHERE value IS NULL) AS tombstones, arg_min_null(value, "offset") AS first_value
+FROM m GROUP BY topic, "partition"
+"""
+
+CHECK_NOT_NULL_SQL = """
+WITH f AS (SELECT coalesce(CAST(flight_id AS VARCHAR), '') AS k, * FROM flights),
+t AS (SELECT coalesce(ticket_no, '') AS k, * FROM tickets),
+tf AS (SELECT coalesce(ticket_no, '') || '|' || coalesce(CAST(flight_id AS VARCHAR), '') AS k, * FROM ticket_flights),
+b AS (SELECT coalesce(book_ref, '') AS k, * FROM bookings)
+SELECT 'flights' AS table_name, 'flight_id' AS column_name, k AS row_key FROM f WHERE flight_id IS NULL
+UNION ALL SELECT 'flights', 'flight_no', k FROM f WHERE flight_no IS NULL
+UNION ALL SELECT 'flights', 'scheduled_departure', k FROM f WHERE scheduled_departure IS NULL
+UNION ALL SELECT 'flights', 'scheduled_arrival', k FROM f WHERE scheduled_arrival IS NULL
+UNION ALL SELECT 'flights', 'departure_airport', k FROM f WHERE departure_airport IS NULL
+UNION ALL SELECT 'flights', 'arrival_airport', k FROM f WHERE arrival_airport IS NULL
+UNION ALL SELECT 'flights', 'status', k FROM f WHERE status IS NULL
+UNION ALL SELECT 'flights', 'aircraft_code', k FROM f WHERE aircraft_code IS NULL
+UNION ALL SELECT 'tickets', 'ticket_no', k FROM t WHERE ticket_no IS NULL
+UNION ALL SELECT 'tickets', 'book_ref', k FROM t WHERE book_ref IS NULL
+UNION ALL SELECT 'tickets', 'passenger_id', k FROM t WHERE passenger_id IS NULL
+UNION ALL SELECT 'tickets', 'passenger_name', k FROM t WHERE passenger_name IS NULL
+UNION ALL SELECT 'ticket_flights', 'ticket_no', k FROM tf WHERE ticket_no IS NULL
+UNION ALL SELECT 'ticket_flights', 'flight_id', k FROM tf WHERE flight_id IS NULL
+UNION ALL SELECT 'ticket_flights', 'fare_conditions', k FROM tf WHERE fare_conditions IS NULL
+UNION ALL SELECT 'ticket_flights', 'amount', k FROM tf WHERE amount IS NULL
+UNION ALL SELECT 'bookings', 'book_ref', k FROM b WHERE book_ref IS NULL
+UNION ALL SELECT 'bookings', 'book_date', k FROM b WHERE book_date IS NULL
+UNION ALL SELECT 'bookings', 'total_amount', k FROM b WHERE total_amount IS NULL
+"""
+
+CHECK_TYPE_WIDTH_SQL = """
+SELECT 'flights' AS table_name, 'flight_no' AS column_name, flight_no AS value FROM flights WHERE length(flight_no) > 6
+UNION ALL SELECT 'flights', 'departure_airport', departure_airport FROM flights WHERE length(departure_airport) > 3
+UNION ALL SELECT 'flights', 'arrival_airport', arrival_airport FROM flights WHERE length(arrival_airport) > 3
+UNION ALL SELECT 'flights', 'status', status FROM flights WHERE length(status) > 20
+UNION ALL SELECT 'flights', 'aircraft_code', aircraft_code FROM flights WHERE length(aircraft_code) > 3
+UNION ALL SELECT 'tickets', 'ticket_no', ticket_no FROM tickets WHERE length(ticket_no) > 13
+UNION ALL SELECT 'tickets', 'book_ref', book_ref FROM tickets WHERE length(book_ref) > 6
+UNION ALL SELECT 'tickets', 'passenger_id', passenger_id FROM tickets WHERE length(passenger_id) > 20
+UNION ALL SELECT 'tickets', 'contact_data', contact_data FROM tickets
+  WHERE contact_data IS NOT NULL AND NOT coalesce(json_valid(contact_data) AND json_type(contact_data) = 'OBJECT', false)
+UNION ALL SELECT 'seats', 'aircraft_code', aircraft_code FROM seats WHERE length(aircraft_code) > 3
+UNION ALL SELECT 'seats', 'seat_no', seat_no FROM seats WHERE length(seat_no) > 4
+UNION ALL SELECT 'seats', 'fare_conditions', fare_conditions FROM seats WHERE length(fare_conditions) > 10
+UNION ALL SELECT 'aircrafts', 'aircraft_code', aircraft_code FROM aircrafts WHERE length(aircraft_code) > 3
+UNION ALL SELECT 'aircrafts', 'model', model FROM aircrafts
+  WHERE model IS NOT NULL AND NOT coalesce(json_valid(model) AND json_type(model) = 'OBJECT', false)
+"""
+
+CHECK_PRIMARY_KEY_SQL = """
+SELECT table_name, row_key, count(*) AS copies FROM (
+  SELECT 'flights' AS table_name, coalesce(CAST(flight_id AS VARCHAR), '') AS row_key FROM flights
+  UNION ALL SELECT 'bookings', coalesce(book_ref, '') FROM bookings
+  UNION ALL SELECT 'tickets', coalesce(ticket_no, '') FROM tickets
+  UNION ALL SELECT 'ticket_flights', coalesce(ticket_no, '') || '|' || coalesce(CAST(flight_id AS VARCHAR), '')
+    FROM ticket_flights
+  UNION ALL SELECT 'boarding_passes', coalesce(ticket_no, '') || '|' || coalesce(CAST(flight_id AS VARCHAR), '')
+    FROM boarding_passes
+  UNION ALL SELECT 'seats', coalesce(aircraft_code, '') || '|' || coalesce(seat_no, '') FROM seats) k
+GROUP BY table_name, row_key HAVING count(*) > 1
+"""
+
+CHECK_FOREIGN_KEY_SQL = """
+SELECT 'seats' AS child_table, 'aircraft_code' AS column_name,
+       coalesce(s.aircraft_code, '') || '|' || coalesce(s.seat_no, '') AS row_key
+FROM seats s WHERE s.aircraft_code IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM aircrafts a WHERE a.aircraft_code = s.aircraft_code)
+UNION ALL
+SELECT 'flights', 'aircraft_code', coalesce(CAST(f.flight_id AS VARCHAR), '') FROM flights f
+WHERE f.aircraft_code IS NOT NULL AND NOT EXISTS (SELECT 1 FROM aircrafts a WHERE a.aircraft_code = f.aircraft_code)
+UNION ALL
+SELECT 'flights', 'departure_airport', coalesce(CAST(f.flight_id AS VARCHAR), '') FROM flights f
+WHERE f.departure_airport IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM airports a WHERE a.airport_code = f.departure_airport)
+UNION ALL
+SELECT 'flights', 'arrival_airport', coalesce(CAST(f.flight_id AS VARCHAR), '') FROM flights f
+WHERE f.arrival_airport IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM airports a WHERE a.airport_code = f.arrival_airport)
+UNION ALL
+SELECT 'tickets', 'book_ref', coalesce(t.ticket_no, '') FROM tickets t
+WHERE t.book_ref IS NOT NULL AND NOT EXISTS (SELECT 1 FROM bookings b WHERE b.book_ref = t.book_ref)
+UNION ALL
+SELECT 'ticket_flights', 'ticket_no', coalesce(tf.ticket_no, '') || '|' || coalesce(CAST(tf.flight_id AS VARCHAR), '')
+FROM ticket_flights tf
+WHERE tf.ticket_no IS NOT NULL AND NOT EXISTS (SELECT 1 FROM tickets t WHERE t.ticket_no = tf.ticket_no)
+UNION ALL
+SELECT 'ticket_flights', 'flight_id', coalesce(tf.ticket_no, '') || '|' || coalesce(CAST(tf.flight_id AS VARCHAR), '')
+FROM ticket_flights tf
+WHERE tf.flight_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM flights f WHERE f.flight_id = tf.flight_id)
+UNION ALL
+SELECT 'boarding_passes', 'ticket_no,flight_id',
+       coalesce(bp.ticket_no, '') || '|' || coalesce(CAST(bp.flight_id AS VARCHAR), '')
+FROM boarding_passes bp
+WHERE bp.ticket_no IS NOT NULL AND bp.flight_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ticket_flights tf WHERE tf.ticket_no = bp.ticket_no AND tf.flight_id = bp.flight_id)
+"""
+
+CASCADE_DELETE_SQL = """
+WITH gone_airports AS (SELECT DISTINCT airport_code FROM airports WHERE airport_code IN ('HSG')),
+gone_flights AS (
+  SELECT flight_id FROM flights
+  WHERE departure_airport IN (SELECT airport_code FROM gone_airports)
+     OR arrival_airport IN (SELECT airport_code FROM gone_airports)),
+gone_segments AS (SELECT DISTINCT ticket_no, flight_id FROM ticket_flights
+                  WHERE flight_id IN (SELECT flight_id FROM gone_flights))
+SELECT bp.ticket_no, bp.flight_id, bp.boarding_no, bp.seat_no FROM boarding_passes bp
+WHERE NOT EXISTS (SELECT 1 FROM gone_segments g WHERE g.ticket_no = bp.ticket_no AND g.flight_id = bp.flight_id)
+"""
+
+# Accepted bookings events of the change log, typed; the basis of the bookings replica SQL below.
+BOOKINGS_EVENTS_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp", value
+  FROM change_events WHERE topic = 'postgres.public.bookings' AND value IS NOT NULL),
+e AS (
+  SELECT "partition", "offset", "timestamp",
+         json_extract_string(value, '$.payload.op') AS op,
+         CASE WHEN json_extract_string(value, '$.payload.op') = 'd' THEN json_extract(value, '$.payload.before')
+              ELSE json_extract(value, '$.payload.after') END AS img
+  FROM m WHERE json_valid(value) AND json_type(value, '$.payload') = 'OBJECT'),
+t AS (
+  SELECT "partition", "offset", "timestamp", op, img,
+         json_extract_string(img, '$.book_ref') AS book_ref,
+         json_extract_string(img, '$.book_date') AS d,
+         json_extract_string(img, '$.total_amount') AS a
+  FROM e WHERE op IN ('r', 'c', 'u', 'd') AND json_type(img) = 'OBJECT')
+SELECT "partition", "offset", "timestamp", CASE WHEN op = 'd' THEN 'delete' ELSE 'upsert' END AS kind,
+       book_ref, try_cast(d AS TIMESTAMPTZ) AS book_date, try_cast(a AS DOUBLE) AS total_amount
+FROM t
+WHERE book_ref IS NOT NULL AND (
+  op = 'd' OR (
+    json_exists(img, '$.book_ref') AND json_exists(img, '$.book_date') AND json_exists(img, '$.total_amount')
+    AND length(book_ref) <= 6 AND d IS NOT NULL AND a IS NOT NULL
+    AND try_cast(d AS TIMESTAMPTZ) IS NOT NULL AND try_cast(a AS DOUBLE) IS NOT NULL))
+"""
+
+CURRENT_BOOKINGS_SQL = """
+WITH ev AS ({events}),
+latest AS (SELECT book_ref, arg_max(kind, ("offset", "partition")) AS kind,
+                  arg_max(book_date, ("offset", "partition")) AS book_date,
+                  arg_max(total_amount, ("offset", "partition")) AS total_amount
+           FROM ev GROUP BY book_ref)
+SELECT book_ref, book_date, total_amount FROM latest WHERE kind = 'upsert'
+UNION ALL
+SELECT s.book_ref, s.book_date, s.total_amount FROM bookings s
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.book_ref = s.book_ref)
+""".replace("{events}", BOOKINGS_EVENTS_SQL)
+
+REPLICA_RECONCILE_SQL = """
+WITH ev AS ({events}),
+latest AS (SELECT book_ref, arg_max(kind, ("timestamp", "partition", "offset")) AS kind,
+                  arg_max(book_date, ("timestamp", "partition", "offset")) AS book_date,
+                  arg_max(total_amount, ("timestamp", "partition", "offset")) AS total_amount
+           FROM ev GROUP BY book_ref),
+c AS (SELECT DISTINCT book_ref, book_date, total_amount FROM latest WHERE kind = 'upsert'),
+s AS (SELECT DISTINCT book_ref, book_date, total_amount FROM bookings)
+SELECT coalesce(s.book_ref, c.book_ref) AS book_ref,
+       CASE WHEN c.book_ref IS NULL THEN 'missing' WHEN s.book_ref IS NULL THEN 'extra' ELSE 'changed' END AS status
+FROM s FULL OUTER JOIN c ON s.book_ref = c.book_ref
+WHERE s.book_ref IS NULL OR c.book_ref IS NULL
+   OR s.book_date IS DISTINCT FROM c.book_date OR s.total_amount IS DISTINCT FROM c.total_amount
+""".replace("{events}", BOOKINGS_EVENTS_SQL)
+
+# Snapshot bookings that load into the vault, and all loaded bookings events with their load time.
+BOOKINGS_VAULT_EVENTS_SQL = """
+WITH ev AS ({events}),
+s AS (SELECT DISTINCT book_ref, book_date, total_amount FROM bookings
+      WHERE book_ref IS NOT NULL AND length(book_ref) <= 6 AND book_date IS NOT NULL AND total_amount IS NOT NULL)
+SELECT book_ref, book_date, total_amount, TIMESTAMPTZ '{snapshot_ts}+00' AS load_dts FROM s
+UNION ALL
+SELECT book_ref, book_date, total_amount, "timestamp" FROM ev WHERE kind = 'upsert'
+""".replace("{events}", BOOKINGS_EVENTS_SQL)
+
+HUB_BOOKING_SQL = """
+WITH e AS ({loaded})
+SELECT md5(book_ref) AS hub_book_ref_hash, book_ref AS bk_book_ref, min(load_dts) AS hub_load_dts,
+       'kafka' AS hub_rec_src
+FROM e GROUP BY book_ref
+""".replace("{loaded}", BOOKINGS_VAULT_EVENTS_SQL)
+
+SAT_BOOKING_SQL = """
+WITH e AS ({loaded})
+SELECT md5(book_ref) AS hub_book_ref_hash, book_date, total_amount, load_dts AS sat_load_dts, 'kafka' AS sat_rec_src
+FROM e
+""".replace("{loaded}", BOOKINGS_VAULT_EVENTS_SQL)
+
+STREAM_FIRST_SEEN_BOOKINGS_SQL = """
+WITH ev AS ({events})
+SELECT book_ref, min("offset") AS first_offset, arg_min("timestamp", "offset") AS first_timestamp
+FROM ev WHERE kind = 'upsert' GROUP BY book_ref
+""".replace("{events}", BOOKINGS_EVENTS_SQL)
+
+LIVE_REVENUE_DAILY_SQL = """
+WITH cur AS ({current})
+SELECT CAST(timezone('UTC', book_date) AS DATE) AS day, sum(total_amount) AS total_revenue
+FROM cur WHERE book_date >= TIMESTAMPTZ '{window_start}' GROUP BY 1 ORDER BY 1
+""".replace("{current}", CURRENT_BOOKINGS_SQL)

@@ -245,3 +245,15 @@ def late_parent_retry_rounds(spark: SparkSession, folder: str, snapshot_ts=SNAPS
             F.floor(elapsed / F.lit(round_seconds * 1_000_000)) + 1).cast("bigint")
 
     return VV.retry_rounds(events, round_of)
+
+
+# Reference SQL (DuckDB) for the ticket hash keys.
+TICKET_HASH_KEYS_SQL = """
+WITH s AS (
+  SELECT DISTINCT CASE WHEN length(ticket_no) < 13 THEN rpad(ticket_no, 13, ' ') ELSE ticket_no END AS ticket_no,
+         flight_id
+  FROM ticket_flights WHERE ticket_no IS NOT NULL AND flight_id IS NOT NULL)
+SELECT ticket_no, flight_id, md5(ticket_no) AS ticket_hash, md5(CAST(flight_id AS VARCHAR)) AS flight_hash,
+       md5(md5(CAST(flight_id AS VARCHAR)) || md5(ticket_no)) AS link_hash
+FROM s
+"""

@@ -4,9 +4,7 @@ from pyspark.sql import functions as F
 
 from aerovault.operators import integrity
 from aerovault.operators.ordinal import number_rows
-from aerovault.plans import extract_jobs, source_jobs
-
-from .compare import assert_same, duck_rows, rows_of
+from aerovault.plans import extract_jobs
 
 
 def test_cascade_delete_follows_the_chain(spark):
@@ -66,34 +64,3 @@ def test_extract_parsing_of_odd_lines(spark):
 def test_flight_extracts_numbered_in_file_order(spark, sf001):
     rows = extract_jobs.csv_load_flights(spark, sf001).orderBy("flight_id").collect()
     assert [r.flight_id for r in rows] == list(range(1, len(rows) + 1))
-
-
-CHECK_FK_SQL = """
-SELECT 'flights' AS child_table, 'departure_airport' AS column_name, CAST(flight_id AS VARCHAR) AS row_key
-FROM flights WHERE departure_airport IS NOT NULL AND departure_airport NOT IN (SELECT airport_code FROM airports)
-UNION ALL
-SELECT 'flights', 'arrival_airport', CAST(flight_id AS VARCHAR)
-FROM flights WHERE arrival_airport IS NOT NULL AND arrival_airport NOT IN (SELECT airport_code FROM airports)
-UNION ALL
-SELECT 'flights', 'aircraft_code', CAST(flight_id AS VARCHAR)
-FROM flights WHERE aircraft_code IS NOT NULL AND aircraft_code NOT IN (SELECT aircraft_code FROM aircrafts)
-UNION ALL
-SELECT 'seats', 'aircraft_code', aircraft_code || '|' || seat_no
-FROM seats WHERE aircraft_code NOT IN (SELECT aircraft_code FROM aircrafts)
-UNION ALL
-SELECT 'tickets', 'book_ref', ticket_no FROM tickets WHERE book_ref NOT IN (SELECT book_ref FROM bookings)
-UNION ALL
-SELECT 'ticket_flights', 'ticket_no', ticket_no || '|' || flight_id
-FROM ticket_flights WHERE ticket_no NOT IN (SELECT ticket_no FROM tickets)
-UNION ALL
-SELECT 'ticket_flights', 'flight_id', ticket_no || '|' || flight_id
-FROM ticket_flights WHERE flight_id NOT IN (SELECT flight_id FROM flights)
-UNION ALL
-SELECT 'boarding_passes', 'ticket_no,flight_id', b.ticket_no || '|' || b.flight_id
-FROM boarding_passes b WHERE NOT EXISTS (
-  SELECT 1 FROM ticket_flights t WHERE t.ticket_no = b.ticket_no AND t.flight_id = b.flight_id)
-"""
-
-
-def test_foreign_key_orphans_match_sql(spark, sf001, duck001):
-    assert_same(rows_of(source_jobs.check_foreign_key(spark, sf001)), duck_rows(duck001, CHECK_FK_SQL))
