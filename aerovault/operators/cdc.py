@@ -30,6 +30,14 @@ ENVELOPE = T.StructType([
     ])),
 ])
 IMAGE = T.MapType(T.StringType(), T.StringType())
+# Envelope as decoded for loading: both row images as maps of column text, parsed in one pass.
+ENVELOPE_IMAGES = T.StructType([
+    T.StructField("payload", T.StructType([
+        T.StructField("op", T.StringType()),
+        T.StructField("after", IMAGE),
+        T.StructField("before", IMAGE),
+    ])),
+])
 
 # Capture include pattern and topic router defaults of the connector configuration.
 DEFAULT_INCLUDE = "public.(.*)"
@@ -157,53 +165,92 @@ def decode_table(log: DataFrame, table: str) -> DataFrame:
     ``offset``, ``load_dts`` (append time), ``event_status`` and ``reason``. The status is
     ``upsert`` or ``delete`` for an accepted event, ``rejected`` (with a reason) or
     ``tombstone``. For a delete the key columns come from the before-image.
+
+    The work is staged so each piece is computed once per message: one ``from_json``
+    into maps of column text; one lookup per column for its text and its presence;
+    then the typed values; then the checks, folded into one reason string.
     """
     spec = SOURCE_TABLES[table]
-    ev = parse_envelope(log.where(F.col("topic") == spec.topic))
+    names = spec.column_names
+    parsed = log.where(F.col("topic") == spec.topic).select(
+        "partition", "offset", "timestamp", F.col("value").isNull().alias("_tomb"),
+        F.from_json(F.col("value"), ENVELOPE_IMAGES).alias("_e"))
+    payload = F.col("_e.payload")
+    img = F.when(payload["op"] == "d", payload["before"]).otherwise(payload["after"])
+    staged = parsed.select(
+        "partition", "offset", "timestamp", "_tomb",
+        payload["op"].alias("op"),
+        (~F.col("_tomb") & payload.isNotNull()).alias("_ok"),
+        payload["after"].isNull().alias("_no_after"),
+        img.alias("_img"),
+    ).select(
+        "partition", "offset", "timestamp", "_tomb", "op", "_ok", "_no_after",
+        *[F.col("_img")[n].alias(f"_t_{n}") for n in names],
+        *[F.coalesce(F.map_contains_key("_img", n), F.lit(False)).alias(f"_h_{n}") for n in names],
+    )
+    typed = {c.name: _typed(F.col(f"_t_{c.name}"), c.kind) for c in spec.columns}
+    typed_df = staged.select(
+        "partition", "offset", "timestamp", "_tomb", "op", "_ok", "_no_after",
+        *[F.col(f"_t_{n}") for n in names], *[F.col(f"_h_{n}") for n in names],
+        *[typed[n].alias(f"_v_{n}") for n in names])
     is_delete = F.col("op") == "d"
-    image = F.when(is_delete, F.from_json("before_json", IMAGE)).otherwise(F.from_json("after_json", IMAGE))
-    ev = ev.withColumn("_img", image)
-    img = F.col("_img")
-    typed = {c.name: _typed(img[c.name], c.kind) for c in spec.columns}
-    upsert_problems = row_problems(spec, img, typed)
-    key_checks = []
+    upsert_checks = []
+    for c in spec.columns:
+        raw, val = F.col(f"_t_{c.name}"), F.col(f"_v_{c.name}")
+        upsert_checks.append((~F.col(f"_h_{c.name}"), f"absent column {c.name}"))
+        if not c.nullable:
+            upsert_checks.append((raw.isNull(), f"null {c.name}"))
+        if c.width is not None and c.event_width:
+            upsert_checks.append((F.length(raw) > c.width, f"{c.name} longer than {c.width}"))
+        if c.kind in (BIGINT, INT, DOUBLE, TIMESTAMP):
+            upsert_checks.append((raw.isNotNull() & val.isNull(), f"invalid {c.kind} in {c.name}"))
+    delete_checks = []
     for k in spec.key:
         c = spec.column(k)
-        key_checks.append((img[k].isNull(), f"delete without key {k}"))
+        delete_checks.append((F.col(f"_t_{k}").isNull(), f"delete without key {k}"))
         if c.kind in (BIGINT, INT):
-            key_checks.append((img[k].isNotNull() & typed[k].isNull(), f"invalid {c.kind} in {k}"))
-    delete_problems = F.array_compact(F.array(*[F.when(cond, F.lit(m)) for cond, m in key_checks]))
-    problems = (
-        F.when(~F.col("envelope_ok"), F.array(F.lit("value is not a JSON change envelope")))
-        .when(is_delete, delete_problems)
-        .when(F.col("after_json").isNull(), F.array(F.lit("missing after-image")))
-        .otherwise(upsert_problems)
-    )
-    status = (
-        F.when(F.col("value").isNull(), F.lit("tombstone"))
-        .when(F.size(problems) > 0, F.lit("rejected"))
-        .when(is_delete, F.lit("delete"))
-        .otherwise(F.lit("upsert"))
+            delete_checks.append((F.col(f"_t_{k}").isNotNull() & F.col(f"_v_{k}").isNull(),
+                                  f"invalid {c.kind} in {k}"))
+
+    def reasons(checks):
+        return F.concat_ws("; ", *[F.when(cond, F.lit(msg)) for cond, msg in checks])
+
+    reason = (
+        F.when(F.col("_tomb"), F.lit(None))
+        .when(~F.col("_ok"), F.lit("value is not a JSON change envelope"))
+        .when(is_delete, reasons(delete_checks))
+        .when(F.col("_no_after"), F.lit("missing after-image"))
+        .otherwise(reasons(upsert_checks))
     )
     cols = []
     for c in spec.columns:
-        v = typed[c.name]
+        v = F.col(f"_v_{c.name}")
         if c.padded:
             v = pad_char(v, c.width)
         cols.append(v.alias(c.name))
-    out = ev.where(F.col("value").isNull() | F.col("op").isin(*UPSERT_OPS, "d") | ~F.col("envelope_ok"))
-    return out.select(
-        *cols,
-        "op", "partition", "offset", F.col("timestamp").alias("load_dts"),
-        status.alias("event_status"),
-        F.when(F.col("value").isNotNull(), F.array_join(problems, "; ")).alias("reason"),
+    checked = typed_df.where(F.col("_tomb") | F.col("op").isin(*UPSERT_OPS, "d") | ~F.col("_ok")).select(
+        *cols, "op", "partition", "offset", F.col("timestamp").alias("load_dts"), "_tomb", reason.alias("_reason"))
+    status = (
+        F.when(F.col("_tomb"), F.lit("tombstone"))
+        .when(F.col("_reason") != "", F.lit("rejected"))
+        .when(F.col("op") == "d", F.lit("delete"))
+        .otherwise(F.lit("upsert"))
+    )
+    return checked.select(
+        *names, "op", "partition", "offset", "load_dts", status.alias("event_status"),
+        F.when(F.col("_reason") != "", F.col("_reason")).alias("reason"),
     )
 
 
 def accepted_upserts(log: DataFrame, table: str, decoded: DataFrame | None = None) -> DataFrame:
-    """Accepted insert, update and snapshot-read events of a table, one per message."""
+    """Accepted insert, update and snapshot-read events of a table.
+
+    A message delivered twice appears twice; consumers that count messages
+    deduplicate on (partition, offset), while first-load and latest-state
+    aggregates are unaffected by repeats and skip that shuffle.
+    """
     d = decoded if decoded is not None else decode_table(log, table)
-    return d.where(F.col("event_status") == "upsert").dropDuplicates(["partition", "offset"])
+    return d.where(F.col("event_status") == "upsert")
 
 
 def rejected_of(decoded: DataFrame, table: str) -> DataFrame:

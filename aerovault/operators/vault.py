@@ -25,11 +25,11 @@ EVENT_META = ["op", "src", "partition", "offset", "load_dts"]
 def snapshot_events(snapshot: DataFrame, table: str, snapshot_ts) -> DataFrame:
     """Rows of a snapshot table as loadable events at ``snapshot_ts``.
 
-    Identical rows count once; rows with a null required column or an over-wide
-    code load nothing, as for change events.
+    Rows with a null required column or an over-wide code load nothing, as for
+    change events. Identical rows are collapsed where rows are counted (satellites).
     """
     spec = SOURCE_TABLES[table]
-    rows = snapshot.select(*spec.column_names).distinct()
+    rows = snapshot.select(*spec.column_names)
     problems = cdc.row_problems(spec, None, {c: F.col(c) for c in spec.column_names})
     cols = [pad_char(F.col(c.name), c.width).alias(c.name) if c.padded else F.col(c.name) for c in spec.columns]
     return rows.where(F.size(problems) == 0).select(
@@ -106,6 +106,14 @@ def build_link(events: DataFrame, link: Link) -> DataFrame:
         hub1.bk_col, hub2.bk_col, "lnk_load_dts", F.lit(REC_SRC).alias("lnk_rec_src"))
 
 
+def unique_events(events: DataFrame, table: str) -> DataFrame:
+    """Each snapshot row and each log message once."""
+    spec = SOURCE_TABLES[table]
+    snap = events.where(F.col("src") == 0).dropDuplicates(spec.column_names)
+    log = events.where(F.col("src") == 1).dropDuplicates(["partition", "offset"])
+    return snap.unionByName(log)
+
+
 def parent_hash(sat: Satellite) -> tuple[str, Column]:
     if sat.parent in HUBS:
         hub = HUBS[sat.parent]
@@ -123,6 +131,8 @@ def build_satellite(events: DataFrame, sat: Satellite, with_position: bool = Fal
     """
     spec = SOURCE_TABLES[sat.source]
     hash_name, hash_col = parent_hash(sat)
+    # One row per event: identical snapshot rows once, a message delivered twice once.
+    events = unique_events(events, sat.source)
     attrs = []
     for a in sat.sub_key + sat.attributes:
         c = F.col(a)

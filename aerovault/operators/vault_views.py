@@ -132,7 +132,7 @@ def retry_rounds(events: dict[str, DataFrame], round_of) -> DataFrame:
             F.min(round_of(F.col("load_dts"))).alias("ready"))
     parts = []
     for table, checks in PARENT_CHECKS.items():
-        ev = events[table].where(F.col("src") == 1).select(
+        ev = events[table].where(F.col("src") == 1).dropDuplicates(["partition", "offset"]).select(
             F.lit(SOURCE_TABLES[table].topic).alias("topic"), "partition", "offset",
             round_of(F.col("load_dts")).alias("arrival_round"), *[c for c, _ in checks])
         ready_cols = []

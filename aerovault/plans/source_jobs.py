@@ -358,3 +358,63 @@ WITH cur AS ({current})
 SELECT CAST(timezone('UTC', book_date) AS DATE) AS day, sum(total_amount) AS total_revenue
 FROM cur WHERE book_date >= TIMESTAMPTZ '{window_start}' GROUP BY 1 ORDER BY 1
 """.replace("{current}", CURRENT_BOOKINGS_SQL)
+
+# Accepted flights events of the change log, typed.
+FLIGHTS_EVENTS_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp", value
+  FROM change_events WHERE topic = 'postgres.public.flights' AND value IS NOT NULL),
+e AS (
+  SELECT "partition", "offset", "timestamp", json_extract_string(value, '$.payload.op') AS op,
+         CASE WHEN json_extract_string(value, '$.payload.op') = 'd' THEN json_extract(value, '$.payload.before')
+              ELSE json_extract(value, '$.payload.after') END AS img
+  FROM m WHERE json_valid(value) AND json_type(value, '$.payload') = 'OBJECT'),
+t AS (
+  SELECT "partition", "offset", "timestamp", op, img,
+         json_extract_string(img, '$.flight_id') AS id,
+         json_extract_string(img, '$.flight_no') AS flight_no,
+         json_extract_string(img, '$.scheduled_departure') AS sd,
+         json_extract_string(img, '$.scheduled_arrival') AS sa,
+         json_extract_string(img, '$.departure_airport') AS departure_airport,
+         json_extract_string(img, '$.arrival_airport') AS arrival_airport,
+         json_extract_string(img, '$.status') AS status,
+         json_extract_string(img, '$.aircraft_code') AS aircraft_code,
+         json_extract_string(img, '$.actual_departure') AS ad,
+         json_extract_string(img, '$.actual_arrival') AS aa
+  FROM e WHERE op IN ('r', 'c', 'u', 'd') AND json_type(img) = 'OBJECT')
+SELECT "partition", "offset", "timestamp", CASE WHEN op = 'd' THEN 'delete' ELSE 'upsert' END AS kind,
+       try_cast(id AS BIGINT) AS flight_id, flight_no, try_cast(sd AS TIMESTAMPTZ) AS scheduled_departure,
+       try_cast(sa AS TIMESTAMPTZ) AS scheduled_arrival, departure_airport, arrival_airport, status, aircraft_code,
+       try_cast(ad AS TIMESTAMPTZ) AS actual_departure, try_cast(aa AS TIMESTAMPTZ) AS actual_arrival
+FROM t
+WHERE try_cast(id AS BIGINT) IS NOT NULL AND (
+  op = 'd' OR (
+    json_exists(img, '$.flight_id') AND json_exists(img, '$.flight_no') AND json_exists(img, '$.scheduled_departure')
+    AND json_exists(img, '$.scheduled_arrival') AND json_exists(img, '$.departure_airport')
+    AND json_exists(img, '$.arrival_airport') AND json_exists(img, '$.status') AND json_exists(img, '$.aircraft_code')
+    AND json_exists(img, '$.actual_departure') AND json_exists(img, '$.actual_arrival')
+    AND flight_no IS NOT NULL AND length(flight_no) <= 6
+    AND try_cast(sd AS TIMESTAMPTZ) IS NOT NULL AND try_cast(sa AS TIMESTAMPTZ) IS NOT NULL
+    AND departure_airport IS NOT NULL AND length(departure_airport) <= 3
+    AND arrival_airport IS NOT NULL AND length(arrival_airport) <= 3
+    AND status IS NOT NULL AND aircraft_code IS NOT NULL AND length(aircraft_code) <= 3
+    AND (ad IS NULL OR try_cast(ad AS TIMESTAMPTZ) IS NOT NULL)
+    AND (aa IS NULL OR try_cast(aa AS TIMESTAMPTZ) IS NOT NULL)))
+"""
+
+CURRENT_FLIGHTS_SQL = """
+WITH ev AS ({events}),
+latest AS (
+  SELECT flight_id, arg_max(kind, ("offset", "partition")) AS kind,
+         arg_max({{'flight_no': flight_no, 'sd': scheduled_departure, 'sa': scheduled_arrival,
+                   'dep': departure_airport, 'arr': arrival_airport, 'status': status, 'ac': aircraft_code,
+                   'ad': actual_departure, 'aa': actual_arrival}}, ("offset", "partition")) AS r
+  FROM ev GROUP BY flight_id)
+SELECT flight_id, r.flight_no, r.sd AS scheduled_departure, r.sa AS scheduled_arrival, r.dep AS departure_airport,
+       r.arr AS arrival_airport, r.status, r.ac AS aircraft_code, r.ad AS actual_departure, r.aa AS actual_arrival
+FROM latest WHERE kind = 'upsert'
+UNION ALL
+SELECT s.flight_id, s.flight_no, s.scheduled_departure, s.scheduled_arrival, s.departure_airport, s.arrival_airport,
+       s.status, s.aircraft_code, s.actual_departure, s.actual_arrival
+FROM flights s WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.flight_id = s.flight_id)
+""".replace("{events}", FLIGHTS_EVENTS_SQL).replace("{{", "{").replace("}}", "}")

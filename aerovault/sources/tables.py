@@ -36,10 +36,23 @@ def read_tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]
     return {n: read_table(spark, folder, n) for n in names}
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Decoding the log (JSON parsing and checks) is the costly step, so it should use
+    every core. A large log arrives as many splits and is left alone; only an input
+    with fewer splits than cores, which is small by construction, is redistributed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """The change log in the message-log layout (topic, partition, offset, timestamp, key, value)."""
     use_utc(spark)
-    return spark.read.schema(CHANGE_LOG_DDL).parquet(table_path(folder, "change_events"))
+    return spread_small_input(spark.read.schema(CHANGE_LOG_DDL).parquet(table_path(folder, "change_events")))
 
 
 def read_extract_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,3 +45,7 @@ def test_bookings_vault_and_streams_match_reference_sql(spark, sf001, duck001):
                 duck_rows(duck001, S.STREAM_FIRST_SEEN_BOOKINGS_SQL))
     sql = S.LIVE_REVENUE_DAILY_SQL.replace("{window_start}", sql_window_start(DEFAULT_AS_OF, 180))
     assert_same(rows_of(stream_jobs.live_revenue_daily(spark, sf001)), duck_rows(duck001, sql))
+
+
+def test_current_flights_matches_reference_sql(spark, sf001, duck001):
+    assert_same(rows_of(S.current_flights(spark, sf001)), duck_rows(duck001, S.CURRENT_FLIGHTS_SQL))
