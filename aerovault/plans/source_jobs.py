@@ -418,3 +418,151 @@ SELECT s.flight_id, s.flight_no, s.scheduled_departure, s.scheduled_arrival, s.d
        s.status, s.aircraft_code, s.actual_departure, s.actual_arrival
 FROM flights s WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.flight_id = s.flight_id)
 """.replace("{events}", FLIGHTS_EVENTS_SQL).replace("{{", "{").replace("}}", "}")
+
+# Accepted events of tickets, ticket_flights and airports, typed, in the layout of the bookings and flights ones.
+TICKETS_EVENTS_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp", value
+  FROM change_events WHERE topic = 'postgres.public.tickets' AND value IS NOT NULL),
+e AS (
+  SELECT "partition", "offset", "timestamp", json_extract_string(value, '$.payload.op') AS op,
+         CASE WHEN json_extract_string(value, '$.payload.op') = 'd' THEN json_extract(value, '$.payload.before')
+              ELSE json_extract(value, '$.payload.after') END AS img
+  FROM m WHERE json_valid(value) AND json_type(value, '$.payload') = 'OBJECT'),
+t AS (
+  SELECT "partition", "offset", "timestamp", op, img,
+         json_extract_string(img, '$.ticket_no') AS ticket_no, json_extract_string(img, '$.book_ref') AS book_ref,
+         json_extract_string(img, '$.passenger_id') AS passenger_id,
+         json_extract_string(img, '$.passenger_name') AS passenger_name,
+         json_extract_string(img, '$.contact_data') AS contact_data
+  FROM e WHERE op IN ('r', 'c', 'u', 'd') AND json_type(img) = 'OBJECT')
+SELECT "partition", "offset", "timestamp", CASE WHEN op = 'd' THEN 'delete' ELSE 'upsert' END AS kind,
+       CASE WHEN length(ticket_no) < 13 THEN rpad(ticket_no, 13, ' ') ELSE ticket_no END AS ticket_no,
+       book_ref, passenger_id, passenger_name, contact_data
+FROM t
+WHERE ticket_no IS NOT NULL AND (
+  op = 'd' OR (
+    json_exists(img, '$.ticket_no') AND json_exists(img, '$.book_ref') AND json_exists(img, '$.passenger_id')
+    AND json_exists(img, '$.passenger_name') AND json_exists(img, '$.contact_data')
+    AND length(ticket_no) <= 13 AND book_ref IS NOT NULL AND length(book_ref) <= 6
+    AND passenger_id IS NOT NULL AND length(passenger_id) <= 20 AND passenger_name IS NOT NULL))
+"""
+
+TICKET_FLIGHTS_EVENTS_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp", value
+  FROM change_events WHERE topic = 'postgres.public.ticket_flights' AND value IS NOT NULL),
+e AS (
+  SELECT "partition", "offset", "timestamp", json_extract_string(value, '$.payload.op') AS op,
+         CASE WHEN json_extract_string(value, '$.payload.op') = 'd' THEN json_extract(value, '$.payload.before')
+              ELSE json_extract(value, '$.payload.after') END AS img
+  FROM m WHERE json_valid(value) AND json_type(value, '$.payload') = 'OBJECT'),
+t AS (
+  SELECT "partition", "offset", "timestamp", op, img,
+         json_extract_string(img, '$.ticket_no') AS ticket_no, json_extract_string(img, '$.flight_id') AS id,
+         json_extract_string(img, '$.fare_conditions') AS fc, json_extract_string(img, '$.amount') AS am
+  FROM e WHERE op IN ('r', 'c', 'u', 'd') AND json_type(img) = 'OBJECT')
+SELECT "partition", "offset", "timestamp", CASE WHEN op = 'd' THEN 'delete' ELSE 'upsert' END AS kind,
+       CASE WHEN length(ticket_no) < 13 THEN rpad(ticket_no, 13, ' ') ELSE ticket_no END AS ticket_no,
+       try_cast(id AS BIGINT) AS flight_id, try_cast(fc AS DOUBLE) AS fare_conditions, try_cast(am AS DOUBLE) AS amount
+FROM t
+WHERE ticket_no IS NOT NULL AND try_cast(id AS BIGINT) IS NOT NULL AND (
+  op = 'd' OR (
+    json_exists(img, '$.ticket_no') AND json_exists(img, '$.flight_id') AND json_exists(img, '$.fare_conditions')
+    AND json_exists(img, '$.amount') AND length(ticket_no) <= 13
+    AND try_cast(fc AS DOUBLE) IS NOT NULL AND try_cast(am AS DOUBLE) IS NOT NULL))
+"""
+
+AIRPORTS_EVENTS_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp", value
+  FROM change_events WHERE topic = 'postgres.public.airports' AND value IS NOT NULL),
+e AS (
+  SELECT "partition", "offset", "timestamp", json_extract_string(value, '$.payload.op') AS op,
+         CASE WHEN json_extract_string(value, '$.payload.op') = 'd' THEN json_extract(value, '$.payload.before')
+              ELSE json_extract(value, '$.payload.after') END AS img
+  FROM m WHERE json_valid(value) AND json_type(value, '$.payload') = 'OBJECT'),
+t AS (
+  SELECT "partition", "offset", "timestamp", op, img,
+         json_extract_string(img, '$.airport_code') AS airport_code,
+         json_extract_string(img, '$.airport_name') AS airport_name, json_extract_string(img, '$.city') AS city,
+         json_extract_string(img, '$.coordinates_lon') AS lon, json_extract_string(img, '$.coordinates_lat') AS lat,
+         json_extract_string(img, '$.timezone') AS timezone
+  FROM e WHERE op IN ('r', 'c', 'u', 'd') AND json_type(img) = 'OBJECT')
+SELECT "partition", "offset", "timestamp", CASE WHEN op = 'd' THEN 'delete' ELSE 'upsert' END AS kind,
+       airport_code, airport_name, city, try_cast(lon AS DOUBLE) AS coordinates_lon,
+       try_cast(lat AS DOUBLE) AS coordinates_lat, timezone
+FROM t
+WHERE airport_code IS NOT NULL AND (
+  op = 'd' OR (
+    json_exists(img, '$.airport_code') AND json_exists(img, '$.airport_name') AND json_exists(img, '$.city')
+    AND json_exists(img, '$.coordinates_lon') AND json_exists(img, '$.coordinates_lat')
+    AND json_exists(img, '$.timezone') AND length(airport_code) <= 3 AND airport_name IS NOT NULL
+    AND city IS NOT NULL AND timezone IS NOT NULL
+    AND try_cast(lon AS DOUBLE) IS NOT NULL AND try_cast(lat AS DOUBLE) IS NOT NULL))
+"""
+
+CURRENT_TICKETS_SQL = """
+WITH ev AS ({events}),
+latest AS (
+  SELECT ticket_no, arg_max(kind, ("offset", "partition")) AS kind,
+         arg_max({{'b': book_ref, 'p': passenger_id, 'n': passenger_name, 'c': contact_data}},
+                 ("offset", "partition")) AS r
+  FROM ev GROUP BY ticket_no),
+snap AS (SELECT DISTINCT CASE WHEN length(ticket_no) < 13 THEN rpad(ticket_no, 13, ' ') ELSE ticket_no END AS ticket_no,
+                book_ref, passenger_id, passenger_name, contact_data FROM tickets)
+SELECT ticket_no, r.b AS book_ref, r.p AS passenger_id, r.n AS passenger_name, r.c AS contact_data
+FROM latest WHERE kind = 'upsert'
+UNION ALL
+SELECT * FROM snap s WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.ticket_no = s.ticket_no)
+""".replace("{events}", TICKETS_EVENTS_SQL).replace("{{", "{").replace("}}", "}")
+
+CURRENT_TICKET_FLIGHTS_SQL = """
+WITH ev AS ({events}),
+latest AS (
+  SELECT ticket_no, flight_id, arg_max(kind, ("offset", "partition")) AS kind,
+         arg_max({{'f': fare_conditions, 'a': amount}}, ("offset", "partition")) AS r
+  FROM ev GROUP BY ticket_no, flight_id),
+snap AS (
+  SELECT ticket_no, flight_id, fare_conditions, amount FROM (
+    SELECT CASE WHEN length(ticket_no) < 13 THEN rpad(ticket_no, 13, ' ') ELSE ticket_no END AS ticket_no,
+           flight_id, fare_conditions, amount,
+           row_number() OVER (PARTITION BY CASE WHEN length(ticket_no) < 13 THEN rpad(ticket_no, 13, ' ')
+                                                ELSE ticket_no END, flight_id
+                              ORDER BY fare_conditions DESC NULLS LAST, amount DESC NULLS LAST) AS rn
+    FROM ticket_flights) x WHERE rn = 1)
+SELECT ticket_no, flight_id, r.f AS fare_conditions, r.a AS amount FROM latest WHERE kind = 'upsert'
+UNION ALL
+SELECT * FROM snap s
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.ticket_no = s.ticket_no AND l.flight_id = s.flight_id)
+""".replace("{events}", TICKET_FLIGHTS_EVENTS_SQL).replace("{{", "{").replace("}}", "}")
+
+CURRENT_AIRPORTS_SQL = """
+WITH ev AS ({events}),
+latest AS (
+  SELECT airport_code, arg_max(kind, ("offset", "partition")) AS kind,
+         arg_max({{'n': airport_name, 'c': city, 'lon': coordinates_lon, 'lat': coordinates_lat, 'tz': timezone}},
+                 ("offset", "partition")) AS r
+  FROM ev GROUP BY airport_code)
+SELECT airport_code, r.n AS airport_name, r.c AS city, r.lon AS coordinates_lon, r.lat AS coordinates_lat,
+       r.tz AS timezone
+FROM latest WHERE kind = 'upsert'
+UNION ALL
+SELECT DISTINCT * FROM airports s WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.airport_code = s.airport_code)
+""".replace("{events}", AIRPORTS_EVENTS_SQL).replace("{{", "{").replace("}}", "}")
+
+AIRPORT_TRAFFIC_FROM_CDC_SQL = """
+WITH airports_now AS ({airports}),
+flights_now AS ({flights}),
+tf_now AS ({ticket_flights}),
+seg AS (SELECT flight_id, count(*) AS n FROM (SELECT DISTINCT ticket_no, flight_id FROM tf_now) s GROUP BY flight_id),
+f AS (SELECT f.departure_airport, f.arrival_airport, coalesce(seg.n, 0) AS n
+      FROM flights_now f LEFT JOIN seg ON f.flight_id = seg.flight_id),
+d AS (SELECT departure_airport AS code, count(*) AS fl, sum(n) AS ps FROM f GROUP BY 1),
+a AS (SELECT arrival_airport AS code, count(*) AS fl, sum(n) AS ps FROM f GROUP BY 1)
+SELECT ap.airport_code,
+       CAST(coalesce(d.fl, 0) AS BIGINT) AS departure_flights_num, CAST(coalesce(d.ps, 0) AS BIGINT) AS departure_psngr_num,
+       CAST(coalesce(a.fl, 0) AS BIGINT) AS arrival_flights_num, CAST(coalesce(a.ps, 0) AS BIGINT) AS arrival_psngr_num
+FROM airports_now ap LEFT JOIN d ON d.code = ap.airport_code LEFT JOIN a ON a.code = ap.airport_code
+""".replace("{airports}", CURRENT_AIRPORTS_SQL).replace("{flights}", CURRENT_FLIGHTS_SQL).replace(
+    "{ticket_flights}", CURRENT_TICKET_FLIGHTS_SQL)

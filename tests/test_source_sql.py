@@ -49,3 +49,9 @@ def test_bookings_vault_and_streams_match_reference_sql(spark, sf001, duck001):
 
 def test_current_flights_matches_reference_sql(spark, sf001, duck001):
     assert_same(rows_of(S.current_flights(spark, sf001)), duck_rows(duck001, S.CURRENT_FLIGHTS_SQL))
+
+
+@pytest.mark.parametrize("name", ["current_tickets", "current_ticket_flights", "airport_traffic_from_cdc"])
+def test_replicas_match_reference_sql(spark, sf001, duck001, name):
+    sql = getattr(S, f"{name.upper()}_SQL")
+    assert_same(rows_of(getattr(S, name)(spark, sf001)), duck_rows(duck001, sql))
