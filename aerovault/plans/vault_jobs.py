@@ -16,7 +16,7 @@ from ..functions.keys import key_hash, link_hash, pad_ticket
 from ..model import SOURCE_TABLES, VAULT_TABLES
 from ..operators import vault as V
 from ..operators import vault_views as VV
-from . import dashboard
+from . import dashboard, source_jobs
 from ..session import scratch_path
 from ..sources.tables import read_change_log, read_table
 
@@ -257,3 +257,112 @@ SELECT ticket_no, flight_id, md5(ticket_no) AS ticket_hash, md5(CAST(flight_id A
        md5(md5(CAST(flight_id AS VARCHAR)) || md5(ticket_no)) AS link_hash
 FROM s
 """
+
+
+# Reference SQL (DuckDB) for vault tables over the snapshot (loaded at '{snapshot_ts}') and the change log.
+# Loaded events per source table: valid snapshot rows plus accepted log upserts, each with its load time.
+
+_AIRPORTS_LOADED = """
+SELECT airport_code, airport_name, city, coordinates_lon, coordinates_lat, timezone, 0 AS src,
+       NULL AS "partition", NULL AS "offset", TIMESTAMPTZ '{snapshot_ts}+00' AS load_dts
+FROM (SELECT DISTINCT * FROM airports) s
+WHERE airport_code IS NOT NULL AND length(airport_code) <= 3 AND airport_name IS NOT NULL AND city IS NOT NULL
+  AND coordinates_lon IS NOT NULL AND coordinates_lat IS NOT NULL AND timezone IS NOT NULL
+UNION ALL
+SELECT airport_code, airport_name, city, coordinates_lon, coordinates_lat, timezone, 1, "partition", "offset",
+       "timestamp"
+FROM ({airport_events}) e WHERE kind = 'upsert'
+""".replace("{airport_events}", source_jobs.AIRPORTS_EVENTS_SQL)
+
+_BOOKING_KEYS = """
+SELECT book_ref FROM bookings WHERE book_ref IS NOT NULL AND length(book_ref) <= 6 AND book_date IS NOT NULL
+  AND total_amount IS NOT NULL
+UNION
+SELECT book_ref FROM ({booking_events}) e WHERE kind = 'upsert'
+""".replace("{booking_events}", source_jobs.BOOKINGS_EVENTS_SQL)
+
+_TICKETS_LOADED = """
+SELECT * FROM (
+  SELECT CASE WHEN length(ticket_no) < 13 THEN rpad(ticket_no, 13, ' ') ELSE ticket_no END AS ticket_no,
+         book_ref, passenger_id, passenger_name, contact_data, 0 AS src, NULL AS "partition", NULL AS "offset",
+         TIMESTAMPTZ '{snapshot_ts}+00' AS load_dts
+  FROM (SELECT DISTINCT * FROM tickets) s
+  WHERE ticket_no IS NOT NULL AND length(ticket_no) <= 13 AND book_ref IS NOT NULL AND length(book_ref) <= 6
+    AND passenger_id IS NOT NULL AND length(passenger_id) <= 20 AND passenger_name IS NOT NULL
+  UNION ALL
+  SELECT ticket_no, book_ref, passenger_id, passenger_name, contact_data, 1, "partition", "offset", "timestamp"
+  FROM ({ticket_events}) e WHERE kind = 'upsert') t
+WHERE book_ref IN ({booking_keys})
+""".replace("{ticket_events}", source_jobs.TICKETS_EVENTS_SQL).replace("{booking_keys}", _BOOKING_KEYS)
+
+_TICKET_FLIGHTS_LOADED = """
+SELECT CASE WHEN length(ticket_no) < 13 THEN rpad(ticket_no, 13, ' ') ELSE ticket_no END AS ticket_no,
+       flight_id, fare_conditions, amount, 0 AS src, NULL AS "partition", NULL AS "offset",
+       TIMESTAMPTZ '{snapshot_ts}+00' AS load_dts
+FROM (SELECT DISTINCT * FROM ticket_flights) s
+WHERE ticket_no IS NOT NULL AND length(ticket_no) <= 13 AND flight_id IS NOT NULL AND fare_conditions IS NOT NULL
+  AND amount IS NOT NULL
+UNION ALL
+SELECT ticket_no, flight_id, fare_conditions, amount, 1, "partition", "offset", "timestamp"
+FROM ({tf_events}) e WHERE kind = 'upsert'
+""".replace("{tf_events}", source_jobs.TICKET_FLIGHTS_EVENTS_SQL)
+
+HUB_AIRPORT_SQL = """
+SELECT md5(airport_code) AS hub_airport_code_hash, airport_code AS bk_airport_code, min(load_dts) AS hub_load_dts,
+       'kafka' AS hub_rec_src
+FROM ({loaded}) e GROUP BY airport_code
+""".replace("{loaded}", _AIRPORTS_LOADED)
+
+SAT_AIRPORT_SQL = """
+SELECT md5(airport_code) AS hub_airport_code_hash, airport_name, city, coordinates_lon, coordinates_lat, timezone,
+       load_dts AS sat_load_dts, 'kafka' AS sat_rec_src
+FROM ({loaded}) e
+""".replace("{loaded}", _AIRPORTS_LOADED)
+
+HUB_TICKET_SQL = """
+SELECT md5(ticket_no) AS hub_ticket_no_hash, ticket_no AS bk_ticket_no, min(load_dts) AS hub_load_dts,
+       'kafka' AS hub_rec_src
+FROM ({loaded}) e GROUP BY ticket_no
+""".replace("{loaded}", _TICKETS_LOADED)
+
+HUB_PASSENGER_SQL = """
+SELECT md5(passenger_id) AS hub_passenger_id_hash, passenger_id AS bk_passenger_id, min(load_dts) AS hub_load_dts,
+       'kafka' AS hub_rec_src
+FROM ({loaded}) e GROUP BY passenger_id
+""".replace("{loaded}", _TICKETS_LOADED)
+
+LNK_TICKET_BOOKING_SQL = """
+SELECT md5(md5(ticket_no) || md5(book_ref)) AS lnk_ticket_booking_hash, md5(ticket_no) AS hub_ticket_no_hash,
+       md5(book_ref) AS hub_book_ref_hash, ticket_no AS bk_ticket_no, book_ref AS bk_book_ref,
+       min(load_dts) AS lnk_load_dts, 'kafka' AS lnk_rec_src
+FROM ({loaded}) e GROUP BY ticket_no, book_ref
+""".replace("{loaded}", _TICKETS_LOADED)
+
+LNK_TICKET_PASSENGER_SQL = """
+SELECT md5(md5(ticket_no) || md5(passenger_id)) AS lnk_ticket_passenger_hash, md5(ticket_no) AS hub_ticket_no_hash,
+       md5(passenger_id) AS hub_passenger_id_hash, ticket_no AS bk_ticket_no, passenger_id AS bk_passenger_id,
+       min(load_dts) AS lnk_load_dts, 'kafka' AS lnk_rec_src
+FROM ({loaded}) e GROUP BY ticket_no, passenger_id
+""".replace("{loaded}", _TICKETS_LOADED)
+
+SAT_PASSENGER_SQL = """
+SELECT md5(passenger_id) AS hub_passenger_id_hash, passenger_name,
+       coalesce(CAST(to_json(contact_data) AS VARCHAR), 'null') AS contact_data, load_dts AS sat_load_dts,
+       'kafka' AS sat_rec_src
+FROM (SELECT DISTINCT ON (src, "partition", "offset", ticket_no, book_ref, passenger_id, passenger_name,
+                          contact_data) * FROM ({loaded}) x) e
+""".replace("{loaded}", _TICKETS_LOADED)
+
+LNK_FLIGHT_TICKET_SQL = """
+SELECT md5(md5(CAST(flight_id AS VARCHAR)) || md5(ticket_no)) AS lnk_flight_ticket_hash,
+       md5(CAST(flight_id AS VARCHAR)) AS hub_flight_id_hash, md5(ticket_no) AS hub_ticket_no_hash,
+       flight_id AS bk_flight_id, ticket_no AS bk_ticket_no, min(load_dts) AS lnk_load_dts, 'kafka' AS lnk_rec_src
+FROM ({loaded}) e GROUP BY flight_id, ticket_no
+""".replace("{loaded}", _TICKET_FLIGHTS_LOADED)
+
+SAT_FLIGHT_TICKET_SQL = """
+SELECT md5(md5(CAST(flight_id AS VARCHAR)) || md5(ticket_no)) AS lnk_flight_ticket_hash, fare_conditions, amount,
+       load_dts AS sat_load_dts, 'kafka' AS sat_rec_src
+FROM (SELECT DISTINCT ON (src, "partition", "offset", ticket_no, flight_id, fare_conditions, amount) *
+      FROM ({loaded}) x) e
+""".replace("{loaded}", _TICKET_FLIGHTS_LOADED)

@@ -55,3 +55,13 @@ def test_current_flights_matches_reference_sql(spark, sf001, duck001):
 def test_replicas_match_reference_sql(spark, sf001, duck001, name):
     sql = getattr(S, f"{name.upper()}_SQL")
     assert_same(rows_of(getattr(S, name)(spark, sf001)), duck_rows(duck001, sql))
+
+
+VAULT_SQL = ["hub_airport", "sat_airport", "hub_ticket", "hub_passenger", "lnk_ticket_booking",
+             "lnk_ticket_passenger", "sat_passenger", "lnk_flight_ticket", "sat_flight_ticket"]
+
+
+@pytest.mark.parametrize("name", VAULT_SQL)
+def test_vault_tables_match_reference_sql(spark, sf001, duck001, name):
+    sql = getattr(VJ, f"{name.upper()}_SQL").replace("{snapshot_ts}", VJ.SNAPSHOT_TS)
+    assert_same(rows_of(getattr(VJ, name)(spark, sf001)), duck_rows(duck001, sql))
