@@ -366,3 +366,159 @@ SELECT md5(md5(CAST(flight_id AS VARCHAR)) || md5(ticket_no)) AS lnk_flight_tick
 FROM (SELECT DISTINCT ON (src, "partition", "offset", ticket_no, flight_id, fare_conditions, amount) *
       FROM ({loaded}) x) e
 """.replace("{loaded}", _TICKET_FLIGHTS_LOADED)
+
+# Accepted aircraft, seat and boarding-pass events: all columns present and typed, keys within width.
+_ENVELOPE_CTE = """
+m AS (
+  SELECT DISTINCT ON ("partition", "offset") "partition", "offset", "timestamp", value
+  FROM change_events WHERE topic = 'postgres.public.{table}' AND value IS NOT NULL),
+e AS (
+  SELECT "partition", "offset", "timestamp", json_extract(value, '$.payload.after') AS img
+  FROM m WHERE json_valid(value) AND json_type(value, '$.payload') = 'OBJECT'
+    AND json_extract_string(value, '$.payload.op') IN ('r', 'c', 'u')
+    AND json_type(value, '$.payload.after') = 'OBJECT')
+"""
+
+_AIRCRAFTS_LOADED = """
+WITH {cte}
+SELECT aircraft_code, model, "range", 0 AS src, NULL AS "partition", NULL AS "offset",
+       TIMESTAMPTZ '{snapshot_ts}+00' AS load_dts
+FROM (SELECT DISTINCT * FROM aircrafts) s
+WHERE aircraft_code IS NOT NULL AND length(aircraft_code) <= 3 AND model IS NOT NULL AND "range" IS NOT NULL
+UNION ALL
+SELECT json_extract_string(img, '$.aircraft_code'), json_extract_string(img, '$.model'),
+       try_cast(json_extract_string(img, '$.range') AS INTEGER), 1, "partition", "offset", "timestamp"
+FROM e
+WHERE json_exists(img, '$.aircraft_code') AND json_exists(img, '$.model') AND json_exists(img, '$.range')
+  AND json_extract_string(img, '$.aircraft_code') IS NOT NULL
+  AND length(json_extract_string(img, '$.aircraft_code')) <= 3
+  AND json_extract_string(img, '$.model') IS NOT NULL
+  AND try_cast(json_extract_string(img, '$.range') AS INTEGER) IS NOT NULL
+""".replace("{cte}", _ENVELOPE_CTE.replace("{table}", "aircrafts"))
+
+_FLIGHTS_LOADED = """
+WITH ap AS (SELECT DISTINCT airport_code FROM ({airports}) a),
+ac AS (SELECT DISTINCT aircraft_code FROM ({aircrafts}) c),
+f AS (
+  SELECT flight_id, flight_no, scheduled_departure, scheduled_arrival, departure_airport, arrival_airport, status,
+         aircraft_code, actual_departure, actual_arrival, 0 AS src, NULL AS "partition", NULL AS "offset",
+         TIMESTAMPTZ '{snapshot_ts}+00' AS load_dts
+  FROM (SELECT DISTINCT * FROM flights) s
+  WHERE flight_id IS NOT NULL AND flight_no IS NOT NULL AND length(flight_no) <= 6
+    AND scheduled_departure IS NOT NULL AND scheduled_arrival IS NOT NULL
+    AND departure_airport IS NOT NULL AND length(departure_airport) <= 3
+    AND arrival_airport IS NOT NULL AND length(arrival_airport) <= 3 AND status IS NOT NULL
+    AND aircraft_code IS NOT NULL AND length(aircraft_code) <= 3
+  UNION ALL
+  SELECT flight_id, flight_no, scheduled_departure, scheduled_arrival, departure_airport, arrival_airport, status,
+         aircraft_code, actual_departure, actual_arrival, 1, "partition", "offset", "timestamp"
+  FROM ({flight_events}) e WHERE kind = 'upsert')
+SELECT * FROM f
+WHERE departure_airport IN (SELECT airport_code FROM ap) AND arrival_airport IN (SELECT airport_code FROM ap)
+  AND aircraft_code IN (SELECT aircraft_code FROM ac)
+""".replace("{airports}", _AIRPORTS_LOADED).replace("{aircrafts}", _AIRCRAFTS_LOADED).replace(
+    "{flight_events}", source_jobs.FLIGHTS_EVENTS_SQL)
+
+_SEATS_LOADED = """
+WITH {cte},
+ac AS (SELECT DISTINCT aircraft_code FROM ({aircrafts}) c),
+s AS (
+  SELECT aircraft_code, seat_no, fare_conditions, 0 AS src, NULL AS "partition", NULL AS "offset",
+         TIMESTAMPTZ '{snapshot_ts}+00' AS load_dts
+  FROM (SELECT DISTINCT * FROM seats) x
+  WHERE aircraft_code IS NOT NULL AND length(aircraft_code) <= 3 AND seat_no IS NOT NULL AND length(seat_no) <= 4
+    AND fare_conditions IS NOT NULL
+  UNION ALL
+  SELECT json_extract_string(img, '$.aircraft_code'), json_extract_string(img, '$.seat_no'),
+         json_extract_string(img, '$.fare_conditions'), 1, "partition", "offset", "timestamp"
+  FROM e
+  WHERE json_exists(img, '$.aircraft_code') AND json_exists(img, '$.seat_no') AND json_exists(img, '$.fare_conditions')
+    AND json_extract_string(img, '$.aircraft_code') IS NOT NULL
+    AND length(json_extract_string(img, '$.aircraft_code')) <= 3
+    AND json_extract_string(img, '$.seat_no') IS NOT NULL AND length(json_extract_string(img, '$.seat_no')) <= 4
+    AND json_extract_string(img, '$.fare_conditions') IS NOT NULL)
+SELECT * FROM s WHERE aircraft_code IN (SELECT aircraft_code FROM ac)
+""".replace("{cte}", _ENVELOPE_CTE.replace("{table}", "seats")).replace("{aircrafts}", _AIRCRAFTS_LOADED)
+
+_BOARDING_LOADED = """
+WITH {cte}
+SELECT CASE WHEN length(ticket_no) < 13 THEN rpad(ticket_no, 13, ' ') ELSE ticket_no END AS ticket_no,
+       flight_id, boarding_no, seat_no, 0 AS src, NULL AS "partition", NULL AS "offset",
+       TIMESTAMPTZ '{snapshot_ts}+00' AS load_dts
+FROM (SELECT DISTINCT * FROM boarding_passes) x
+WHERE ticket_no IS NOT NULL AND length(ticket_no) <= 13 AND flight_id IS NOT NULL AND boarding_no IS NOT NULL
+  AND seat_no IS NOT NULL AND length(seat_no) <= 4
+UNION ALL
+SELECT CASE WHEN length(t) < 13 THEN rpad(t, 13, ' ') ELSE t END, try_cast(f AS BIGINT), try_cast(b AS INTEGER), s,
+       1, "partition", "offset", "timestamp"
+FROM (SELECT *, json_extract_string(img, '$.ticket_no') AS t, json_extract_string(img, '$.flight_id') AS f,
+             json_extract_string(img, '$.boarding_no') AS b, json_extract_string(img, '$.seat_no') AS s FROM e) y
+WHERE json_exists(img, '$.ticket_no') AND json_exists(img, '$.flight_id') AND json_exists(img, '$.boarding_no')
+  AND json_exists(img, '$.seat_no') AND t IS NOT NULL AND length(t) <= 13
+  AND try_cast(f AS BIGINT) IS NOT NULL AND try_cast(b AS INTEGER) IS NOT NULL AND s IS NOT NULL AND length(s) <= 4
+""".replace("{cte}", _ENVELOPE_CTE.replace("{table}", "boarding_passes"))
+
+HUB_AIRCRAFT_SQL = """
+SELECT md5(aircraft_code) AS hub_aircraft_code_hash, aircraft_code AS bk_aircraft_code,
+       min(load_dts) AS hub_load_dts, 'kafka' AS hub_rec_src
+FROM ({loaded}) e GROUP BY aircraft_code
+""".replace("{loaded}", _AIRCRAFTS_LOADED)
+
+SAT_AIRCRAFT_SQL = """
+SELECT md5(aircraft_code) AS hub_aircraft_code_hash, coalesce(CAST(to_json(model) AS VARCHAR), 'null') AS model,
+       "range", load_dts AS sat_load_dts, 'kafka' AS sat_rec_src
+FROM (SELECT DISTINCT ON (src, "partition", "offset", aircraft_code, model, "range") * FROM ({loaded}) x) e
+""".replace("{loaded}", _AIRCRAFTS_LOADED)
+
+HUB_FLIGHT_SQL = """
+SELECT md5(CAST(flight_id AS VARCHAR)) AS hub_flight_id_hash, flight_id AS bk_flight_id, min(load_dts) AS hub_load_dts,
+       'kafka' AS hub_rec_src
+FROM ({loaded}) e GROUP BY flight_id
+""".replace("{loaded}", _FLIGHTS_LOADED)
+
+LNK_FLIGHT_AIRCRAFT_SQL = """
+SELECT md5(md5(CAST(flight_id AS VARCHAR)) || md5(aircraft_code)) AS lnk_flight_aircraft_hash,
+       md5(CAST(flight_id AS VARCHAR)) AS hub_flight_id_hash, md5(aircraft_code) AS hub_aircraft_code_hash,
+       flight_id AS bk_flight_id, aircraft_code AS bk_aircraft_code, min(load_dts) AS lnk_load_dts,
+       'kafka' AS lnk_rec_src
+FROM ({loaded}) e GROUP BY flight_id, aircraft_code
+""".replace("{loaded}", _FLIGHTS_LOADED)
+
+LNK_FLIGHT_AIRPORT_DEPARTURE_SQL = """
+SELECT md5(md5(CAST(flight_id AS VARCHAR)) || md5(departure_airport)) AS lnk_flight_departure_hash,
+       md5(CAST(flight_id AS VARCHAR)) AS hub_flight_id_hash, md5(departure_airport) AS hub_airport_code_hash,
+       flight_id AS bk_flight_id, departure_airport AS bk_airport_code, min(load_dts) AS lnk_load_dts,
+       'kafka' AS lnk_rec_src
+FROM ({loaded}) e GROUP BY flight_id, departure_airport
+""".replace("{loaded}", _FLIGHTS_LOADED)
+
+LNK_FLIGHT_AIRPORT_ARRIVAL_SQL = """
+SELECT md5(md5(CAST(flight_id AS VARCHAR)) || md5(arrival_airport)) AS lnk_flight_arrival_hash,
+       md5(CAST(flight_id AS VARCHAR)) AS hub_flight_id_hash, md5(arrival_airport) AS hub_airport_code_hash,
+       flight_id AS bk_flight_id, arrival_airport AS bk_airport_code, min(load_dts) AS lnk_load_dts,
+       'kafka' AS lnk_rec_src
+FROM ({loaded}) e GROUP BY flight_id, arrival_airport
+""".replace("{loaded}", _FLIGHTS_LOADED)
+
+SAT_FLIGHT_SQL = """
+SELECT md5(CAST(flight_id AS VARCHAR)) AS hub_flight_id_hash, flight_no, scheduled_departure, scheduled_arrival,
+       status, actual_departure, actual_arrival, load_dts AS sat_load_dts, 'kafka' AS sat_rec_src
+FROM (SELECT DISTINCT ON (src, "partition", "offset", flight_id, flight_no, scheduled_departure, scheduled_arrival,
+                          departure_airport, arrival_airport, status, aircraft_code, actual_departure, actual_arrival)
+      * FROM ({loaded}) x) e
+""".replace("{loaded}", _FLIGHTS_LOADED)
+
+SAT_AIRCRAFT_SEATS_SQL = """
+SELECT DISTINCT ON (md5(aircraft_code), seat_no, load_dts)
+       md5(aircraft_code) AS hub_aircraft_code_hash, seat_no, fare_conditions, load_dts AS sat_load_dts,
+       'kafka' AS sat_rec_src
+FROM ({loaded}) e
+ORDER BY md5(aircraft_code), seat_no, load_dts, fare_conditions
+""".replace("{loaded}", _SEATS_LOADED)
+
+SAT_BOARDING_PASSES_SQL = """
+SELECT md5(md5(CAST(flight_id AS VARCHAR)) || md5(ticket_no)) AS lnk_flight_ticket_hash, boarding_no, seat_no,
+       load_dts AS sat_load_dts, 'kafka' AS sat_rec_src
+FROM (SELECT DISTINCT ON (src, "partition", "offset", ticket_no, flight_id, boarding_no, seat_no) *
+      FROM ({loaded}) x) e
+""".replace("{loaded}", _BOARDING_LOADED)

@@ -65,3 +65,13 @@ VAULT_SQL = ["hub_airport", "sat_airport", "hub_ticket", "hub_passenger", "lnk_t
 def test_vault_tables_match_reference_sql(spark, sf001, duck001, name):
     sql = getattr(VJ, f"{name.upper()}_SQL").replace("{snapshot_ts}", VJ.SNAPSHOT_TS)
     assert_same(rows_of(getattr(VJ, name)(spark, sf001)), duck_rows(duck001, sql))
+
+
+MORE_VAULT_SQL = ["hub_aircraft", "sat_aircraft", "hub_flight", "lnk_flight_aircraft", "lnk_flight_airport_departure",
+                  "lnk_flight_airport_arrival", "sat_flight", "sat_aircraft_seats", "sat_boarding_passes"]
+
+
+@pytest.mark.parametrize("name", MORE_VAULT_SQL)
+def test_more_vault_tables_match_reference_sql(spark, sf001, duck001, name):
+    sql = getattr(VJ, f"{name.upper()}_SQL").replace("{snapshot_ts}", VJ.SNAPSHOT_TS)
+    assert_same(rows_of(getattr(VJ, name)(spark, sf001)), duck_rows(duck001, sql))
