@@ -566,3 +566,14 @@ SELECT ap.airport_code,
 FROM airports_now ap LEFT JOIN d ON d.code = ap.airport_code LEFT JOIN a ON a.code = ap.airport_code
 """.replace("{airports}", CURRENT_AIRPORTS_SQL).replace("{flights}", CURRENT_FLIGHTS_SQL).replace(
     "{ticket_flights}", CURRENT_TICKET_FLIGHTS_SQL)
+
+
+def cdc_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected change events per topic and kind of fault, for the load-quality dashboard."""
+    rejected = cdc.rejects(read_change_log(spark, folder))
+    kind = (F.when(F.col("reason").contains("longer than"), F.lit("over-wide value"))
+            .when(F.col("reason").startswith("invalid"), F.lit("unparsable value"))
+            .when(F.col("reason").startswith("null"), F.lit("null required value"))
+            .when(F.col("reason").startswith("absent"), F.lit("absent column"))
+            .otherwise(F.col("reason")))
+    return rejected.groupBy("topic", kind.alias("fault")).agg(F.count(F.lit(1)).alias("events"))
