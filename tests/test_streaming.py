@@ -97,3 +97,13 @@ def test_stream_current_bookings_equals_batch_state(spark, sf0001):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     first = B.first_seen(store)
     assert first.count() == first.select("book_ref").distinct().count()
+
+
+def test_late_parent_pending_matches_reference_sql(spark, sf001, duck001):
+    from aerovault.streaming import jobs
+    from aerovault.plans.vault_jobs import SNAPSHOT_TS
+
+    from .compare import assert_same, duck_rows, rows_of
+
+    sql = jobs.late_parent_pending_sql().replace("{snapshot_ts}", SNAPSHOT_TS)
+    assert_same(rows_of(jobs.stream_late_parent_pending(spark, sf001)), duck_rows(duck001, sql))
