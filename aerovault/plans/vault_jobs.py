@@ -522,3 +522,54 @@ SELECT md5(md5(CAST(flight_id AS VARCHAR)) || md5(ticket_no)) AS lnk_flight_tick
 FROM (SELECT DISTINCT ON (src, "partition", "offset", ticket_no, flight_id, boarding_no, seat_no) *
       FROM ({loaded}) x) e
 """.replace("{loaded}", _BOARDING_LOADED)
+
+# Flights as of '{as_of}' from the vault: the latest satellite row (load time, then log position) and the latest
+# link row of each kind.
+VAULT_CURRENT_FLIGHTS_SQL = """
+WITH ev AS ({loaded}),
+sat AS (
+  SELECT flight_id, arg_max({{'no': flight_no, 'sd': scheduled_departure, 'sa': scheduled_arrival, 'st': status,
+                               'ad': actual_departure, 'aa': actual_arrival}},
+                            (load_dts, src, coalesce("partition", -1), coalesce("offset", -1))) AS r
+  FROM ev WHERE load_dts <= TIMESTAMPTZ '{as_of}+00' GROUP BY flight_id),
+dep AS (SELECT flight_id, departure_airport AS code, min(load_dts) AS t FROM ev
+        WHERE load_dts <= TIMESTAMPTZ '{as_of}+00' GROUP BY 1, 2),
+arr AS (SELECT flight_id, arrival_airport AS code, min(load_dts) AS t FROM ev
+        WHERE load_dts <= TIMESTAMPTZ '{as_of}+00' GROUP BY 1, 2),
+acr AS (SELECT flight_id, aircraft_code AS code, min(load_dts) AS t FROM ev
+        WHERE load_dts <= TIMESTAMPTZ '{as_of}+00' GROUP BY 1, 2)
+SELECT s.flight_id, r.no AS flight_no, r.sd AS scheduled_departure, r.sa AS scheduled_arrival,
+       (SELECT arg_max(code, (t, code)) FROM dep WHERE dep.flight_id = s.flight_id) AS departure_airport,
+       (SELECT arg_max(code, (t, code)) FROM arr WHERE arr.flight_id = s.flight_id) AS arrival_airport,
+       r.st AS status,
+       (SELECT arg_max(code, (t, code)) FROM acr WHERE acr.flight_id = s.flight_id) AS aircraft_code,
+       r.ad AS actual_departure, r.aa AS actual_arrival
+FROM sat s
+""".replace("{loaded}", _FLIGHTS_LOADED).replace("{{", "{").replace("}}", "}")
+
+REROUTED_FLIGHTS_SQL = """
+WITH ev AS ({loaded}),
+k AS (
+  SELECT flight_id, count(DISTINCT departure_airport) AS d, count(DISTINCT arrival_airport) AS a,
+         count(DISTINCT aircraft_code) AS c
+  FROM ev GROUP BY flight_id)
+SELECT flight_id AS bk_flight_id, d AS departure_links, a AS arrival_links, c AS aircraft_links
+FROM k WHERE greatest(d, a, c) >= 2
+""".replace("{loaded}", _FLIGHTS_LOADED)
+
+VAULT_TABLE_SQL = {
+    "hub_airport": HUB_AIRPORT_SQL, "hub_aircraft": HUB_AIRCRAFT_SQL, "hub_flight": HUB_FLIGHT_SQL,
+    "hub_ticket": HUB_TICKET_SQL, "hub_booking": source_jobs.HUB_BOOKING_SQL, "hub_passenger": HUB_PASSENGER_SQL,
+    "lnk_flight_aircraft": LNK_FLIGHT_AIRCRAFT_SQL, "lnk_flight_airport_departure": LNK_FLIGHT_AIRPORT_DEPARTURE_SQL,
+    "lnk_flight_airport_arrival": LNK_FLIGHT_AIRPORT_ARRIVAL_SQL, "lnk_flight_ticket": LNK_FLIGHT_TICKET_SQL,
+    "lnk_ticket_booking": LNK_TICKET_BOOKING_SQL, "lnk_ticket_passenger": LNK_TICKET_PASSENGER_SQL,
+    "sat_airport": SAT_AIRPORT_SQL, "sat_aircraft": SAT_AIRCRAFT_SQL, "sat_aircraft_seats": SAT_AIRCRAFT_SEATS_SQL,
+    "sat_flight": SAT_FLIGHT_SQL, "sat_flight_ticket": SAT_FLIGHT_TICKET_SQL,
+    "sat_boarding_passes": SAT_BOARDING_PASSES_SQL, "sat_booking": source_jobs.SAT_BOOKING_SQL,
+    "sat_passenger": SAT_PASSENGER_SQL,
+}
+
+# Row counts of the twenty vault tables after the whole log: what the stream load and its restart must end with.
+VAULT_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql}) t_{i}"
+    for i, (name, sql) in enumerate(VAULT_TABLE_SQL.items()))

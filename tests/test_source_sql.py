@@ -75,3 +75,15 @@ MORE_VAULT_SQL = ["hub_aircraft", "sat_aircraft", "hub_flight", "lnk_flight_airc
 def test_more_vault_tables_match_reference_sql(spark, sf001, duck001, name):
     sql = getattr(VJ, f"{name.upper()}_SQL").replace("{snapshot_ts}", VJ.SNAPSHOT_TS)
     assert_same(rows_of(getattr(VJ, name)(spark, sf001)), duck_rows(duck001, sql))
+
+
+def test_vault_views_match_reference_sql(spark, sf001, duck001):
+    sql = VJ.VAULT_CURRENT_FLIGHTS_SQL.replace("{snapshot_ts}", VJ.SNAPSHOT_TS).replace("{as_of}", VJ.VAULT_VIEW_AS_OF)
+    assert_same(rows_of(VJ.vault_current_flights(spark, sf001)), duck_rows(duck001, sql))
+    sql = VJ.REROUTED_FLIGHTS_SQL.replace("{snapshot_ts}", VJ.SNAPSHOT_TS)
+    assert_same(rows_of(VJ.rerouted_flights(spark, sf001)), duck_rows(duck001, sql))
+
+
+def test_stream_vault_counts_match_reference_sql(spark, sf001, duck001):
+    sql = VJ.VAULT_ROW_COUNTS_SQL.replace("{snapshot_ts}", VJ.SNAPSHOT_TS)
+    assert_same(rows_of(stream_jobs.vault_stream_restart(spark, sf001)), duck_rows(duck001, sql))
