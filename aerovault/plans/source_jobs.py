@@ -577,3 +577,15 @@ def cdc_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
             .when(F.col("reason").startswith("absent"), F.lit("absent column"))
             .otherwise(F.col("reason")))
     return rejected.groupBy("topic", kind.alias("fault")).agg(F.count(F.lit(1)).alias("events"))
+
+CDC_SNAPSHOT_EVENTS_SQL = """
+SELECT flight_id, 'r' AS op, CAST(json_object(
+  'flight_id', flight_id, 'flight_no', flight_no,
+  'scheduled_departure', strftime(timezone('UTC', scheduled_departure), '%Y-%m-%dT%H:%M:%S.%fZ'),
+  'scheduled_arrival', strftime(timezone('UTC', scheduled_arrival), '%Y-%m-%dT%H:%M:%S.%fZ'),
+  'departure_airport', departure_airport, 'arrival_airport', arrival_airport, 'status', status,
+  'aircraft_code', aircraft_code,
+  'actual_departure', strftime(timezone('UTC', actual_departure), '%Y-%m-%dT%H:%M:%S.%fZ'),
+  'actual_arrival', strftime(timezone('UTC', actual_arrival), '%Y-%m-%dT%H:%M:%S.%fZ')) AS VARCHAR) AS after_json
+FROM (SELECT DISTINCT * FROM flights) f
+"""
