@@ -56,3 +56,9 @@ def test_reject_summary_accounts_for_every_reject(spark, sf0001):
     summary = S.cdc_reject_summary(spark, sf0001)
     total = summary.agg(F.sum("events")).first()[0] or 0
     assert total == S.cdc_event_rejects(spark, sf0001).count()
+
+
+def test_snapshot_events_match_reference_sql(spark, sf001, duck001):
+    from .compare import assert_same, rows_of
+
+    assert_same(rows_of(S.cdc_snapshot_events(spark, sf001)), duck_rows(duck001, S.CDC_SNAPSHOT_EVENTS_SQL))
