@@ -127,3 +127,76 @@ def good_rows(parsed: DataFrame, table: str) -> DataFrame:
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+
+
+# Reference SQL (DuckDB) for the extract loads. Fields are tokenised by repeated matching
+# (a quoted field, or text up to the next ';'), unquoted, typed and checked; identical
+# good lines keep their first position; flights are numbered in (file_name, line_no) order.
+_LINES_SQL = """
+WITH l AS (
+  SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS text FROM extract_lines
+  WHERE starts_with(file_name, '{prefix}') AND ends_with(file_name, '.csv') AND line_no > 1),
+r AS (
+  SELECT file_name, line_no, text,
+         (length(text) - length(replace(text, '"', ''))) % 2 = 1 AS unbalanced,
+         list_transform(regexp_extract_all(text, '(?:^|;)("(?:[^"]|"")*"|[^;"]*)', 1),
+           lambda x: CASE WHEN starts_with(x, '"') AND ends_with(x, '"') AND length(x) >= 2
+                     THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS f
+  FROM l)
+"""
+
+CSV_LOAD_AIRPORTS_SQL = _LINES_SQL.replace("{prefix}", "airports_data") + """,
+g AS (
+  SELECT * FROM r
+  WHERE NOT unbalanced AND len(f) = 6 AND length(f[1]) <= 3
+    AND try_cast(f[4] AS DOUBLE) IS NOT NULL AND try_cast(f[5] AS DOUBLE) IS NOT NULL)
+SELECT DISTINCT ON (text) f[1] AS airport_code, f[2] AS airport_name, f[3] AS city,
+       try_cast(f[4] AS DOUBLE) AS coordinates_lon, try_cast(f[5] AS DOUBLE) AS coordinates_lat, f[6] AS timezone
+FROM g
+"""
+
+CSV_LOAD_AIRCRAFTS_SQL = _LINES_SQL.replace("{prefix}", "aircrafts_data") + """,
+g AS (
+  SELECT * FROM r
+  WHERE NOT unbalanced AND len(f) = 3 AND length(f[1]) <= 3
+    AND coalesce(json_valid(f[2]) AND json_type(f[2]) = 'OBJECT', false)
+    AND try_cast(f[3] AS INTEGER) IS NOT NULL)
+SELECT DISTINCT ON (text) f[1] AS aircraft_code, f[2] AS model, try_cast(f[3] AS INTEGER) AS "range" FROM g
+"""
+
+CSV_LOAD_BOOKINGS_SQL = _LINES_SQL.replace("{prefix}", "bookings_data") + """,
+g AS (
+  SELECT * FROM r
+  WHERE NOT unbalanced AND len(f) = 3 AND length(f[1]) <= 6
+    AND try_cast(f[2] AS TIMESTAMPTZ) IS NOT NULL AND try_cast(f[3] AS DOUBLE) IS NOT NULL)
+SELECT DISTINCT ON (text) f[1] AS book_ref, try_cast(f[2] AS TIMESTAMPTZ) AS book_date,
+       try_cast(f[3] AS DOUBLE) AS total_amount
+FROM g
+"""
+
+CSV_LOAD_TICKETS_SQL = _LINES_SQL.replace("{prefix}", "tickets_data") + """,
+g AS (
+  SELECT * FROM r
+  WHERE NOT unbalanced AND len(f) = 5 AND length(f[1]) <= 13 AND length(f[2]) <= 6
+    AND (f[5] = '' OR coalesce(json_valid(f[5]) AND json_type(f[5]) = 'OBJECT', false)))
+SELECT DISTINCT ON (text) CASE WHEN length(f[1]) < 13 THEN rpad(f[1], 13, ' ') ELSE f[1] END AS ticket_no,
+       f[2] AS book_ref, f[3] AS passenger_id, f[4] AS passenger_name, nullif(f[5], '') AS contact_data
+FROM g
+"""
+
+CSV_LOAD_FLIGHTS_SQL = _LINES_SQL.replace("{prefix}", "flights_data") + """,
+g AS (
+  SELECT * FROM r
+  WHERE NOT unbalanced AND len(f) = 9 AND length(f[1]) <= 6 AND length(f[4]) <= 3 AND length(f[5]) <= 3
+    AND length(f[7]) <= 3
+    AND try_cast(f[2] AS TIMESTAMPTZ) IS NOT NULL AND try_cast(f[3] AS TIMESTAMPTZ) IS NOT NULL
+    AND (f[8] = '' OR try_cast(f[8] AS TIMESTAMPTZ) IS NOT NULL)
+    AND (f[9] = '' OR try_cast(f[9] AS TIMESTAMPTZ) IS NOT NULL)),
+firsts AS (SELECT DISTINCT ON (text) * FROM g ORDER BY text, file_name, line_no)
+SELECT row_number() OVER (ORDER BY file_name, line_no) AS flight_id, f[1] AS flight_no,
+       try_cast(f[2] AS TIMESTAMPTZ) AS scheduled_departure, try_cast(f[3] AS TIMESTAMPTZ) AS scheduled_arrival,
+       f[4] AS departure_airport, f[5] AS arrival_airport, f[6] AS status, f[7] AS aircraft_code,
+       try_cast(nullif(f[8], '') AS TIMESTAMPTZ) AS actual_departure,
+       try_cast(nullif(f[9], '') AS TIMESTAMPTZ) AS actual_arrival
+FROM firsts
+"""

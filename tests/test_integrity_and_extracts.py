@@ -64,3 +64,13 @@ def test_extract_parsing_of_odd_lines(spark):
 def test_flight_extracts_numbered_in_file_order(spark, sf001):
     rows = extract_jobs.csv_load_flights(spark, sf001).orderBy("flight_id").collect()
     assert [r.flight_id for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_extract_loads_match_reference_sql(spark, sf001, duck001):
+    from aerovault.sources import extracts as X
+
+    from .compare import assert_same, duck_rows, rows_of
+
+    for table in X.EXTRACTS:
+        sql = getattr(X, f"CSV_LOAD_{table.upper()}_SQL")
+        assert_same(rows_of(getattr(extract_jobs, f"csv_load_{table}")(spark, sf001)), duck_rows(duck001, sql))
