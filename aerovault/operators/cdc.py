@@ -137,24 +137,15 @@ def _typed(raw: Column, kind: str) -> Column:
     return raw
 
 
-def row_problems(spec: SourceTable, image: Column | None, typed: dict[str, Column],
-                 event_widths_only: bool = True) -> Column:
-    """Reasons a row image cannot load, as an array of text (empty when it is good).
-
-    With ``image`` (a map of column text) the checks cover absent columns and values
-    that do not parse as their type; without it the row is already typed.
-    """
+def row_problems(spec: SourceTable, typed: dict[str, Column]) -> Column:
+    """Reasons a typed row cannot load (a null required column, an over-wide code), as an array of text."""
     checks = []
     for c in spec.columns:
-        if image is not None:
-            checks.append((~F.map_contains_key(image, c.name), f"absent column {c.name}"))
-        raw = image[c.name] if image is not None else typed[c.name]
+        v = typed[c.name]
         if not c.nullable:
-            checks.append((raw.isNull(), f"null {c.name}"))
-        if c.width is not None and (c.event_width or not event_widths_only):
-            checks.append((F.length(raw) > c.width, f"{c.name} longer than {c.width}"))
-        if image is not None and c.kind in (BIGINT, INT, DOUBLE, TIMESTAMP):
-            checks.append((raw.isNotNull() & typed[c.name].isNull(), f"invalid {c.kind} in {c.name}"))
+            checks.append((v.isNull(), f"null {c.name}"))
+        if c.width is not None and c.event_width:
+            checks.append((F.length(v) > c.width, f"{c.name} longer than {c.width}"))
     return F.array_compact(F.array(*[F.when(cond, F.lit(msg)) for cond, msg in checks]))
 
 

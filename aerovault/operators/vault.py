@@ -19,9 +19,6 @@ from ..functions.keys import key_hash, link_hash, pad_char
 from ..model import HUBS, JSON, LINKS, PARENT_CHECKS, REC_SRC, SATELLITES, SOURCE_TABLES, Hub, Link, Satellite
 from . import cdc
 
-EVENT_META = ["op", "src", "partition", "offset", "load_dts"]
-
-
 def snapshot_events(snapshot: DataFrame, table: str, snapshot_ts) -> DataFrame:
     """Rows of a snapshot table as loadable events at ``snapshot_ts``.
 
@@ -30,7 +27,7 @@ def snapshot_events(snapshot: DataFrame, table: str, snapshot_ts) -> DataFrame:
     """
     spec = SOURCE_TABLES[table]
     rows = snapshot.select(*spec.column_names)
-    problems = cdc.row_problems(spec, None, {c: F.col(c) for c in spec.column_names})
+    problems = cdc.row_problems(spec, {c: F.col(c) for c in spec.column_names})
     cols = [pad_char(F.col(c.name), c.width).alias(c.name) if c.padded else F.col(c.name) for c in spec.columns]
     return rows.where(F.size(problems) == 0).select(
         *cols,

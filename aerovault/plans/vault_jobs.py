@@ -180,7 +180,7 @@ def report_parity(left: dict[str, DataFrame], right: dict[str, DataFrame]) -> Da
         na = a.groupBy(F.lit(name).alias("report")).agg(F.count(F.lit(1)).alias("vault_rows"))
         nb = b.groupBy(F.lit(name).alias("report")).agg(F.count(F.lit(1)).alias("source_rows"))
         part = (
-            spark_of(a).createDataFrame([(name,)], "report string")
+            a.sparkSession.createDataFrame([(name,)], "report string")
             .join(na, "report", "left").join(nb, "report", "left")
             .join(only_a, "report", "left").join(only_b, "report", "left")
             .fillna(0)
@@ -189,10 +189,6 @@ def report_parity(left: dict[str, DataFrame], right: dict[str, DataFrame]) -> Da
     return rows.withColumn("equal", (F.col("only_vault") == 0) & (F.col("only_source") == 0))
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 def vault_report_parity(spark: SparkSession, folder: str, snapshot_ts=SNAPSHOT_TS) -> DataFrame:
     """Each dashboard report on the vault's current view against the same report on the source tables.
 

@@ -32,10 +32,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df
 
 
-def read_tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
-    return {n: read_table(spark, folder, n) for n in names}
-
-
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has cores.
 

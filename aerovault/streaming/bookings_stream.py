@@ -62,6 +62,7 @@ def run_bookings_stream(spark: SparkSession, log_dir: str, store_root: str, chec
         .start()
     )
     query.awaitTermination()
+    store.refresh()
     return store
 
 
