@@ -589,3 +589,15 @@ SELECT flight_id, 'r' AS op, CAST(json_object(
   'actual_arrival', strftime(timezone('UTC', actual_arrival), '%Y-%m-%dT%H:%M:%S.%fZ')) AS VARCHAR) AS after_json
 FROM (SELECT DISTINCT * FROM flights) f
 """
+
+CDC_ENVELOPE_UNWRAP_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
+       json_extract_string(value, '$.payload.op') AS op,
+       CASE WHEN json_type(value, '$.payload.after') IN ('NULL') OR json_type(value, '$.payload.after') IS NULL
+            THEN NULL ELSE CAST(json_extract(value, '$.payload.after') AS VARCHAR) END AS after_json
+FROM change_events
+WHERE topic IN ('postgres.public.airports', 'postgres.public.aircrafts', 'postgres.public.seats',
+                'postgres.public.flights', 'postgres.public.bookings', 'postgres.public.tickets',
+                'postgres.public.ticket_flights', 'postgres.public.boarding_passes')
+  AND value IS NOT NULL AND coalesce(json_valid(value), false) AND json_type(value, '$.payload') = 'OBJECT'
+"""

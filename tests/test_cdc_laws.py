@@ -62,3 +62,9 @@ def test_snapshot_events_match_reference_sql(spark, sf001, duck001):
     from .compare import assert_same, rows_of
 
     assert_same(rows_of(S.cdc_snapshot_events(spark, sf001)), duck_rows(duck001, S.CDC_SNAPSHOT_EVENTS_SQL))
+
+
+def test_unwrap_matches_reference_sql(spark, sf001, duck001):
+    from .compare import assert_same, rows_of
+
+    assert_same(rows_of(S.cdc_envelope_unwrap(spark, sf001)), duck_rows(duck001, S.CDC_ENVELOPE_UNWRAP_SQL))
