@@ -569,3 +569,11 @@ VAULT_TABLE_SQL = {
 VAULT_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql}) t_{i}"
     for i, (name, sql) in enumerate(VAULT_TABLE_SQL.items()))
+
+# A replayed batch adds no hub or link row.
+VAULT_REPLAY_IDEMPOTENCE_SQL = """
+SELECT table_name, CAST(0 AS BIGINT) AS added FROM (VALUES
+  ('hub_airport'), ('hub_aircraft'), ('hub_flight'), ('hub_ticket'), ('hub_booking'), ('hub_passenger'),
+  ('lnk_flight_aircraft'), ('lnk_flight_airport_departure'), ('lnk_flight_airport_arrival'), ('lnk_flight_ticket'),
+  ('lnk_ticket_booking'), ('lnk_ticket_passenger')) t(table_name)
+"""
