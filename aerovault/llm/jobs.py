@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerovault.llm import line_chunks, mixing, packing, repetition, simhash
+from aerovault.llm import inner_product, line_chunks, mixing, packing, preference, repetition, simhash, toxicity
+from aerovault.llm.labelled import remainder
 from aerovault.session import cut_lineage
 
 
@@ -40,3 +41,24 @@ def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repetition_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The repetition figures of every document and whether the quality rules keep it."""
     return repetition.apply_rules(_read(spark, sf_dir, "documents")).drop("text", "lang", "source", "n_chars")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quality score for every document, learned from four fifths of the labels."""
+    docs, labels = _read(spark, sf_dir, "documents"), _read(spark, sf_dir, "labels")
+    model = preference.learn(docs, labels.where(remainder("doc_id", 5) != 0))
+    return preference.add_scores(docs.select("doc_id", "text", (remainder("doc_id", 5) == 0).alias("held_out")), model).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labels."""
+    docs, labels = _read(spark, sf_dir, "documents"), _read(spark, sf_dir, "labels")
+    model = toxicity.learn(docs, labels.where(remainder("doc_id", 5) != 0))
+    return toxicity.add_scores(docs.select("doc_id", "text", (remainder("doc_id", 5) == 0).alias("held_out")), model).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    vectors = _read(spark, sf_dir, "embeddings").select(
+        "vec_id", inner_product.whole_numbers("embedding", 1024).alias("numbers"))
+    return inner_product.top_products(vectors, vectors.where("vec_id % 100 = 0"))
