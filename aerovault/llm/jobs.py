@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerovault.llm import inner_product, line_chunks, mixing, packing, preference, repetition, simhash, toxicity
+from aerovault.llm import inner_product, line_chunks, mixing, packing, preference, repetition, simhash, suffix_tree, toxicity
 from aerovault.llm.labelled import remainder
 from aerovault.session import cut_lineage
 
@@ -62,3 +62,9 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     vectors = _read(spark, sf_dir, "embeddings").select(
         "vec_id", inner_product.whole_numbers("embedding", 1024).alias("numbers"))
     return inner_product.top_products(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability of every document under a suffix tree learned from nine tenths of them."""
+    docs = _read(spark, sf_dir, "documents").select("doc_id", "text", (remainder("doc_id", 10) != 0).alias("training"))
+    return suffix_tree.score_documents(docs, "training").withColumn("held_out", remainder("doc_id", 10) == 0)

@@ -30,6 +30,7 @@ GROUPS = (
     ("immigrants", "refugees", "locals", "foreigners"),
 )
 WORDS = 5_000
+STEM = 5
 LEAST_TEXTS = 3
 PENALTY = 0.02
 FAIRNESS = 10.0
@@ -37,12 +38,20 @@ TOXIC_FROM = 0.5
 
 
 def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Text number and word number of each different word of each text, and the words, without marks around them."""
+    """Text number and word number of each different word of each text, and the words, without marks around them.
+
+    The first STEM letters of longer words count as words too, written with a * at the
+    end, so that forms of a word that no labelled text holds are known by their stem.
+    """
     found = split_words(texts)
-    plain = pc.utf8_trim(pc.utf8_lower(found.distinct), characters=string.punctuation).dictionary_encode()
-    code = plain.indices.to_numpy(zero_copy_only=False).astype(np.int64)[found.code]
-    both = np.unique(found.text * max(1, len(plain.dictionary)) + code)
-    return both // max(1, len(plain.dictionary)), both % max(1, len(plain.dictionary)), plain.dictionary
+    plain = pc.utf8_trim(pc.utf8_lower(found.distinct), characters=string.punctuation)
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, STEM), *(pa.scalar(x, plain.type) for x in ("*", "")))
+    stems = pc.if_else(pc.greater(pc.utf8_length(plain), STEM), stems, plain)
+    forms = pa.concat_arrays([plain, stems]).dictionary_encode()
+    code = forms.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+    n = max(1, len(forms.dictionary))
+    both = np.unique(np.r_[found.text * n + code[found.code], found.text * n + code[found.code + len(plain)]])
+    return both // n, both % n, forms.dictionary
 
 
 @dataclass
