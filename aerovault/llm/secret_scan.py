@@ -45,7 +45,7 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: s
         F.col(key).alias("key"), (F.col(path) if path else F.lit(None)).cast("string").alias("path"), words.alias("words"))
     found = rows.select("key", "path", F.inline(hits)).withColumn("value", F.regexp_extract("word", RUN, 0))
     return found.select(F.col("key").alias(key), "word_no", "value", F.concat_ws(
-        " ", "second", "first", F.substring_index("word", F.col("value"), 1)).alias("before"), "after", "path")
+        " ", "second", "first", F.expr("substring_index(word, value, 1)")).alias("before"), "after", "path")
 
 
 def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
