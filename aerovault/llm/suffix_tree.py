@@ -27,7 +27,7 @@ from aerovault.llm.words import split_words, steps
 from aerovault.session import scratch_path
 
 DEPTH = 2
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 # A context of several words is tried if it occurs so often.
 LEAST = 2
 # The natural logarithm of the gain in probability, over all training text, that holds a context.
