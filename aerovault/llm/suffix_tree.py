@@ -27,7 +27,7 @@ from aerovault.llm.words import split_words, steps
 from aerovault.session import scratch_path
 
 DEPTH = 2
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 # A context of several words is tried if it occurs so often.
 LEAST = 2
 # The natural logarithm of the gain in probability, over all training text, that holds a context.
@@ -47,21 +47,21 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
-def score_texts(words: np.ndarray, sizes: np.ndarray, training: np.ndarray, facts: tuple[float, float],
-                depth: int) -> Generator[Request, np.ndarray, dict[str, np.ndarray]]:
-    """Scores texts, given as the hashes of their words, while asking for the corpus's totals.
+def score_texts(keys: np.ndarray, words: np.ndarray, sizes: np.ndarray, training: np.ndarray,
+                facts: tuple[float, float], depth: int) -> Generator[Request, np.ndarray, dict[str, np.ndarray]]:
+    """Scores texts while asking for the corpus's totals.
 
-    Each request is a sorted array of different keys with this block's figures; the answer
-    holds the totals in the same order. facts are the number of training tokens and of
-    different ones, known after the first request.
+    keys are the sorted hashes of the block's words and of END, words the place in keys of
+    each word. Each request is a sorted array of different keys with this block's figures;
+    the answer holds the totals in the same order. facts are the number of training tokens
+    and of different ones, known after the first request.
     """
-    text = np.repeat(np.arange(len(sizes)), sizes + 1)
-    own = np.insert(words, np.cumsum(sizes), END)
-    learned = training[text].astype(float)
+    text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes + 1)
+    number = np.insert(words, np.cumsum(sizes), np.searchsorted(keys, END))
+    learned, own = training[text].astype(float), keys[number]
     place = np.arange(len(text)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
 
-    keys, of = np.unique(own, return_inverse=True)
-    seen = (yield keys, np.bincount(of, learned, len(keys)))[of]
+    seen = (yield keys, np.bincount(number, learned, len(keys)))[number]
     tokens, different = facts
     chance = (seen + SMALL) / (tokens + SMALL * (different + 1))
     out = {"n_tokens": sizes + 1, "n_known": np.bincount(text, seen > 0, len(sizes)).astype(np.int64),
@@ -69,22 +69,26 @@ def score_texts(words: np.ndarray, sizes: np.ndarray, training: np.ndarray, fact
 
     sequence = own
     for length in range(1, depth + 1):
-        context, often = np.r_[np.uint64(0), sequence[:-1]], np.r_[0.0, seen[:-1]]
-        sequence = (context ^ (context >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + own
+        # The context is the sequence that ends one word earlier. Its number is its place in keys.
+        context, often = np.r_[number[:1], number[:-1]], np.r_[0.0, seen[:-1]]
+        sequence = np.r_[sequence[:1], sequence[:-1]]
+        sequence = (sequence ^ (sequence >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + own
         tried = (place >= length) & (often >= LEAST)
         asked = np.flatnonzero(tried & (seen >= LEAST))
-        keys, of = np.unique(sequence[asked], return_inverse=True)
-        total = yield keys, np.bincount(of, learned[asked], len(keys))
+        longer, of = np.unique(sequence[asked], return_inverse=True)
+        total = yield longer, np.bincount(of, learned[asked], len(longer))
         seen = np.zeros(len(own))
         seen[asked] = total[of]
+        number = np.zeros(len(own), np.int64)
+        number[asked] = of
         tried = np.flatnonzero(tried)
-        n, x, before = often[tried], seen[tried], chance[tried]
+        n, x, before, context = often[tried], seen[tried], chance[tried], context[tried]
         weight = np.sqrt(n)
-        left_out = (np.maximum(x - 1, 0) + weight * before) / (n - 1 + weight)
-        keys, of = np.unique(context[tried], return_inverse=True)
-        gain = yield keys, np.bincount(of, learned[tried] * np.log(left_out / before), len(keys))
-        held = gain[of] > GAIN
+        left_out = np.log((np.maximum(x - 1, 0) + weight * before) / (n - 1 + weight) / before)
+        gain = yield keys, np.bincount(context, learned[tried] * left_out, len(keys))
+        held = gain[context] > GAIN
         chance[tried[held]] = ((x + weight * before) / (n + weight))[held]
+        keys = longer
     out["score"] = np.bincount(text, np.log10(chance), len(sizes))
     return out
 
@@ -100,7 +104,8 @@ def _blocks(docs: DataFrame, key: str, text: str, training: str) -> DataFrame:
                 found = split_words(part, lower=True)
                 hashes = np.fromiter((xxhash.xxh64_intdigest(w.as_buffer()) for w in found.distinct), np.uint64,
                                      len(found.distinct))
-                code = found.code.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+                hashes, place = np.unique(np.r_[hashes, END], return_inverse=True)
+                code = place[found.code].astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
                 one = lambda x, kind: pa.array([x], kind)
                 yield pa.RecordBatch.from_arrays([
                     one(uuid.uuid4().hex, pa.string()),
@@ -117,7 +122,7 @@ def _blocks(docs: DataFrame, key: str, text: str, training: str) -> DataFrame:
 def _resume(row: dict, answers: int, facts: tuple[float, float], depth: int):
     """Run a block's scoring up to its next request, or to the end."""
     code = np.ascontiguousarray(np.frombuffer(row["codes"], np.uint8).reshape(4, -1).T).view("<i4").ravel()
-    run = score_texts(_unpack(row["hashes"], np.uint64)[code], np.array(row["sizes"], np.int64),
+    run = score_texts(_unpack(row["hashes"], np.uint64), code, np.array(row["sizes"], np.int64),
                       np.array(row["training"], bool), facts, depth)
     request = next(run)
     for i in range(answers):
@@ -151,11 +156,15 @@ def score_documents(docs: DataFrame, training: str, key: str = "doc_id", text: s
     tree. Repeated rows are scored, and counted, each for itself.
     """
     spark = docs.sparkSession
-    # Buckets keep the blocks where they are when totals are joined to them.
-    table = f"blocks_{uuid.uuid4().hex}"
-    _blocks(docs, key, text, training).write.bucketBy(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), "block").option("path", scratch_path(spark, "blocks")).saveAsTable(table)
-    blocks = spark.table(table)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def keep(rows: DataFrame, name: str) -> DataFrame:
+        """Write a table in buckets by block, so that joining such tables moves no data."""
+        table = f"{name}_{uuid.uuid4().hex}"
+        rows.write.bucketBy(buckets, "block").sortBy("block").option("path", scratch_path(spark, name)).saveAsTable(table)
+        return spark.table(table)
+
+    blocks = keep(_blocks(docs, key, text, training), "blocks")
     number = blocks.select("block").count()
     bits = max(1, math.ceil(math.log2(number + 1)))
     facts, answers = (0.0, 0.0), []
@@ -185,8 +194,7 @@ def score_documents(docs: DataFrame, training: str, key: str = "doc_id", text: s
             _sum_part, "part bigint, block string, totals binary, tokens double, different double")
         answer = told.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).alias("answer"),
                                            F.sum("tokens").alias("tokens"), F.sum("different").alias("different"))
-        answer.write.parquet(place := scratch_path(spark, "totals"))
-        answer = spark.read.parquet(place)
+        answer = keep(answer, "totals")
         if not done:
             facts = tuple(x or 0.0 for x in answer.agg(F.sum("tokens"), F.sum("different")).first())
         answers.append(answer.select("block", "answer"))
