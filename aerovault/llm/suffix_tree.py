@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Generator, Iterator
+from collections.abc import Callable, Generator, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,16 +36,27 @@ GAIN = 1.0
 SMALL = 0.1
 END = np.uint64(xxhash.xxh64_intdigest(b" "))
 
+# Sequences of several words are told apart by the first 48 bits of a hash.
+SEQUENCE_BITS = np.uint64(0xFFFFFFFFFFFF0000)
+
 Request = tuple[np.ndarray, np.ndarray]
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Eight-byte numbers with their equal bytes side by side, which compresses well."""
-    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers, compressed with their first bytes side by side, then their second ones and so on."""
+    size = numbers.dtype.itemsize
+    return zstandard.compress(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, size).T.tobytes(), 1)
+
+
+def _unpack(data: bytes, kind: type | str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
-def _unpack(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+def _rounded(numbers: np.ndarray) -> np.ndarray:
+    """Numbers to eight binary digits, which take less room."""
+    fraction, exponent = np.frexp(numbers)
+    return np.ldexp(np.round(fraction * 256) / 256, exponent)
 
 
 def score_texts(keys: np.ndarray, words: np.ndarray, sizes: np.ndarray, training: np.ndarray,
@@ -53,7 +65,8 @@ def score_texts(keys: np.ndarray, words: np.ndarray, sizes: np.ndarray, training
 
     keys are the sorted hashes of the block's words and of END, words the place in keys of
     each word. Each request is a sorted array of different keys with this block's figures;
-    the answer holds the totals in the same order. facts are the number of training tokens
+    the answer holds the totals in the same order. Every second request after the first is
+    about gains, and its answer says which contexts are held. facts are the number of training tokens
     and of different ones, known after the first request.
     """
     text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes + 1)
@@ -72,7 +85,7 @@ def score_texts(keys: np.ndarray, words: np.ndarray, sizes: np.ndarray, training
         # The context is the sequence that ends one word earlier. Its number is its place in keys.
         context, often = np.r_[number[:1], number[:-1]], np.r_[0.0, seen[:-1]]
         sequence = np.r_[sequence[:1], sequence[:-1]]
-        sequence = (sequence ^ (sequence >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + own
+        sequence = (sequence ^ (sequence >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + own & SEQUENCE_BITS
         tried = (place >= length) & (often >= LEAST)
         asked = np.flatnonzero(tried & (seen >= LEAST))
         longer, of = np.unique(sequence[asked], return_inverse=True)
@@ -85,8 +98,10 @@ def score_texts(keys: np.ndarray, words: np.ndarray, sizes: np.ndarray, training
         n, x, before, context = often[tried], seen[tried], chance[tried], context[tried]
         weight = np.sqrt(n)
         left_out = np.log((np.maximum(x - 1, 0) + weight * before) / (n - 1 + weight) / before)
-        gain = yield keys, np.bincount(context, learned[tried] * left_out, len(keys))
-        held = gain[context] > GAIN
+        used = np.flatnonzero(np.bincount(context, minlength=len(keys)))
+        held = np.zeros(len(keys), bool)
+        held[used] = yield keys[used], _rounded(np.bincount(context, learned[tried] * left_out, len(keys))[used])
+        held = held[context]
         chance[tried[held]] = ((x + weight * before) / (n + weight))[held]
         keys = longer
     out["score"] = np.bincount(text, np.log10(chance), len(sizes))
@@ -105,7 +120,7 @@ def _blocks(docs: DataFrame, key: str, text: str, training: str) -> DataFrame:
                 hashes = np.fromiter((xxhash.xxh64_intdigest(w.as_buffer()) for w in found.distinct), np.uint64,
                                      len(found.distinct))
                 hashes, place = np.unique(np.r_[hashes, END], return_inverse=True)
-                code = place[found.code].astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+                code = _pack(place[found.code].astype(np.int32))
                 one = lambda x, kind: pa.array([x], kind)
                 yield pa.RecordBatch.from_arrays([
                     one(uuid.uuid4().hex, pa.string()),
@@ -121,8 +136,7 @@ def _blocks(docs: DataFrame, key: str, text: str, training: str) -> DataFrame:
 
 def _resume(row: dict, answers: int, facts: tuple[float, float], depth: int):
     """Run a block's scoring up to its next request, or to the end."""
-    code = np.ascontiguousarray(np.frombuffer(row["codes"], np.uint8).reshape(4, -1).T).view("<i4").ravel()
-    run = score_texts(_unpack(row["hashes"], np.uint64), code, np.array(row["sizes"], np.int64),
+    run = score_texts(_unpack(row["hashes"], np.uint64), _unpack(row["codes"], np.int32), np.array(row["sizes"], np.int64),
                       np.array(row["training"], bool), facts, depth)
     request = next(run)
     for i in range(answers):
@@ -134,12 +148,17 @@ def _resume(row: dict, answers: int, facts: tuple[float, float], depth: int):
     return request
 
 
-def _sum_part(rows: pa.Table) -> pa.Table:
-    """Add up the figures that all blocks send for the keys of one part."""
+def _sum_part(gains: bool) -> Callable[[pa.Table], pa.Table]:
+    """Adds up the figures that all blocks send for the keys of one part; of gains, tells which are high enough."""
+    return lambda rows: _totals(rows, gains)
+
+
+def _totals(rows: pa.Table, gains: bool) -> pa.Table:
     keys = [_unpack(x.as_buffer(), np.uint64) for x in rows["keys"]]
     values = [_unpack(x.as_buffer(), float) for x in rows["values"]]
     different, of = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(of, np.concatenate(values), len(different))
+    total = (total > GAIN).astype(float) if gains else total
     ends = np.cumsum([len(k) for k in keys])[:-1]
     first = np.arange(len(keys)) == 0
     return pa.table({"part": rows["part"], "block": rows["block"],
@@ -191,7 +210,7 @@ def score_documents(docs: DataFrame, training: str, key: str = "doc_id", text: s
         asked = with_answers().mapInArrow(lambda batches, done=done, known=facts: ask(batches, done, known),
                                           "part bigint, block string, keys binary, values binary")
         told = asked.groupBy("part").applyInArrow(
-            _sum_part, "part bigint, block string, totals binary, tokens double, different double")
+            _sum_part(gains=done > 0 and done % 2 == 0), "part bigint, block string, totals binary, tokens double, different double")
         answer = told.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).alias("answer"),
                                            F.sum("tokens").alias("tokens"), F.sum("different").alias("different"))
         answer = keep(answer, "totals")
