@@ -85,9 +85,8 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int
     """Fit to at most `rows` labelled documents; label is 1 for good and 0 for bad."""
     sample = labelled_sample(docs, labels, label, rows, key, text)
     found = sample.select(_features("text").alias("x"), "label").toArrow()
-    x = np.array(found["x"].to_pylist(), float).reshape(len(found), -1)
-    width = features(pa.array([""])).shape[1]
-    return fit(x if len(x) else np.zeros((0, width)), found["label"].to_numpy() == 1)
+    x = np.array(found["x"].to_pylist(), float).reshape(len(found), features(pa.array([""])).shape[1])
+    return fit(x, found["label"].to_numpy() == 1)
 
 
 def _features(text: str):
