@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def json_string_value(col: Column) -> Column:
@@ -16,7 +17,26 @@ def json_string_value(col: Column) -> Column:
     return F.regexp_extract(wrapped, r"(?s)^\[(.*)\]$", 1)
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def whole_json(col: Column, schema: T.DataType) -> Column:
+    """The text parsed as one JSON value of a type; null if it is no JSON or more text follows.
+
+    The parser stops after the first value, so the text is parsed as a field with another
+    field behind it, which is only reached if the text is one whole value.
+    """
+    framed = F.from_json(F.concat(F.lit('{"v":'), col, F.lit(',"end":1}')),
+                         T.StructType([T.StructField("v", schema), T.StructField("end", T.IntegerType())]), STRICT)
+    return F.when(framed["end"] == 1, framed["v"])
+
+
+def is_json(col: Column) -> Column:
+    """True when the whole text is one JSON value of any type."""
+    values = F.from_json(F.concat(F.lit("["), col, F.lit(",1]")), T.ArrayType(T.StringType()), STRICT)
+    return F.coalesce(F.size(values) == 2, F.lit(False))
+
+
 def is_json_object(col: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    parsed = F.try_parse_json(col)
-    return parsed.isNotNull() & (F.schema_of_variant(parsed).startswith("OBJECT"))
+    """True when the whole text is a JSON object."""
+    return whole_json(col, T.MapType(T.StringType(), T.StringType())).isNotNull()

@@ -172,8 +172,6 @@ SOURCE_TABLES: dict[str, SourceTable] = {
     ]
 }
 
-# Order in which a batch is applied: parents before children.
-LOAD_ORDER = ["airports", "aircrafts", "bookings", "tickets", "flights", "ticket_flights", "seats", "boarding_passes"]
 
 # Record source written into every vault row.
 REC_SRC = "kafka"
@@ -218,17 +216,6 @@ HUBS: dict[str, Hub] = {
     ]
 }
 
-# Which hub a business-key column belongs to, for link ends.
-HUB_OF_COLUMN = {
-    "airport_code": "hub_airport",
-    "departure_airport": "hub_airport",
-    "arrival_airport": "hub_airport",
-    "aircraft_code": "hub_aircraft",
-    "flight_id": "hub_flight",
-    "ticket_no": "hub_ticket",
-    "book_ref": "hub_booking",
-    "passenger_id": "hub_passenger",
-}
 
 LINKS: dict[str, Link] = {
     lk.name: lk

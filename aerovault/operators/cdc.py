@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.jsontext import whole_json
 from ..functions.keys import pad_char
+from ..functions.typedtext import typed_text
 from ..model import BIGINT, DOUBLE, INT, SOURCE_TABLES, TIMESTAMP, TOPIC_PREFIX, SourceTable
 
 LOG_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
@@ -89,7 +91,7 @@ def dispatch_counts(log: DataFrame) -> DataFrame:
 def parse_envelope(log: DataFrame) -> DataFrame:
     """Add ``op``, ``after_json`` and ``before_json``; ``envelope_ok`` is false for a value
     that is not JSON or has no payload object. Tombstones keep a null value."""
-    env = F.from_json(F.col("value"), ENVELOPE)
+    env = whole_json(F.col("value"), ENVELOPE)
     return (
         log.withColumn("_env", env)
         .withColumn("op", F.col("_env.payload.op"))
@@ -115,28 +117,16 @@ def unwrap(log: DataFrame) -> DataFrame:
 
 def profile(log: DataFrame) -> DataFrame:
     """Per (topic, partition): distinct offsets, offset range, tombstones and the value at the least offset."""
-    msgs = log.select("topic", "partition", "offset", "value").dropDuplicates(["topic", "partition", "offset"])
-    return msgs.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("events"),
+    # Only distinct offsets are counted, so the text of the messages is not shuffled.
+    return log.groupBy("topic", "partition").agg(
+        F.count_distinct("offset").alias("events"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
+        F.count_distinct(F.when(F.col("value").isNull(), F.col("offset"))).alias("tombstones"),
         F.min_by("value", "offset").alias("first_value"),
     )
 
 
-def _typed(raw: Column, kind: str) -> Column:
-    if kind == BIGINT:
-        return raw.try_cast("bigint")
-    if kind == INT:
-        return raw.try_cast("int")
-    if kind == DOUBLE:
-        return raw.try_cast("double")
-    if kind == TIMESTAMP:
-        return raw.try_cast("timestamp")
-    return raw
-
-
 def row_problems(spec: SourceTable, typed: dict[str, Column]) -> Column:
     """Reasons a typed row cannot load (a null required column, an over-wide code), as an array of text."""
     checks = []
@@ -165,7 +155,7 @@ def decode_table(log: DataFrame, table: str) -> DataFrame:
     names = spec.column_names
     parsed = log.where(F.col("topic") == spec.topic).select(
         "partition", "offset", "timestamp", F.col("value").isNull().alias("_tomb"),
-        F.from_json(F.col("value"), ENVELOPE_IMAGES).alias("_e"))
+        whole_json(F.col("value"), ENVELOPE_IMAGES).alias("_e"))
     payload = F.col("_e.payload")
     img = F.when(payload["op"] == "d", payload["before"]).otherwise(payload["after"])
     staged = parsed.select(
@@ -179,7 +169,7 @@ def decode_table(log: DataFrame, table: str) -> DataFrame:
         *[F.col("_img")[n].alias(f"_t_{n}") for n in names],
         *[F.coalesce(F.map_contains_key("_img", n), F.lit(False)).alias(f"_h_{n}") for n in names],
     )
-    typed = {c.name: _typed(F.col(f"_t_{c.name}"), c.kind) for c in spec.columns}
+    typed = {c.name: typed_text(F.col(f"_t_{c.name}"), c.kind) for c in spec.columns}
     typed_df = staged.select(
         "partition", "offset", "timestamp", "_tomb", "op", "_ok", "_no_after",
         *[F.col(f"_t_{n}") for n in names], *[F.col(f"_h_{n}") for n in names],

@@ -72,9 +72,10 @@ def check_type_width(tables: dict[str, DataFrame], names=TYPE_WIDTH_TABLES) -> D
 def duplicate_keys(table: str, df: DataFrame) -> DataFrame:
     """Key values held by more than one row, with the number of rows."""
     return (
-        df.groupBy(row_key(table).alias("row_key"))
+        df.groupBy(*SOURCE_TABLES[table].key)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
+        .withColumn("row_key", row_key(table))
         .select(F.lit(table).alias("table_name"), "row_key", "copies")
     )
 
@@ -90,7 +91,7 @@ def orphans(table: str, tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for ref in spec.references:
         parent = tables[ref.parent].select(
-            *[F.col(p).alias(c) for p, c in zip(ref.parent_columns, ref.columns)]).distinct()
+            *[F.col(p).alias(c) for p, c in zip(ref.parent_columns, ref.columns)])
         not_null = F.lit(True)
         for c in ref.columns:
             not_null = not_null & F.col(c).isNotNull()

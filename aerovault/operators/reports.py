@@ -356,9 +356,11 @@ def gmv_share_by_passenger_group(tickets: DataFrame, ticket_flights: DataFrame,
     """Each passenger group's share of segment sales for bookings made in the window."""
     tk = tickets.select("ticket_no", "book_ref", "passenger_id").join(
         _bookings_in_window(bookings, as_of, days), "book_ref", "left_semi")
+    # Sales are added up per passenger first, so a passenger with very many tickets joins as one row.
     sales = (
         ticket_flights.where(F.col("amount").isNotNull()).distinct()
         .join(tk.select("ticket_no", "passenger_id"), "ticket_no")
+        .groupBy("passenger_id").agg(F.sum(F.col("amount").cast(MONEY)).alias("amount"))
         .join(current_passenger_group(passenger_groups), "passenger_id", "left")
     )
     per_group = sales.groupBy("group_name").agg(money_sum(F.col("amount")).alias("gmv"))

@@ -14,8 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.jsontext import is_json_object
+from ..functions.jsontext import is_json, is_json_object
 from ..functions.keys import pad_char
+from ..functions.typedtext import typed_text
+from ..model import DOUBLE, INT, TIMESTAMP
 
 # Field separator outside quotes: a ';' followed by an even number of quotes up to the end.
 _SPLIT = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -24,7 +26,7 @@ _SPLIT = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
 @dataclass(frozen=True)
 class Field:
     name: str
-    kind: str = "text"  # text, code, double, int, timestamp, json
+    kind: str = "text"  # text, code, double, int, timestamp, json (an object), any json
     width: int | None = None
     empty_is_null: bool = False
     padded_to: int | None = None
@@ -55,11 +57,11 @@ EXTRACTS: dict[str, ExtractSpec] = {
             Field("book_ref", "code", 6), Field("book_date", "timestamp"), Field("total_amount", "double"))),
         ExtractSpec("tickets", "tickets_data", (
             Field("ticket_no", "code", 13, padded_to=13), Field("book_ref", "code", 6), Field("passenger_id"),
-            Field("passenger_name"), Field("contact_data", "json", empty_is_null=True))),
+            Field("passenger_name"), Field("contact_data", "any json", empty_is_null=True))),
     ]
 }
 
-_CASTS = {"double": "double", "int": "int", "timestamp": "timestamp"}
+_TYPED = (DOUBLE, INT, TIMESTAMP)
 
 
 def unquote(field: Column) -> Column:
@@ -89,8 +91,8 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     for i, f in enumerate(spec.fields):
         raw = unquote(F.get(F.col("_raw"), i))
         value = F.when(raw == "", F.lit(None)).otherwise(raw) if f.empty_is_null else raw
-        if f.kind in _CASTS:
-            typed = value.try_cast(_CASTS[f.kind])
+        if f.kind in _TYPED:
+            typed = typed_text(value, f.kind)
             checks.append((value.isNotNull() & typed.isNull(), f"invalid {f.kind} in {f.name}"))
         else:
             typed = value
@@ -98,6 +100,8 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
             checks.append((F.length(value) > f.width, f"{f.name} longer than {f.width}"))
         if f.kind == "json":
             checks.append((value.isNotNull() & ~is_json_object(value), f"{f.name} is not a JSON object"))
+        if f.kind == "any json":
+            checks.append((value.isNotNull() & ~is_json(value), f"{f.name} is not JSON"))
         if f.padded_to:
             typed = pad_char(typed, f.padded_to)
         cols.append(typed.alias(f.name))
@@ -178,7 +182,7 @@ CSV_LOAD_TICKETS_SQL = _LINES_SQL.replace("{prefix}", "tickets_data") + """,
 g AS (
   SELECT * FROM r
   WHERE NOT unbalanced AND len(f) = 5 AND length(f[1]) <= 13 AND length(f[2]) <= 6
-    AND (f[5] = '' OR coalesce(json_valid(f[5]) AND json_type(f[5]) = 'OBJECT', false)))
+    AND (f[5] = '' OR json_valid(f[5])))
 SELECT DISTINCT ON (text) CASE WHEN length(f[1]) < 13 THEN rpad(f[1], 13, ' ') ELSE f[1] END AS ticket_no,
        f[2] AS book_ref, f[3] AS passenger_id, f[4] AS passenger_name, nullif(f[5], '') AS contact_data
 FROM g

@@ -81,7 +81,7 @@ def current_bookings(store: BatchStore, snapshot: DataFrame | None) -> DataFrame
     if changes is None:
         return snapshot_rows(snapshot, TABLE) if snapshot is not None else None
     latest = changes.groupBy("book_ref").agg(
-        F.max_by(F.struct("event_status", *others), F.struct("batch_id", "offset", "partition")).alias("_r")
+        F.max_by(F.struct("event_status", *others), F.struct("offset", "partition")).alias("_r")
     ).select("book_ref", *[F.col(f"_r.{c}").alias(c) for c in ["event_status", *others]])
     live = latest.where(F.col("event_status") == "upsert").select(*spec.column_names)
     if snapshot is None:
