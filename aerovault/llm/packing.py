@@ -22,7 +22,7 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose ids a worker remembers. Beyond that it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 
 class WordTokenizer:
