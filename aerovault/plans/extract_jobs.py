@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.ordinal import number_rows
 from ..session import scratch_path
 from ..sources import extracts as X
-from ..sources.tables import read_extract_lines
+from ..sources.tables import read_extract_lines, read_segment_extract_lines
 
 FLIGHT_COLUMNS = ["flight_id", "flight_no", "scheduled_departure", "scheduled_arrival", "departure_airport",
                   "arrival_airport", "status", "aircraft_code", "actual_departure", "actual_arrival"]
@@ -40,6 +41,27 @@ csv_load_bookings = _csv_job("bookings")
 csv_load_tickets = _csv_job("tickets")
 
 
+def load_segment_extract(lines: DataFrame, table: str) -> DataFrame:
+    """Typed good rows of the seat, ticket segment or boarding pass files, equal rows once."""
+    good = X.parse_lines(lines, table).where(F.col("reason").isNull())
+    return good.select(*[f.name for f in X.SEGMENT_EXTRACTS[table].fields]).distinct()
+
+
+def csv_load_seats(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed seats from the seats_data*.csv lines."""
+    return load_segment_extract(read_segment_extract_lines(spark, folder), "seats")
+
+
+def csv_load_ticket_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed ticket segments from the ticket_flights_data*.csv lines."""
+    return load_segment_extract(read_segment_extract_lines(spark, folder), "ticket_flights")
+
+
+def csv_load_boarding_passes(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed boarding passes from the boarding_passes_data*.csv lines."""
+    return load_segment_extract(read_segment_extract_lines(spark, folder), "boarding_passes")
+
+
 def extract_bad_lines(lines: DataFrame) -> DataFrame:
     parts = [X.bad_lines(X.parse_lines(lines, t)) for t in X.EXTRACTS]
     out = parts[0]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.jsontext import is_json, is_json_object
 from ..functions.keys import pad_char
 from ..functions.typedtext import typed_text
-from ..model import DOUBLE, INT, TIMESTAMP
+from ..model import BIGINT, DOUBLE, INT, TIMESTAMP
 
 # Field separator outside quotes: a ';' followed by an even number of quotes up to the end.
 _SPLIT = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -30,6 +30,8 @@ class Field:
     width: int | None = None
     empty_is_null: bool = False
     padded_to: int | None = None
+    # Never empty, and a number is digits with an optional sign and point.
+    plain: bool = False
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,24 @@ EXTRACTS: dict[str, ExtractSpec] = {
     ]
 }
 
-_TYPED = (DOUBLE, INT, TIMESTAMP)
+# Seats, ticket segments and boarding passes come as separate lines. An empty field makes such a line bad.
+SEGMENT_EXTRACTS: dict[str, ExtractSpec] = {
+    s.table: s
+    for s in [
+        ExtractSpec("seats", "seats_data", (
+            Field("aircraft_code", "code", 3, plain=True), Field("seat_no", "code", 4, plain=True),
+            Field("fare_conditions", "code", 10, plain=True))),
+        ExtractSpec("ticket_flights", "ticket_flights_data", (
+            Field("ticket_no", "code", 13, padded_to=13, plain=True), Field("flight_id", "bigint", plain=True),
+            Field("fare_conditions", "double", plain=True), Field("amount", "double", plain=True))),
+        ExtractSpec("boarding_passes", "boarding_passes_data", (
+            Field("ticket_no", "code", 13, padded_to=13, plain=True), Field("flight_id", "bigint", plain=True),
+            Field("boarding_no", "int", plain=True), Field("seat_no", "code", 4, plain=True))),
+    ]
+}
+
+_TYPED = (BIGINT, DOUBLE, INT, TIMESTAMP)
+_PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 
 
 def unquote(field: Column) -> Column:
@@ -71,9 +90,13 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def extract_spec(table: str) -> ExtractSpec:
+    return EXTRACTS.get(table) or SEGMENT_EXTRACTS[table]
+
+
 def parse_lines(lines: DataFrame, table: str) -> DataFrame:
     """Typed rows of one extract kind with a ``reason`` (null for a good line)."""
-    spec = EXTRACTS[table]
+    spec = extract_spec(table)
     text = F.regexp_replace(F.col("line"), "\r$", "")
     df = (
         lines.where(F.col("file_name").startswith(spec.prefix) & F.col("file_name").endswith(".csv")
@@ -96,6 +119,10 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
             checks.append((value.isNotNull() & typed.isNull(), f"invalid {f.kind} in {f.name}"))
         else:
             typed = value
+        if f.plain:
+            checks.append((value == "", f"empty {f.name}"))
+            if f.kind in _TYPED:
+                checks.append((~value.rlike(_PLAIN_NUMBER), f"{f.name} is not a plain number"))
         if f.width is not None:
             checks.append((F.length(value) > f.width, f"{f.name} longer than {f.width}"))
         if f.kind == "json":
@@ -118,7 +145,7 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
 
 def good_rows(parsed: DataFrame, table: str) -> DataFrame:
     """Good lines, identical lines once, keeping the first occurrence's position."""
-    spec = EXTRACTS[table]
+    spec = extract_spec(table)
     names = [f.name for f in spec.fields]
     good = parsed.where(F.col("reason").isNull())
     first = F.min(F.struct("file_name", "line_no"))
@@ -188,7 +215,32 @@ SELECT DISTINCT ON (text) CASE WHEN length(f[1]) < 13 THEN rpad(f[1], 13, ' ') E
 FROM g
 """
 
-CSV_LOAD_FLIGHTS_SQL = _LINES_SQL.replace("{prefix}", "flights_data") + """,
+_SEGMENT_LINES_SQL = _LINES_SQL.replace("FROM extract_lines", "FROM segment_extract_lines")
+
+CSV_LOAD_SEATS_SQL = _SEGMENT_LINES_SQL.replace("{prefix}", "seats_data") + """
+SELECT DISTINCT f[1] AS aircraft_code, f[2] AS seat_no, f[3] AS fare_conditions FROM r
+WHERE NOT unbalanced AND len(f) = 3 AND length(f[1]) BETWEEN 1 AND 3 AND length(f[2]) BETWEEN 1 AND 4
+  AND length(f[3]) BETWEEN 1 AND 10
+"""
+
+CSV_LOAD_TICKET_FLIGHTS_SQL = _SEGMENT_LINES_SQL.replace("{prefix}", "ticket_flights_data") + """
+SELECT DISTINCT CASE WHEN length(f[1]) < 13 THEN rpad(f[1], 13, ' ') ELSE f[1] END AS ticket_no,
+       CAST(f[2] AS BIGINT) AS flight_id, CAST(f[3] AS DOUBLE) AS fare_conditions, CAST(f[4] AS DOUBLE) AS amount
+FROM r
+WHERE NOT unbalanced AND len(f) = 4 AND length(f[1]) BETWEEN 1 AND 13 AND regexp_full_match(f[2], '[+-]?[0-9]+')
+  AND regexp_full_match(f[3], '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
+  AND regexp_full_match(f[4], '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)')
+"""
+
+CSV_LOAD_BOARDING_PASSES_SQL = _SEGMENT_LINES_SQL.replace("{prefix}", "boarding_passes_data") + """
+SELECT DISTINCT CASE WHEN length(f[1]) < 13 THEN rpad(f[1], 13, ' ') ELSE f[1] END AS ticket_no,
+       CAST(f[2] AS BIGINT) AS flight_id, CAST(f[3] AS INTEGER) AS boarding_no, f[4] AS seat_no
+FROM r
+WHERE NOT unbalanced AND len(f) = 4 AND length(f[1]) BETWEEN 1 AND 13 AND regexp_full_match(f[2], '[+-]?[0-9]+')
+  AND regexp_full_match(f[3], '[+-]?[0-9]+') AND length(f[4]) BETWEEN 1 AND 4
+"""
+
+CSV_LOAD_FLIGHTS_SQL =_LINES_SQL.replace("{prefix}", "flights_data") + """,
 g AS (
   SELECT * FROM r
   WHERE NOT unbalanced AND len(f) = 9 AND length(f[1]) <= 6 AND length(f[4]) <= 3 AND length(f[5]) <= 3

@@ -43,6 +43,12 @@ def read_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(EXTRACT_LINES_DDL).parquet(table_path(folder, "extract_lines"))
 
 
+def read_segment_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the seat, ticket segment and boarding pass files."""
+    use_utc(spark)
+    return spark.read.schema(EXTRACT_LINES_DDL).parquet(table_path(folder, "segment_extract_lines"))
+
+
 def read_passenger_groups(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return spark.read.schema(PASSENGER_GROUPS_DDL).parquet(table_path(folder, "passenger_groups"))

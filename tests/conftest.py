@@ -7,7 +7,7 @@ import pytest
 from aerovault.session import build_session
 
 TABLES = ["airports", "aircrafts", "seats", "flights", "bookings", "tickets", "ticket_flights",
-          "boarding_passes", "change_events", "extract_lines", "passenger_groups"]
+          "boarding_passes", "change_events", "extract_lines", "segment_extract_lines", "passenger_groups"]
 
 
 def data_root() -> str:
