@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerovault.session import cut_lineage
+
 RUN = r"[A-Za-z0-9+/_\-]{16,}"
 SECRET_WORDS = r"(?i)key|token|secret|passw|pwd|auth|credential"
 SAMPLE_WORDS = r"(?i)example|dummy|sample|test|fixture|placeholder"
@@ -34,7 +36,8 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: s
     """Rows (key, word_no, value, before, after, path): every run with the words around it.
 
     word_no counts the text's words from 0; of several runs in a word the first is taken.
-    Null and empty texts have no candidates; a null key or path stays null.
+    Null and empty texts have no candidates; a null key or path stays null. Training and
+    scoring both read the candidates, so they are written once.
     """
     words = F.split(F.trim(F.regexp_replace(F.col(text), r"[\x20\x09-\x0D]+", " ")), " ", -1)
     near = lambda i: F.coalesce(F.get("words", i), F.lit(""))
@@ -44,8 +47,8 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: s
     rows = docs.where(F.col(text).rlike(RUN)).select(
         F.col(key).alias("key"), (F.col(path) if path else F.lit(None)).cast("string").alias("path"), words.alias("words"))
     found = rows.select("key", "path", F.inline(hits)).withColumn("value", F.regexp_extract("word", RUN, 0))
-    return found.select(F.col("key").alias(key), "word_no", "value", F.concat_ws(
-        " ", "second", "first", F.expr("substring_index(word, value, 1)")).alias("before"), "after", "path")
+    return cut_lineage(found.select(F.col("key").alias(key), "word_no", "value", F.concat_ws(
+        " ", "second", "first", F.expr("substring_index(word, value, 1)")).alias("before"), "after", "path"))
 
 
 def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -74,7 +77,8 @@ def train(labelled: DataFrame, dictionary: list[str], rows: int = FIT_ROWS, tree
     None without labelled findings: then every candidate counts as a secret.
     """
     sample = labelled.where("secret is not null").orderBy(F.xxhash64("value", "before", "after")).limit(rows)
-    sample = with_features(sample, dictionary).withColumn("label", F.col("secret").cast("double")).select(*FEATURES, "label")
+    sample = with_features(sample, dictionary).withColumn("label", F.col("secret").cast("double"))
+    sample = cut_lineage(sample.select(*FEATURES, "label"))
     if sample.isEmpty():
         return None
     forest = RandomForestClassifier(numTrees=trees, maxDepth=8, seed=1)
