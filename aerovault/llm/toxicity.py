@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from aerovault.llm.labelled import FIT_ROWS, labelled_sample
 from aerovault.llm.words import split_words, steps
+from aerovault.session import cut_lineage
 
 # Names of groups of people that are exchanged for each other.
 GROUPS = (
@@ -104,7 +105,7 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int =
           groups=GROUPS, key: str = "doc_id", text: str = "text") -> Toxicity:
     """Fit to at most `rows` labelled documents and the `words` words whose presence tells most."""
     sample = labelled_sample(docs, labels, label, rows, key, text)
-    sample = sample.select(_words("text").alias("words"), "label")
+    sample = cut_lineage(sample.select(_words("text").alias("words"), "label"))
     counts = sample.select(F.explode("words").alias("word"), "label").groupBy("word").agg(
         F.sum("label").alias("toxic"), F.count("*").alias("n")).where(f"n >= {LEAST_TEXTS}")
     share = sample.agg(F.avg("label")).first()[0] or 0.0
