@@ -1,9 +1,9 @@
-"""Removes passages that many documents share, as chunks of lines with content-defined bounds.
+"""Removes passages that many documents share: runs of whole lines that stand elsewhere too.
 
-A document's lines are cut into chunks after lines whose rolling hash, over the line and
-the one before it, falls on a fixed value. A line with LONG_LINE words or more is a chunk
-of its own. So a shared passage is cut alike wherever it stands. Chunks that hold one
-short line are left alone: headings and set phrases repeat in good texts too.
+A repeated run counts from MIN_WORDS words, be it one long line or many short ones;
+shorter ones are left alone, since headings and set phrases repeat in good texts too. Each
+line begins one window, the shortest run from it with MIN_WORDS words, and ends another.
+Every repeated run is the union of such windows in it, so equal windows find all of them.
 """
 
 from __future__ import annotations
@@ -14,89 +14,109 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerovault.llm.words import steps
-from aerovault.session import cut_lineage
+from aerovault.session import scratch_path
 
-LONG_LINE = 20
-# One short line in so many ends a chunk.
-LINES_PER_CHUNK = 3
-CHUNK = "start int, lines int, hash bigint"
+MIN_WORDS = 20
+WINDOW = "start int, lines int, hash bigint"
+# An odd factor and its inverse modulo 2**64.
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
 
 
-def line_chunks(texts: pa.Array, long_line: int = LONG_LINE, lines_per_chunk: int = LINES_PER_CHUNK) -> pa.Array:
-    """For each text, its chunks as structs (start, lines, hash), without those of one short line."""
+def line_windows(texts: pa.Array, min_words: int = MIN_WORDS) -> pa.Array:
+    """For each text, its windows as structs (start, lines, hash).
+
+    No window ends with a line without words, so the blank line after a passage stays.
+    """
     split = pc.split_pattern(texts, "\n")
     size = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
-    text = np.repeat(np.arange(len(texts)), size)
+    text, end = np.repeat(np.arange(len(texts)), size), np.cumsum(size)
     coded = split.flatten().dictionary_encode()
     code = coded.indices.to_numpy(zero_copy_only=False)
     line = np.fromiter((xxhash.xxh64_intdigest(x.as_buffer() or b"") for x in coded.dictionary), np.uint64,
                        len(coded.dictionary))[code]
     words = pc.count_substring_regex(coded.dictionary, r"[^\x20\x09-\x0D]+").to_numpy(zero_copy_only=False)[code]
-    long = words >= long_line
-    first = np.r_[True, text[1:] != text[:-1]]
-    before = np.where(first, np.uint64(0), np.r_[np.uint64(0), line[:-1]])
-    rolling = (line * np.uint64(0x9E3779B97F4A7C15) + before) >> np.uint64(32)
-    start = first | long | np.r_[True, long[:-1]] | np.r_[True, rolling[:-1] % np.uint64(lines_per_chunk) == 0]
-    at = np.flatnonzero(start)
-    count = np.diff(np.r_[at, len(line)])
-    # The hash of a chunk is that of its line hashes in order.
-    place = np.arange(len(line)) - np.repeat(at, count)
-    mixed = (line ^ (line >> np.uint64(29))) * (2 * place.astype(np.uint64) + np.uint64(0xBF58476D1CE4E5B9))
-    chunk = np.add.reduceat(mixed, at) if len(at) else mixed
-    filled = np.add.reduceat(words, at) > 0 if len(at) else np.zeros(0, bool)
-    keep = ((count > 1) | long[at]) & filled
-    at, count, chunk = at[keep], count[keep], chunk[keep]
-    begin = np.cumsum(size) - size
-    offsets = np.searchsorted(text[at], np.arange(len(texts) + 1))
+    n, done = len(line), np.r_[0, np.cumsum(words, dtype=np.int64)]
+    at = np.arange(n)
+    stop = np.searchsorted(done, done[:-1] + min_words, "left")
+    begins = stop <= end[text]
+    start = np.searchsorted(done, done[1:] - min_words, "right") - 1
+    ends = (start >= (end - size)[text]) & (words > 0)
+    both = np.unique(np.r_[at[begins] * (n + 1) + stop[begins], start[ends] * (n + 1) + at[ends] + 1])
+    start, stop = both // (n + 1), both % (n + 1)
+    # The hash of a window is a polynomial of its line hashes, from sums over all lines before a place.
+    power = lambda x: np.multiply.accumulate(np.r_[np.uint64(1), np.full(n, x, np.uint64)])
+    total = np.r_[np.uint64(0), np.cumsum(line * power(FACTOR)[:-1], dtype=np.uint64)]
+    window = (total[stop] - total[start]) * power(INVERSE)[start]
+    offsets = np.searchsorted(text[start], np.arange(len(texts) + 1))
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.StructArray.from_arrays(
-        [pa.array((at - begin[text[at]]).astype(np.int32)), pa.array(count.astype(np.int32)),
-         pa.array(chunk.view(np.int64))], names=["start", "lines", "hash"]))
+        [pa.array((start - (end - size)[text[start]]).astype(np.int32)), pa.array((stop - start).astype(np.int32)),
+         pa.array(window.view(np.int64))], names=["start", "lines", "hash"]))
 
 
-def chunks_of(text, long_line: int = LONG_LINE, lines_per_chunk: int = LINES_PER_CHUNK):
-    """An array column with the chunks of a text column."""
+def windows_of(text, min_words: int = MIN_WORDS):
+    """An array column with the windows of a text column."""
 
-    @F.arrow_udf(f"array<struct<{CHUNK.replace(' ', ':').replace(',:', ',')}>>")
+    @F.arrow_udf(f"array<struct<{WINDOW.replace(' ', ':').replace(',:', ',')}>>")
     def cut(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            found = [line_chunks(step, long_line, lines_per_chunk) for step in steps(column)]
-            yield pa.concat_arrays(found) if found else line_chunks(pa.array([], pa.large_string()))
+            found = [line_windows(step, min_words) for step in steps(column)]
+            yield pa.concat_arrays(found) if found else line_windows(pa.array([], pa.large_string()))
 
     return cut(text)
 
 
-def repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
-    """Chunks to remove: rows (key, start, lines), the repeats of a chunk that stands elsewhere too.
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """Rows that are read more than once, as Parquet, which takes less room than a checkpoint."""
+    folder = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """Lines to remove: rows (key, start, lines), the runs that repeat another; they can overlap.
 
-    Of equal chunks, the one in the document with the smallest key stays, and there the
-    first. Chunks with equal hashes are compared with that one byte by byte before they
-    count as repeats. Rows with a null key are not searched.
+    Of equal windows, the one in the document with the smallest key stays, and there the
+    first; one that overlaps it stays too. Neighbouring windows that repeat neighbouring ones
+    form one run, which is compared byte by byte before it counts as a repeat. Rows with a
+    null key are not searched.
     """
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    chunks = cut_lineage(rows.select("key", F.inline(chunks_of(F.col("text"), **settings))))
-    first = chunks.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("key", "start")).alias("first")).where("n > 1")
-    spots = chunks.join(first, "hash").groupBy("key").agg(F.collect_set(F.struct(
-        "start", "lines", "hash", (F.col("first") == F.struct("key", "start")).alias("stays"))).alias("spots"))
-    lines = F.split("text", "\n", -1)
-    found = cut_lineage(rows.join(spots, "key").withColumn("all", lines).select(
+    windows = _written(rows.select("key", F.inline(windows_of(F.col("text"), min_words))), "windows")
+    first = windows.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("key", "start")).alias("first")).where("n > 1")
+    repeats = windows.join(first, "hash").where("key != first.key or start >= first.start + lines").select(
+        "key", "start", (F.col("start") + F.col("lines")).alias("stop"), F.col("first.key").alias("first_key"),
+        (F.col("start") - F.col("first.start")).alias("shift"))
+    beside = Window.partitionBy("key", "first_key", "shift").orderBy("start", "stop")
+    before = F.max("stop").over(beside.rowsBetween(Window.unboundedPreceding, -1))
+    runs = repeats.withColumn("new", F.coalesce(F.col("start") > before, F.lit(True)).cast("int")).withColumn(
+        "run", F.sum("new").over(beside.rowsBetween(Window.unboundedPreceding, 0))).groupBy(
+        "key", "first_key", "shift", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    runs = _written(runs.select("key", "start", (F.col("stop") - F.col("start")).alias("lines"), F.struct(
+        F.col("first_key").alias("key"), (F.col("start") - F.col("shift")).alias("start"),
+        (F.col("stop") - F.col("start")).alias("lines")).alias("same")), "runs")
+    stays = runs.select("same").distinct().select("same.*", "same", F.lit(True).alias("stays"))
+    spots = runs.withColumn("stays", F.lit(False)).unionByName(stays).groupBy("key").agg(
+        F.collect_list(F.struct("start", "lines", "same", "stays")).alias("spots"))
+    found = _written(rows.join(spots, "key").withColumn("all", F.split("text", "\n", -1)).select(
         "key", "all", F.explode("spots").alias("s")).select(
-        "key", "s.*", F.array_join(F.slice("all", F.col("s.start") + 1, F.col("s.lines")), "\n").alias("chunk")))
-    stays = found.where("stays").select("hash", F.col("chunk").alias("same")).dropDuplicates(["hash"])
-    return found.where("not stays").join(stays, "hash").where("chunk = same").select("key", "start", "lines").distinct()
+        "key", "s.*", F.array_join(F.slice("all", F.col("s.start") + 1, F.col("s.lines")), "\n").alias("run")), "found")
+    kept = found.where("stays").select("same", F.col("run").alias("kept"))
+    return found.where("not stays").join(kept, "same").where("run = kept").select("key", "start", "lines").distinct()
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
-    """The documents without repeated chunks, plus removed_lines; a column of this name is replaced.
+    """The documents without repeated runs of lines, plus removed_lines; a column of this name is replaced.
 
     All documents stay, those of which nothing is left with an empty text. Null texts
     and rows with a null key stay as they are. Rows that share a key lose the same lines.
     """
-    spans = repeated_chunks(docs, key, text, **settings).groupBy(F.col("key").alias("_key")).agg(
-        F.flatten(F.collect_list(F.sequence("start", F.col("start") + F.col("lines") - 1))).alias("_gone"))
+    spans = repeated_runs(docs, key, text, **settings).groupBy(F.col("key").alias("_key")).agg(F.array_distinct(
+        F.flatten(F.collect_list(F.sequence("start", F.col("start") + F.col("lines") - 1)))).alias("_gone"))
     kept = [c for c in docs.columns if c != "removed_lines"]
     rest = F.array_join(F.filter(F.split(F.col(text), "\n", -1), lambda _, i: ~F.array_contains("_gone", i)), "\n")
     rows = docs.select(*kept).join(spans, F.col(key) == F.col("_key"), "left")

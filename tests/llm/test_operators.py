@@ -125,6 +125,24 @@ def test_shared_passages_stay_once(spark, empty):
     assert line_chunks.remove_repeats(empty).count() == 0
 
 
+def test_shared_runs_of_short_lines_match_a_direct_search(spark):
+    draw = random.Random(8)
+    line = lambda: " ".join(f"w{draw.randint(0, 9999)}" for _ in range(draw.choice([0, 3, 7, 12, 25])))
+    passages = [[line() for _ in range(n)] for n in (2, 3, 4, 5, 6, 8) for _ in range(4)]
+    texts = [[f"start {i}", *[x for p in draw.sample(passages, 3) for x in (*p, f"between {i} {draw.random()}")]] for i in range(40)]
+    count = lambda lines: sum(len(x.split()) for x in lines)
+    earlier, expected = set(), []
+    for lines in texts:
+        runs = [(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1) if count(lines[a:b]) >= 20 and lines[b - 1]]
+        gone = {i for a, b in runs if tuple(lines[a:b]) in earlier for i in range(a, b)}
+        expected.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
+        earlier |= {tuple(lines[a:b]) for a, b in runs}
+    frame = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(texts)], "doc_id bigint, text string")
+    found = {r.doc_id: r for r in line_chunks.remove_repeats(frame).collect()}
+    assert [found[i].text for i in range(40)] == expected
+    assert sum(r.removed_lines for r in found.values()) == sum(map(len, texts)) - sum(x.count("\n") + 1 for x in expected)
+
+
 def test_top_products_match_a_full_search(spark):
     draw = np.random.default_rng(3)
     made = [(i, [float(x) for x in draw.normal(size=6) * draw.choice([0.1, 1, 5])]) for i in range(400)]
