@@ -20,7 +20,8 @@ MIN_WORDS = 50
 MAX_REPEAT_WORDS_PERCENT = 50
 # A repeat counts from this many words; shorter ones are common phrases.
 MIN_REPEAT = 8
-MAX_COVERED = 0.5
+# Words in long repeats are in repeated three-word windows too, so only a share clearly below theirs rejects more texts.
+MAX_COVERED = 0.3
 MAX_LONGEST = 200
 
 PROFILE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "covered_words", "longest_repeat")

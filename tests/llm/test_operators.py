@@ -57,6 +57,13 @@ def test_rules_keep_plain_texts_only(spark):
     assert found[2].base_failed and found[4].n_words == 0 and found[5].longest_repeat >= 49
 
 
+def test_long_repeats_alone_reject_a_text(spark):
+    part = " ".join(f"again{i}" for i in range(20))
+    text = " ".join([part, *(f"word{i}" for i in range(60)), part])
+    found = repetition.apply_rules(spark.createDataFrame([(text,)], "text string")).first()
+    assert found.covered_words == 40 and not found.base_failed and found.longest_repeat == 20 and not found.kept
+
+
 def test_near_duplicates_match_all_pairs(docs, empty, texts):
     codes = np.array([simhash.simhash(t) for t in texts], np.uint64)
     label = np.arange(len(codes))
