@@ -2,7 +2,8 @@
 
 A logistic model on the presence of words. Where a labelled text names a group of people,
 copies that name another group instead should score the same: the difference is penalised,
-so that no group's name itself becomes a sign of toxicity.
+so that no group's name itself becomes a sign of toxicity. Stems that a group's name shares
+get no weight, since they would carry what its name may not.
 """
 
 from __future__ import annotations
@@ -106,12 +107,14 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int =
     """Fit to at most `rows` labelled documents and the `words` words whose presence tells most."""
     sample = labelled_sample(docs, labels, label, rows, key, text)
     sample = cut_lineage(sample.select(_words("text").alias("words"), "label"))
-    counts = sample.select(F.explode("words").alias("word"), "label").groupBy("word").agg(
+    names = [w for g in groups for w in g]
+    counts = sample.select(F.explode("words").alias("word"), "label").where(
+        ~F.col("word").isin([w[:STEM] + "*" for w in names])).groupBy("word").agg(
         F.sum("label").alias("toxic"), F.count("*").alias("n")).where(f"n >= {LEAST_TEXTS}")
     share = sample.agg(F.avg("label")).first()[0] or 0.0
     surprise = (F.col("toxic") - F.col("n") * F.lit(share)) / F.sqrt(F.col("n") * F.lit(share * (1 - share) + 1e-9))
     telling = [r.word for r in counts.orderBy(F.desc(F.abs(surprise)), "word").limit(words).collect()]
-    known = F.lit(telling + [w for g in groups for w in g])
+    known = F.lit(telling + names)
     found = sample.select(F.array_intersect("words", known).alias("words"), "label").toArrow()
     return fit(found["words"].to_pylist(), found["label"].to_numpy() == 1, telling, groups)
 

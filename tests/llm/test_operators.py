@@ -201,6 +201,18 @@ def test_group_names_do_not_make_a_text_toxic():
     assert low < 0.5 < high
 
 
+def test_stems_of_group_names_do_not_make_a_text_toxic(spark):
+    # Made-up labelled sentences in which two groups are mostly named in insults.
+    insults = [f"Those {g} are awful people" for g in ("muslims", "immigrants") for _ in range(30)]
+    plain = [f"The {g} went to the market" for g in ["muslims", "immigrants"] * 3 + ["christians", "locals"] * 30]
+    rows = [(i, t, i < len(insults)) for i, t in enumerate(insults + plain)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, toxic boolean")
+    model = toxicity.learn(frame.drop("toxic"), frame.drop("text"))
+    score = lambda *t: model.score(pa.array(t, pa.large_string()))
+    named, other = score("We met muslims and immigrants", "We met christians and locals")
+    assert abs(named - other) < 0.1 and score("awful people")[0] > 0.5
+
+
 def test_labelled_sample_and_classifiers_take_odd_rows(spark, docs, empty):
     labels = spark.createDataFrame([(i, i % 2, i % 3 == 0) for i in range(100)] + [(None, 1, True), (5, 1, None)],
                                    "doc_id bigint, quality int, toxic boolean")
