@@ -33,9 +33,10 @@ def frequent_words(docs: DataFrame, text: str = "text", number: int = DICTIONARY
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str | None = None) -> DataFrame:
-    """Rows (key, word_no, value, before, after, path): every run with the words around it.
+    """Rows (key, word_no, run_no, value, before, after, path): every run with the words around it.
 
-    word_no counts the text's words from 0; of several runs in a word the first is taken.
+    word_no counts the text's words from 0, run_no the runs of a word. Before a word's later
+    runs stands what the word holds from the end of the last run but one.
     Null and empty texts have no candidates; a null key or path stays null. Training and
     scoring both read the candidates, so they are written once.
     """
@@ -46,9 +47,16 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: s
         F.when(i > 0, near(i - 1)).otherwise("").alias("first"), near(i + 1).alias("after")))), lambda x: x.isNotNull())
     rows = docs.where(F.col(text).rlike(RUN)).select(
         F.col(key).alias("key"), (F.col(path) if path else F.lit(None)).cast("string").alias("path"), words.alias("words"))
-    found = rows.select("key", "path", F.inline(hits)).withColumn("value", F.regexp_extract("word", RUN, 0))
-    return cut_lineage(found.select(F.col("key").alias(key), "word_no", "value", F.concat_ws(
-        " ", "second", "first", F.expr("substring_index(word, value, 1)")).alias("before"), "after", "path"))
+    runs, between = F.regexp_extract_all("word", F.lit(RUN), F.lit(0)), F.split("word", RUN, -1)
+    # Each run with the text between it and the one before, and with that one and the text before it.
+    parts = F.arrays_zip(runs.alias("value"), F.slice(between, 1, F.size(runs)).alias("gap"),
+                         F.concat(F.array(F.lit("")), F.slice(between, 1, F.size(runs) - 1)).alias("last_gap"),
+                         F.concat(F.array(F.lit("")), F.slice(runs, 1, F.size(runs) - 1)).alias("last"))
+    found = rows.select("key", "path", F.inline(hits)).select("*", F.posexplode(parts).alias("run_no", "part")).select(
+        "*", "part.*")
+    before = F.concat("last_gap", "last", "gap")
+    return cut_lineage(found.select(F.col("key").alias(key), "word_no", "run_no", "value", F.when(
+        F.col("run_no") == 0, F.concat_ws(" ", "second", "first", before)).otherwise(before).alias("before"), "after", "path"))
 
 
 def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:

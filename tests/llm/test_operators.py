@@ -236,3 +236,15 @@ def test_secrets_are_told_from_long_words(spark, empty):
     secrets = secret_scan.find_secrets(found.where("doc_id >= 40"), model, ["wonderful"])
     assert {r.doc_id for r in secrets.collect()} == set(range(41, 80, 2))
     assert secret_scan.candidates(empty).count() == 0
+
+
+def test_every_run_of_a_word_is_a_candidate(spark):
+    # The keys are made up for the test.
+    one, two = "0a1b2c3d" * 3, "9z8y7x6w" * 3
+    text = f'see config/production/database.password={one} and {{"id":"{one}","secret_access_token":"{two}","next":"{one}"}} end'
+    found = secret_scan.candidates(spark.createDataFrame([(1, text)], "doc_id int, text string")).orderBy("word_no", "run_no").collect()
+    assert [(r.word_no, r.run_no, r.value) for r in found] == [
+        (1, 0, "config/production/database"), (1, 1, one), (3, 0, one), (3, 1, "secret_access_token"), (3, 2, two), (3, 3, one)]
+    assert found[1].before == "config/production/database.password=" and found[2].before == f'{one} and {{"id":"'.replace(
+        one, f"config/production/database.password={one}")
+    assert found[4].before == '","secret_access_token":"' and found[5].before == f'":"{two}","next":"'
