@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerovault.llm import inner_product, line_chunks, mixing, packing, preference, repetition, simhash, suffix_tree, toxicity
+from aerovault.llm import (balanced_packing, inner_product, line_chunks, mixing, packing, preference, repetition, simhash,
+                           suffix_tree, toxicity)
 from aerovault.llm.labelled import remainder
 from aerovault.session import cut_lineage
 
@@ -33,6 +34,12 @@ def pack_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.pack(pieces)
 
 
+def pack_balanced_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document stands in sequences of similar training cost, with a checksum of its ids."""
+    pieces = balanced_packing.pack_balanced(_read(spark, sf_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document holds too."""
     return line_chunks.remove_repeats(_read(spark, sf_dir, "documents"))
