@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerovault.llm import (balanced_packing, inner_product, line_chunks, mixing, packing, preference, repetition, simhash,
-                           suffix_tree, toxicity)
+                           suffix_tree, token_alignment, toxicity)
 from aerovault.llm.labelled import remainder
 from aerovault.session import cut_lineage
 
@@ -40,6 +40,11 @@ def pack_balanced_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def token_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are."""
+    return token_alignment.weigh_links(_read(spark, sf_dir, "documents"))
+
+
 def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document holds too."""
     return line_chunks.remove_repeats(_read(spark, sf_dir, "documents"))
