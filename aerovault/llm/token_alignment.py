@@ -23,7 +23,9 @@ from aerovault.session import scratch_path
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 # Bytes of stretches whose tokens a worker remembers. Beyond that it starts anew.
-REMEMBERED_BYTES = 16 << 20
+REMEMBERED_BYTES = 4 << 20
+# Text that is aligned at a time; a token takes some hundred bytes meanwhile.
+SLICE_BYTES = 2 << 20
 # A longer document is merged as several at once, each of so many stretches.
 STRETCHES_AT_ONCE = 256
 PAIR = 1 << 32
@@ -229,7 +231,7 @@ def _slices(batches: Iterator[pa.RecordBatch], a_path: str | None, b_path: str |
     tokenizers = _pair(a_path or os.path.join(folder, BYTE_TOKENIZER), b_path or os.path.join(folder, PIECE_TOKENIZER))
     for batch in batches:
         done = 0
-        for texts in steps(batch.column(1)):
+        for texts in steps(batch.column(1), SLICE_BYTES):
             yield batch.column(0).slice(done, len(texts)), align_texts(texts, tokenizers)
             done += len(texts)
 
