@@ -20,21 +20,30 @@ def json_string_value(col: Column) -> Column:
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def whole_json(col: Column, schema: T.DataType) -> Column:
-    """The text parsed as one JSON value of a type; null if it is no JSON or more text follows.
+def _one_value(col: Column, framed: Column) -> Column:
+    """True when the text is exactly one JSON value.
 
-    The parser stops after the first value, so the text is parsed as a field with another
-    field behind it, which is only reached if the text is one whole value.
+    The parser stops after the first value, so the text is read with something behind it:
+    as a field before another field (``framed``), and as an element before another element.
+    Text that goes on after its first value can pass for one of the two, never for both.
     """
-    framed = F.from_json(F.concat(F.lit('{"v":'), col, F.lit(',"end":1}')),
-                         T.StructType([T.StructField("v", schema), T.StructField("end", T.IntegerType())]), STRICT)
-    return F.when(framed["end"] == 1, framed["v"])
+    return F.coalesce((framed["end"] == 1) & (F.json_array_length(F.concat(F.lit("["), col, F.lit(",1]"))) == 2), F.lit(False))
+
+
+def _framed(col: Column, *fields: T.StructField) -> Column:
+    return F.from_json(F.concat(F.lit('{"v":'), col, F.lit(',"end":1}')),
+                       T.StructType([*fields, T.StructField("end", T.IntegerType())]), STRICT)
+
+
+def whole_json(col: Column, schema: T.DataType) -> Column:
+    """The text parsed as one JSON value of a type; null if it is no JSON or more text follows."""
+    framed = _framed(col, T.StructField("v", schema))
+    return F.when(_one_value(col, framed), framed["v"])
 
 
 def is_json(col: Column) -> Column:
     """True when the whole text is one JSON value of any type."""
-    values = F.from_json(F.concat(F.lit("["), col, F.lit(",1]")), T.ArrayType(T.StringType()), STRICT)
-    return F.coalesce(F.size(values) == 2, F.lit(False))
+    return _one_value(col, _framed(col))
 
 
 def is_json_object(col: Column) -> Column:

@@ -10,11 +10,13 @@ meets partial aggregation, never a window or a single-key join.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.jsontext import whole_json
+from ..functions.jsontext import is_json, whole_json
 from ..functions.keys import pad_char
 from ..functions.typedtext import typed_text
 from ..model import BIGINT, DOUBLE, INT, SOURCE_TABLES, TIMESTAMP, TOPIC_PREFIX, SourceTable
@@ -22,6 +24,10 @@ from ..model import BIGINT, DOUBLE, INT, SOURCE_TABLES, TIMESTAMP, TOPIC_PREFIX,
 LOG_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 UPSERT_OPS = ("r", "c", "u")
 
+# Kinds of faults that keep a message from loading.
+NOT_JSON, NO_IMAGE = "not JSON", "no after-image"
+ABSENT, MISSING, TOO_LONG, UNREADABLE = "absent column", "null required value", "over-wide value", "unparsable value"
+
 # Envelope as read by the loaders. Row images are kept as JSON text here and parsed
 # per table, so an image's columns can be told apart as absent, null or present.
 ENVELOPE = T.StructType([
@@ -139,121 +145,152 @@ def row_problems(spec: SourceTable, typed: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(cond, F.lit(msg)) for cond, msg in checks]))
 
 
-def decode_table(log: DataFrame, table: str) -> DataFrame:
-    """Decode one source table's messages into typed rows.
+def _fault(condition: Column, kind: str, detail: str) -> Column:
+    return F.when(condition, F.struct(F.lit(kind).alias("kind"), F.lit(detail).alias("detail")))
+
 
-    Output columns: the table's columns (typed; char keys padded), ``op``, ``partition``,
-    ``offset``, ``load_dts`` (append time), ``event_status`` and ``reason``. The status is
-    ``upsert`` or ``delete`` for an accepted event, ``rejected`` (with a reason) or
-    ``tombstone``. For a delete the key columns come from the before-image.
+def _faults(spec: SourceTable) -> Column:
+    """What keeps a message of a table from loading: an array of (kind, detail).
 
-    The work is staged so each piece is computed once per message: one ``from_json``
-    into maps of column text; one lookup per column for its text and its presence;
-    then the typed values; then the checks, folded into one reason string.
+    Reads the columns ``op``, ``_no_after`` and ``image`` (the row image as a map of column
+    text). A delete only needs its key.
     """
-    spec = SOURCE_TABLES[table]
-    names = spec.column_names
-    parsed = log.where(F.col("topic") == spec.topic).select(
-        "partition", "offset", "timestamp", F.col("value").isNull().alias("_tomb"),
-        whole_json(F.col("value"), ENVELOPE_IMAGES).alias("_e"))
-    payload = F.col("_e.payload")
-    img = F.when(payload["op"] == "d", payload["before"]).otherwise(payload["after"])
-    staged = parsed.select(
-        "partition", "offset", "timestamp", "_tomb",
-        payload["op"].alias("op"),
-        (~F.col("_tomb") & payload.isNotNull()).alias("_ok"),
-        payload["after"].isNull().alias("_no_after"),
-        img.alias("_img"),
-    ).select(
-        "partition", "offset", "timestamp", "_tomb", "op", "_ok", "_no_after",
-        *[F.col("_img")[n].alias(f"_t_{n}") for n in names],
-        *[F.coalesce(F.map_contains_key("_img", n), F.lit(False)).alias(f"_h_{n}") for n in names],
-    )
-    typed = {c.name: typed_text(F.col(f"_t_{c.name}"), c.kind) for c in spec.columns}
-    typed_df = staged.select(
-        "partition", "offset", "timestamp", "_tomb", "op", "_ok", "_no_after",
-        *[F.col(f"_t_{n}") for n in names], *[F.col(f"_h_{n}") for n in names],
-        *[typed[n].alias(f"_v_{n}") for n in names])
-    is_delete = F.col("op") == "d"
-    upsert_checks = []
+    upsert, delete = [], []
     for c in spec.columns:
-        raw, val = F.col(f"_t_{c.name}"), F.col(f"_v_{c.name}")
-        upsert_checks.append((~F.col(f"_h_{c.name}"), f"absent column {c.name}"))
+        text, present = F.col("image")[c.name], F.map_contains_key("image", c.name)
+        unreadable = None
+        if c.kind in (BIGINT, INT, DOUBLE, TIMESTAMP):
+            unreadable = _fault(text.isNotNull() & typed_text(text, c.kind).isNull(), UNREADABLE, f"invalid {c.kind} in {c.name}")
+        upsert.append(_fault(~present, ABSENT, f"absent column {c.name}"))
         if not c.nullable:
-            upsert_checks.append((raw.isNull(), f"null {c.name}"))
+            upsert.append(_fault(present & text.isNull(), MISSING, f"null {c.name}"))
         if c.width is not None and c.event_width:
-            upsert_checks.append((F.length(raw) > c.width, f"{c.name} longer than {c.width}"))
-        if c.kind in (BIGINT, INT, DOUBLE, TIMESTAMP):
-            upsert_checks.append((raw.isNotNull() & val.isNull(), f"invalid {c.kind} in {c.name}"))
-    delete_checks = []
-    for k in spec.key:
-        c = spec.column(k)
-        delete_checks.append((F.col(f"_t_{k}").isNull(), f"delete without key {k}"))
-        if c.kind in (BIGINT, INT):
-            delete_checks.append((F.col(f"_t_{k}").isNotNull() & F.col(f"_v_{k}").isNull(),
-                                  f"invalid {c.kind} in {k}"))
-
-    def reasons(checks):
-        return F.concat_ws("; ", *[F.when(cond, F.lit(msg)) for cond, msg in checks])
-
-    reason = (
-        F.when(F.col("_tomb"), F.lit(None))
-        .when(~F.col("_ok"), F.lit("value is not a JSON change envelope"))
-        .when(is_delete, reasons(delete_checks))
-        .when(F.col("_no_after"), F.lit("missing after-image"))
-        .otherwise(reasons(upsert_checks))
-    )
-    cols = []
-    for c in spec.columns:
-        v = F.col(f"_v_{c.name}")
-        if c.padded:
-            v = pad_char(v, c.width)
-        cols.append(v.alias(c.name))
-    checked = typed_df.where(F.col("_tomb") | F.col("op").isin(*UPSERT_OPS, "d") | ~F.col("_ok")).select(
-        *cols, "op", "partition", "offset", F.col("timestamp").alias("load_dts"), "_tomb", reason.alias("_reason"))
+            upsert.append(_fault(F.length(text) > c.width, TOO_LONG, f"{c.name} longer than {c.width}"))
+        if c.name in spec.key:
+            delete.append(_fault(F.col("image").isNull() | text.isNull(), MISSING, f"delete without key {c.name}"))
+        if unreadable is not None:
+            upsert.append(unreadable)
+            if c.name in spec.key:
+                delete.append(unreadable)
+    return (F.when(F.col("op") == "d", F.array_compact(F.array(*delete)))
+            .when(F.col("_no_after"), F.array(_fault(F.lit(True), NO_IMAGE, "missing after-image")))
+            .otherwise(F.array_compact(F.array(*upsert))))
+
+
+def decode_log(log: DataFrame, tables: Iterable[str] = tuple(SOURCE_TABLES)) -> DataFrame:
+    """Parse and check every message of some source tables, all of them in one pass over the log.
+
+    One row per message: table_name, topic, partition, offset, load_dts (append time), op,
+    image (the row as a map of column text; for a delete the row before it), event_status,
+    faults, and for a rejected message its key and value as delivered. The status is
+
+    * ``upsert`` or ``delete`` for a message that can be applied,
+    * ``rejected`` for text that is no JSON, and for a row with faults,
+    * ``tombstone`` for a null value,
+    * ``other`` for JSON without one of the operations r, c, u and d.
+    """
+    specs = [SOURCE_TABLES[t] for t in tables]
+    # As the output of a generator the envelope is parsed once a message. Otherwise a later
+    # filter would be moved below it and parse it anew for each column that it looks at.
+    parsed = log.where(F.col("topic").isin([spec.topic for spec in specs])).select(
+        *LOG_COLUMNS, F.explode(F.array(whole_json(F.col("value"), ENVELOPE_IMAGES)["payload"])).alias("_p"))
+    known = F.col("op").isin(*UPSERT_OPS, "d")
+    staged = parsed.select(
+        F.expr(f"substring(topic, {len(TOPIC_PREFIX) + 1})").alias("table_name"), *LOG_COLUMNS, F.col("_p.op").alias("op"),
+        F.col("_p.after").isNull().alias("_no_after"),
+        F.when(F.col("_p.op") == "d", F.col("_p.before")).otherwise(F.col("_p.after")).alias("image"))
+    # Only text without an operation is parsed again, to tell other JSON from text that is none.
+    not_json = F.col("value").isNotNull() & F.col("op").isNull() & ~is_json(F.col("value"))
+    faults = F.when(not_json, F.array(_fault(F.lit(True), NOT_JSON, "value is not JSON")))
+    for spec in specs:
+        faults = faults.when(known & (F.col("topic") == spec.topic), _faults(spec))
     status = (
-        F.when(F.col("_tomb"), F.lit("tombstone"))
-        .when(F.col("_reason") != "", F.lit("rejected"))
+        F.when(F.col("value").isNull(), F.lit("tombstone"))
+        .when(F.size("faults") > 0, F.lit("rejected"))
         .when(F.col("op") == "d", F.lit("delete"))
-        .otherwise(F.lit("upsert"))
+        .when(known, F.lit("upsert"))
+        .otherwise(F.lit("other"))
     )
+    checked = staged.withColumn("faults", faults).withColumn("event_status", status)
+    rejected = F.col("event_status") == "rejected"
     return checked.select(
-        *names, "op", "partition", "offset", "load_dts", status.alias("event_status"),
-        F.when(F.col("_reason") != "", F.col("_reason")).alias("reason"),
-    )
+        "table_name", "topic", "partition", "offset", F.col("timestamp").alias("load_dts"), "op", "image", "event_status",
+        "faults", F.when(rejected, F.col("key")).alias("key"), F.when(rejected, F.col("value")).alias("value"))
+
+
+def fault_text(faults: Column) -> Column:
+    """Faults in words."""
+    return F.array_join(faults["detail"], "; ")
+
+
+def table_rows(decoded: DataFrame, table: str) -> DataFrame:
+    """The decoded messages of one table with its typed columns; char keys are padded.
+
+    Also: op, partition, offset, load_dts, event_status (``upsert``, ``delete``, ``rejected``
+    or ``tombstone``) and reason.
+    """
+    spec = SOURCE_TABLES[table]
+    columns = []
+    for c in spec.columns:
+        value = typed_text(F.col("image")[c.name], c.kind)
+        columns.append((pad_char(value, c.width) if c.padded else value).alias(c.name))
+    return decoded.where((F.col("table_name") == table) & (F.col("event_status") != "other")).select(
+        *columns, "op", "partition", "offset", "load_dts", "event_status",
+        F.when(F.col("event_status") == "rejected", fault_text(F.col("faults"))).alias("reason"))
+
+
+def decode_table(log: DataFrame, table: str) -> DataFrame:
+    """The messages of one source table as typed rows, as :func:`table_rows` gives them."""
+    return table_rows(decode_log(log, [table]), table)
 
 
 def accepted_upserts(log: DataFrame, table: str, decoded: DataFrame | None = None) -> DataFrame:
     """Accepted insert, update and snapshot-read events of a table.
 
-    A message delivered twice appears twice; consumers that count messages
-    deduplicate on (partition, offset), while first-load and latest-state
-    aggregates are unaffected by repeats and skip that shuffle.
+    ``decoded`` may hold the decoded log, to avoid decoding it again. A message delivered
+    twice appears twice; consumers that count messages deduplicate on (partition, offset),
+    while first-load and latest-state aggregates are unaffected by repeats and skip that shuffle.
     """
-    d = decoded if decoded is not None else decode_table(log, table)
-    return d.where(F.col("event_status") == "upsert")
+    rows = decode_table(log, table) if decoded is None else table_rows(decoded, table)
+    return rows.where(F.col("event_status") == "upsert")
+
+
+def rejected_messages(decoded: DataFrame) -> DataFrame:
+    """Every rejected message of a decoded log once, as delivered, with its faults and the reason in words.
+
+    Rejected deletes are left out: they change nothing.
+    """
+    return decoded.where((F.col("event_status") == "rejected") & (F.coalesce("op", F.lit("")) != "d")).select(
+        "topic", "partition", "offset", F.col("load_dts").alias("timestamp"), "key", "value", "faults",
+        fault_text(F.col("faults")).alias("reason")).dropDuplicates(["topic", "partition", "offset"])
+
+
+def rejects(log: DataFrame) -> DataFrame:
+    """Every insert, update or read event of a source table that cannot load whole, with the reason."""
+    return rejected_messages(decode_log(log)).select("topic", "partition", "offset", "reason")
 
 
-def rejected_of(decoded: DataFrame, table: str) -> DataFrame:
-    """Rejected insert, update or read events among one table's decoded messages."""
-    bad = decoded.where((F.col("event_status") == "rejected")
-                        & (F.col("op").isNull() | F.col("op").isin(*UPSERT_OPS)))
-    return bad.select(F.lit(SOURCE_TABLES[table].topic).alias("topic"), "partition", "offset", "reason")
+# What becomes of a message, by status; upserts are split into loaded and pending.
+OUTCOMES = {"upsert": "loaded", "rejected": "rejected", "delete": "deleted", "tombstone": "tombstones", "other": "skipped"}
 
 
-def rejects(log: DataFrame, decoded: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Every insert, update or read event of a source table that cannot load whole, with the reason.
+def outcomes(log: DataFrame, decoded: DataFrame, pending: DataFrame) -> DataFrame:
+    """Per topic of the log, the number of its messages and of those with each outcome; repeats count once.
 
-    ``decoded`` may hold already decoded messages per table, to avoid decoding twice.
+    ``pending`` lists the accepted messages (topic, partition, offset) that wait for a parent.
     """
-    parts = []
-    for name in SOURCE_TABLES:
-        d = decoded[name] if decoded and name in decoded else decode_table(log, name)
-        parts.append(rejected_of(d, name))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.dropDuplicates(["topic", "partition", "offset"])
+    place = ["topic", "partition", "offset"]
+    # A delete that names no row is still a delete.
+    status = F.when(F.col("op") == "d", F.lit("delete")).otherwise(F.col("event_status"))
+    known = decoded.select(*place, status.alias("status")).unionByName(
+        pending.select(*place, F.lit("pending").alias("status"))).unionByName(
+        log.where(~F.col("topic").isin(source_topics())).select(*place, F.lit("other").alias("status")))
+    # A pending message is also among the accepted ones; "pending" comes before "upsert".
+    once = known.groupBy(*place).agg(F.min("status").alias("status"))
+    counts = [F.count_if(F.col("status") == s).alias(name) for s, name in OUTCOMES.items()]
+    return once.groupBy("topic").agg(
+        F.count("*").alias("events"), F.count_if(F.col("status") == "pending").alias("pending"), *counts
+    ).select("topic", "events", "loaded", "pending", "rejected", "deleted", "tombstones", "skipped")
 
 
 def snapshot_events(df: DataFrame, table: str, key_col: str | None = None) -> DataFrame:

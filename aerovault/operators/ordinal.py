@@ -17,18 +17,22 @@ from ..session import cut_lineage
 _POSITION_BITS = (1 << 33) - 1
 
 
-def number_rows(df: DataFrame, order: list[str], name: str, partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1, 2, ... in the order of ``order`` (which must be unique per row)."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    local = (
+def ordered_parts(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+    """Rows sorted over all partitions, with the partition ``_part`` and the rising position ``_pos`` in it.
+
+    The rows are written once, so that everything computed from them agrees on one partitioning.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut_lineage(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_BITS)))
-    )
-    # Materialise once so the partition sizes and the rows agree on one partitioning.
-    local = cut_lineage(local)
+        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_BITS))))
+
+
+def number_rows(df: DataFrame, order: list[str], name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1, 2, ... in the order of ``order`` (which must be unique per row)."""
+    local = ordered_parts(df, order, partitions)
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     starts = sizes.select(
         "_part",

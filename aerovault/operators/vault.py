@@ -11,6 +11,8 @@ Satellites append one row per loaded event.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +79,14 @@ def without_parents(events: DataFrame, table: str, parent_keys: dict[str, DataFr
     return out.distinct()
 
 
+def pending_events(events: dict[str, DataFrame]) -> DataFrame:
+    """Messages (topic, partition, offset) whose parents none of the events bring."""
+    parents = {h: hub_keys(events[HUBS[h].source], HUBS[h]) for checks in PARENT_CHECKS.values() for _, h in checks}
+    waiting = [without_parents(events[t].where(F.col("src") == 1), t, parents).select(
+        F.lit(SOURCE_TABLES[t].topic).alias("topic"), "partition", "offset") for t in PARENT_CHECKS]
+    return reduce(DataFrame.unionByName, waiting)
+
+
 def hub_keys(events: DataFrame, hub: Hub) -> DataFrame:
     return events.select(F.col(hub.column).alias("bk")).where(F.col("bk").isNotNull()).distinct()
 

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..model import SOURCE_TABLES
+from ..model import HUBS, PARENT_CHECKS, SOURCE_TABLES
 from ..operators import cdc, current, integrity
 from ..operators import reports as R
+from ..operators import vault as V
+from ..session import scratch_path
 from ..sources.tables import read_change_log, read_table
 
+# Time the source snapshot was taken; snapshot rows load at this time.
+SNAPSHOT_TS = "2026-06-01 00:00:00"
 # Airports removed by the cascade example job: the busiest hub of the source data.
 CASCADE_CODES = ("HSG",)
 
@@ -42,6 +49,24 @@ def cdc_event_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return cdc.rejects(read_change_log(spark, folder))
 
 
+def staged_log(log: DataFrame, path: str) -> DataFrame:
+    """The decoded log written once, by table, for jobs that load several tables from it."""
+    cdc.decode_log(log).write.mode("overwrite").partitionBy("table_name").parquet(path)
+    return log.sparkSession.read.parquet(path)
+
+
+def change_log_outcomes(spark: SparkSession, folder: str, snapshot_ts=SNAPSHOT_TS) -> DataFrame:
+    """Per topic, what became of each message: loaded, waiting for a parent, rejected, deleted, a tombstone or skipped.
+
+    The log is decoded once. Messages wait if the snapshot and the whole log never bring their parent.
+    """
+    log = read_change_log(spark, folder)
+    decoded = staged_log(log, scratch_path(spark, "decoded-log"))
+    needed = set(PARENT_CHECKS) | {HUBS[h].source for checks in PARENT_CHECKS.values() for _, h in checks}
+    events = {t: V.table_events(t, read_table(spark, folder, t), log, snapshot_ts, decoded) for t in needed}
+    return cdc.outcomes(log, decoded, V.pending_events(events))
+
+
 def cdc_topic_profile(spark: SparkSession, folder: str) -> DataFrame:
     return cdc.profile(read_change_log(spark, folder))
 
@@ -73,24 +98,23 @@ def current_ticket_flights(spark: SparkSession, folder: str) -> DataFrame:
     return current_table(spark, folder, "ticket_flights")
 
 
-def replica_current_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Live row counts of all eight replicated tables: (table_name, live_rows, changed_keys, deleted_keys)."""
+def replica_current_state(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current rows of all eight source tables; (table_name, live_rows, changed_keys, deleted_keys).
+
+    The log is decoded once for all tables.
+    """
+    out_dir = out_dir or scratch_path(spark, "replica")
     log = read_change_log(spark, folder)
+    decoded = staged_log(log, os.path.join(out_dir, "_decoded"))
     parts = []
     for t in SOURCE_TABLES:
-        latest = current.latest_events(log, t)
-        state = current.current_state(read_table(spark, folder, t), log, t)
-        stats = latest.groupBy(F.lit(t).alias("table_name")).agg(
-            F.count(F.lit(1)).alias("changed_keys"),
-            F.count(F.when(F.col("event_status") == "delete", 1)).alias("deleted_keys"))
-        live = state.groupBy(F.lit(t).alias("table_name")).agg(F.count(F.lit(1)).alias("live_rows"))
-        parts.append(live.join(stats, "table_name", "left").select(
-            "table_name", "live_rows", F.coalesce("changed_keys", F.lit(0)).alias("changed_keys"),
-            F.coalesce("deleted_keys", F.lit(0)).alias("deleted_keys")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        path = os.path.join(out_dir, t)
+        current.current_state(read_table(spark, folder, t), log, t, decoded=decoded).write.mode("overwrite").parquet(path)
+        parts.append(spark.read.parquet(path).agg(F.count("*").alias("live_rows")).select(F.lit(t).alias("table_name"), "live_rows"))
+    keys = [current.latest_events(decoded, t).agg(
+        F.count("*").alias("changed_keys"), F.count_if(F.col("event_status") == "delete").alias("deleted_keys")
+    ).select(F.lit(t).alias("table_name"), "changed_keys", "deleted_keys") for t in SOURCE_TABLES]
+    return reduce(DataFrame.unionByName, parts).join(reduce(DataFrame.unionByName, keys), "table_name")
 
 
 def replica_reconcile(spark: SparkSession, folder: str) -> DataFrame:
@@ -569,14 +593,10 @@ FROM airports_now ap LEFT JOIN d ON d.code = ap.airport_code LEFT JOIN a ON a.co
 
 
 def cdc_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected change events per topic and kind of fault, for the load-quality dashboard."""
-    rejected = cdc.rejects(read_change_log(spark, folder))
-    kind = (F.when(F.col("reason").contains("longer than"), F.lit("over-wide value"))
-            .when(F.col("reason").startswith("invalid"), F.lit("unparsable value"))
-            .when(F.col("reason").startswith("null"), F.lit("null required value"))
-            .when(F.col("reason").startswith("absent"), F.lit("absent column"))
-            .otherwise(F.col("reason")))
-    return rejected.groupBy("topic", kind.alias("fault")).agg(F.count(F.lit(1)).alias("events"))
+    """Rejected change events per topic and kind of fault; an event with several kinds counts under each."""
+    rejected = cdc.rejected_messages(cdc.decode_log(read_change_log(spark, folder)))
+    kinds = rejected.select("topic", F.explode(F.array_distinct(F.col("faults")["kind"])).alias("fault"))
+    return kinds.groupBy("topic", "fault").agg(F.count("*").alias("events"))
 
 CDC_SNAPSHOT_EVENTS_SQL = """
 SELECT flight_id, 'r' AS op, CAST(json_object(

@@ -20,8 +20,7 @@ from . import dashboard, source_jobs
 from ..session import scratch_path
 from ..sources.tables import read_change_log, read_table
 
-# Time the source snapshot was taken; snapshot rows load at this time.
-SNAPSHOT_TS = "2026-06-01 00:00:00"
+SNAPSHOT_TS = source_jobs.SNAPSHOT_TS
 
 
 def _snapshots(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -77,14 +76,10 @@ def ticket_hash_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_events(spark: SparkSession, folder: str, tables, snapshot_ts, out_dir: str,
                  with_log: bool = True) -> dict[str, DataFrame]:
-    """Decode each source table's snapshot rows and log events once into staged Parquet."""
+    """Snapshot rows and log events of each source table; the log is decoded once, into a staged table."""
     log = read_change_log(spark, folder) if with_log else None
-    staged = {}
-    for t in sorted(tables):
-        path = os.path.join(out_dir, "_events", t)
-        V.table_events(t, read_table(spark, folder, t), log, snapshot_ts).write.mode("overwrite").parquet(path)
-        staged[t] = spark.read.parquet(path)
-    return staged
+    decoded = source_jobs.staged_log(log, os.path.join(out_dir, "_decoded")) if with_log else None
+    return {t: V.table_events(t, read_table(spark, folder, t), log, snapshot_ts, decoded) for t in sorted(tables)}
 
 
 def materialized_vault(spark: SparkSession, folder: str, names, snapshot_ts=SNAPSHOT_TS, with_log: bool = True,

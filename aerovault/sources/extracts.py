@@ -19,8 +19,7 @@ from ..functions.keys import pad_char
 from ..functions.typedtext import typed_text
 from ..model import BIGINT, DOUBLE, INT, TIMESTAMP
 
-# Field separator outside quotes: a ';' followed by an even number of quotes up to the end.
-_SPLIT = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_QUOTE = '"'
 
 
 @dataclass(frozen=True)
@@ -83,10 +82,20 @@ _TYPED = (BIGINT, DOUBLE, INT, TIMESTAMP)
 _PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 
 
+def split_fields(line: Column) -> Column:
+    """Fields of a line, split at each ';' outside double quotes; quotes stay.
+
+    Every second piece between quotes lies outside them. There a ';' becomes a line break,
+    which no line holds, and the line is put together and split again.
+    """
+    pieces = F.transform(F.split(line, _QUOTE), lambda piece, i: F.when(i % 2 == 0, F.translate(piece, ";", "\n")).otherwise(piece))
+    return F.when(line.contains(_QUOTE), F.split(F.array_join(pieces, _QUOTE), "\n")).otherwise(F.split(line, ";"))
+
+
 def unquote(field: Column) -> Column:
     """Strip enclosing double quotes and turn each doubled quote inside into one."""
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
+    inner = F.substring(field, F.lit(2), F.length(field) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
@@ -102,7 +111,7 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
         lines.where(F.col("file_name").startswith(spec.prefix) & F.col("file_name").endswith(".csv")
                     & (F.col("line_no") > 1))
         .select("file_name", "line_no", text.alias("text"))
-        .withColumn("_raw", F.split(F.col("text"), _SPLIT))
+        .withColumn("_raw", split_fields(F.col("text")))
     )
     n = len(spec.fields)
     checks = [

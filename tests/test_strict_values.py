@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aerovault.functions.jsontext import is_json, is_json_object
 from aerovault.operators import cdc, current, integrity
+from aerovault.sources import extracts
 from aerovault.streaming import bookings_stream, vault_stream
 from tests.test_cdc_and_vault import SNAP, airport, envelope, log_frame
 
@@ -29,7 +30,8 @@ def test_faulty_values_are_rejected(spark):
 
 
 @pytest.mark.parametrize("text, any_json, an_object", [
-    ('{"a":1}', True, True), ('{"a":1} x', False, False), ("[1]", True, False), ("'a'", False, False), ("", False, False)])
+    ('{"a":1}', True, True), ('{"a":1} x', False, False), ("[1]", True, False), ("'a'", False, False), ("", False, False),
+    ('{"a":1},"b":{"c":2}', False, False), ('{"a":1},1] junk', False, False), ('1,"end":1} x', False, False), ("null", True, False)])
 def test_json_text(spark, text, any_json, an_object):
     row = spark.createDataFrame([(text,)], "t string").select(is_json(F.col("t")).alias("a"), is_json_object(F.col("t")).alias("o"))
     assert tuple(row.first()) == (any_json, an_object)
@@ -63,3 +65,11 @@ def test_messages_delivered_again_change_nothing(spark):
     assert [r.total_amount for r in bookings_stream.current_bookings(store, None).collect()] == [6.0]
     counts = {r.table_name: r.row_count for r in vault_stream.vault_row_counts(vault).collect()}
     assert (counts["sat_booking"], counts["hub_booking"], counts["sat_airport"]) == (2, 1, 1)
+
+
+def test_a_line_with_very_many_quotes_loads(spark):
+    model = "{" + ",".join(f'"k{i}":"a;b"' for i in range(25_000)) + "}"
+    line = 'AB1;"' + model.replace('"', '""') + '";5000'
+    lines = spark.createDataFrame([("aircrafts_data.csv", 2, line)], "file_name string, line_no bigint, line string")
+    row = extracts.parse_lines(lines, "aircrafts").first()
+    assert row.model == model and row.range == 5000 and row.reason is None
