@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..model import SOURCE_TABLES
+from ..operators import seeding
 from ..operators.ordinal import number_rows
 from ..session import scratch_path
 from ..sources import extracts as X
@@ -84,3 +87,34 @@ def extract_bulk_load(spark: SparkSession, folder: str, out_dir: str | None = No
     rejects_path = os.path.join(out_dir, "_rejected_lines")
     extract_bad_lines(lines).write.mode("overwrite").parquet(rejects_path)
     return spark.read.parquet(rejects_path)
+
+
+def csv_seed_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write all eight source tables from the extract lines, parents first, with keys and references enforced.
+
+    Returns the data lines that did not load (file_name, line_no, table_name, outcome), which
+    are written beside the tables. Flights are numbered in file order before their references are checked.
+    """
+    out_dir = out_dir or scratch_path(spark, "seed-load")
+    lines = {t: read_extract_lines(spark, folder) if t in X.EXTRACTS else read_segment_extract_lines(spark, folder)
+             for t in SOURCE_TABLES}
+    loaded, aside = {}, []
+
+    def written(df: DataFrame, *place: str) -> DataFrame:
+        path = os.path.join(out_dir, *place)
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    for table, spec in SOURCE_TABLES.items():
+        serial = table == "flights"
+        parsed = written(X.parse_lines(lines[table], table), "_parsed", table)
+        settled = written(seeding.settle_lines(parsed, [] if serial else list(spec.key)), "_settled", table)
+        rows = settled.where(F.col("outcome").isNull())
+        if serial:
+            rows = number_rows(rows, seeding.POSITION, spec.key[0])
+        rows = seeding.flag_orphans(rows, spec, loaded)
+        loaded[table] = written(rows.where(~F.col("orphan")).select(*spec.column_names), table)
+        aside += [d.select(*seeding.POSITION, F.lit(table).alias("table_name"), outcome.alias("outcome")) for d, outcome in (
+            (settled.where(F.col("outcome").isNotNull()), F.col("outcome")),
+            (rows.where(F.col("orphan")), F.lit(seeding.ORPHAN)))]
+    return written(reduce(DataFrame.unionByName, aside), "_set_aside")

@@ -111,7 +111,8 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
         lines.where(F.col("file_name").startswith(spec.prefix) & F.col("file_name").endswith(".csv")
                     & (F.col("line_no") > 1))
         .select("file_name", "line_no", text.alias("text"))
-        .withColumn("_raw", split_fields(F.col("text")))
+        # As the output of a generator, a line is split once and not anew for each use of a field.
+        .select("*", F.explode(F.array(split_fields(F.col("text")))).alias("_raw"))
     )
     n = len(spec.fields)
     checks = [
