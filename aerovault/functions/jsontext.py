@@ -17,6 +17,11 @@ def json_string_value(col: Column) -> Column:
     return F.regexp_extract(wrapped, r"(?s)^\[(.*)\]$", 1)
 
 
+def json_string_text(value: Column) -> Column:
+    """The text that :func:`json_string_value` encoded."""
+    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(T.StringType()))[0]
+
+
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 

@@ -99,18 +99,20 @@ def build_hub(events: DataFrame, hub: Hub) -> DataFrame:
         F.lit(REC_SRC).alias("hub_rec_src"))
 
 
-def build_link(events: DataFrame, link: Link) -> DataFrame:
+def build_link(events: DataFrame, link: Link, with_position: bool = False) -> DataFrame:
+    """One row per pair of keys; ``with_position`` adds the log position of the event that brought it first."""
     (h1, c1), (h2, c2) = link.ends
     hub1, hub2 = HUBS[h1], HUBS[h2]
     pairs = (
         events.where(F.col(c1).isNotNull() & F.col(c2).isNotNull())
         .groupBy(F.col(c1).alias(hub1.bk_col), F.col(c2).alias(hub2.bk_col))
-        .agg(F.min("load_dts").alias("lnk_load_dts"))
+        .agg(F.min(F.struct("load_dts", "src", "partition", "offset")).alias("_first"))
     )
     k1, k2 = key_hash(F.col(hub1.bk_col)), key_hash(F.col(hub2.bk_col))
+    position = [F.col(f"_first.{c}").alias(f"lnk_{c}") for c in ("src", "partition", "offset")] if with_position else []
     return pairs.select(
         link_hash(k1, k2).alias(link.hash_col), k1.alias(hub1.hash_col), k2.alias(hub2.hash_col),
-        hub1.bk_col, hub2.bk_col, "lnk_load_dts", F.lit(REC_SRC).alias("lnk_rec_src"))
+        hub1.bk_col, hub2.bk_col, F.col("_first.load_dts").alias("lnk_load_dts"), F.lit(REC_SRC).alias("lnk_rec_src"), *position)
 
 
 def unique_events(events: DataFrame, table: str) -> DataFrame:
@@ -178,7 +180,7 @@ def build_tables(loaded: dict[str, DataFrame], names, with_position: bool = Fals
         if name in HUBS:
             out[name] = build_hub(loaded[HUBS[name].source], HUBS[name])
         elif name in LINKS:
-            out[name] = build_link(loaded[LINKS[name].source], LINKS[name])
+            out[name] = build_link(loaded[LINKS[name].source], LINKS[name], with_position)
         else:
             out[name] = build_satellite(loaded[SATELLITES[name].source], SATELLITES[name], with_position)
     return out
@@ -206,7 +208,8 @@ def vault_from_sources(snapshots: dict[str, DataFrame] | None, log: DataFrame |
     return build_vault(loaded_events(events), with_position)
 
 
-def vault_table(snapshots: dict[str, DataFrame] | None, log: DataFrame | None, snapshot_ts, name: str) -> DataFrame:
+def vault_table(snapshots: dict[str, DataFrame] | None, log: DataFrame | None, snapshot_ts, name: str,
+                with_position: bool = False) -> DataFrame:
     """One vault table, computing only the events it needs."""
     if name in HUBS:
         source = HUBS[name].source
@@ -221,5 +224,5 @@ def vault_table(snapshots: dict[str, DataFrame] | None, log: DataFrame | None, s
     if name in HUBS:
         return build_hub(ev, HUBS[name])
     if name in LINKS:
-        return build_link(ev, LINKS[name])
-    return build_satellite(ev, SATELLITES[name])
+        return build_link(ev, LINKS[name], with_position)
+    return build_satellite(ev, SATELLITES[name], with_position)

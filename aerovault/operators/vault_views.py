@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.jsontext import json_string_text
 from ..functions.window import DEFAULT_AS_OF
 from ..model import HUBS, LINKS, PARENT_CHECKS, SOURCE_TABLES
+from .previous import with_previous
 
 
 def _upto(df: DataFrame, col: str, as_of) -> DataFrame:
@@ -48,6 +52,45 @@ def current_flights_view(vault: dict[str, DataFrame], as_of) -> DataFrame:
     return out.select(*cols)
 
 
+def current_tickets_view(vault: dict[str, DataFrame], as_of) -> DataFrame:
+    """Tickets as of a time, with the latest booking and passenger of each and that passenger's latest data.
+
+    ``vault`` must hold links and satellites with log positions. Of rows with one load time
+    the later in the log counts, the snapshot being earliest; of snapshot rows, the one with
+    the greatest name, then contact data. Deletes are not reflected.
+    """
+    ticket, passenger = "hub_ticket_no_hash", "hub_passenger_id_hash"
+
+    def latest_link(name: str, columns: list[str]) -> DataFrame:
+        rank = F.struct("lnk_load_dts", "lnk_src", "lnk_partition", "lnk_offset", *columns)
+        return _upto(vault[name], "lnk_load_dts", as_of).groupBy(ticket).agg(
+            F.max_by(F.struct(*columns), rank).alias("_r")).select(ticket, "_r.*")
+
+    people = _upto(vault["sat_passenger"], "sat_load_dts", as_of).withColumn("contact_data", json_string_text(F.col("contact_data")))
+    attributes = ["passenger_name", "contact_data"]
+    rank = F.struct("sat_load_dts", "sat_src", "sat_partition", "sat_offset", *attributes)
+    people = people.groupBy(passenger).agg(F.max_by(F.struct(*attributes), rank).alias("_r")).select(passenger, "_r.*")
+    return (
+        _upto(vault["hub_ticket"], "hub_load_dts", as_of).select(ticket, F.col("bk_ticket_no").alias("ticket_no"))
+        .join(latest_link("lnk_ticket_booking", ["bk_book_ref"]), ticket, "left")
+        .join(latest_link("lnk_ticket_passenger", ["bk_passenger_id", passenger]), ticket, "left")
+        .join(people, passenger, "left")
+        .select("ticket_no", F.col("bk_book_ref").alias("book_ref"), F.col("bk_passenger_id").alias("passenger_id"), *attributes)
+    )
+
+
+def changed_rows(sat: DataFrame, parent_hash: str, attributes: list[str]) -> DataFrame:
+    """Satellite rows, with log positions, whose attributes differ from the row of their parent just before.
+
+    The first row of a parent counts as a change, and so does a value that comes back. Rows
+    are ordered by load time, then log position, the snapshot first.
+    """
+    order = ["sat_load_dts", "sat_src", "sat_partition", "sat_offset", *attributes]
+    beside = with_previous(sat, [parent_hash], order, attributes)
+    same = reduce(Column.__and__, [F.col(a).eqNullSafe(F.col(f"previous.{a}")) for a in attributes])
+    return beside.where(F.col("previous").isNull() | ~same).drop("previous", "sat_src", "sat_partition", "sat_offset")
+
+
 def rerouted_flights(vault: dict[str, DataFrame]) -> DataFrame:
     """Flights holding two or more link rows of one kind (departure, arrival or aircraft)."""
     kinds = {"departure_links": "lnk_flight_airport_departure", "arrival_links": "lnk_flight_airport_arrival",
@@ -73,22 +116,6 @@ def vault_current_tables(vault: dict[str, DataFrame], as_of=DEFAULT_AS_OF) -> di
     bookings = _upto(vault["hub_booking"], "hub_load_dts", as_of).join(
         sat_latest("sat_booking", "hub_book_ref_hash", ["book_date", "total_amount"]),
         "hub_book_ref_hash").select(F.col("bk_book_ref").alias("book_ref"), "book_date", "total_amount")
-    tb = latest_link_end(_upto(vault["lnk_ticket_booking"], "lnk_load_dts", as_of), "hub_ticket_no_hash",
-                         "bk_book_ref", "book_ref")
-    tp = _upto(vault["lnk_ticket_passenger"], "lnk_load_dts", as_of)
-    tp_latest = tp.groupBy("hub_ticket_no_hash").agg(
-        F.max_by(F.struct("bk_passenger_id", "hub_passenger_id_hash"),
-                 F.struct("lnk_load_dts", "bk_passenger_id")).alias("_p")).select(
-        "hub_ticket_no_hash", F.col("_p.bk_passenger_id").alias("passenger_id"),
-        F.col("_p.hub_passenger_id_hash").alias("hub_passenger_id_hash"))
-    pax = sat_latest("sat_passenger", "hub_passenger_id_hash", ["passenger_name", "contact_data"])
-    tickets = (
-        _upto(vault["hub_ticket"], "hub_load_dts", as_of).select("hub_ticket_no_hash",
-                                                                  F.col("bk_ticket_no").alias("ticket_no"))
-        .join(tb, "hub_ticket_no_hash", "left").join(tp_latest, "hub_ticket_no_hash", "left")
-        .join(pax, "hub_passenger_id_hash", "left")
-        .select("ticket_no", "book_ref", "passenger_id", "passenger_name", "contact_data")
-    )
     tf = _upto(vault["lnk_flight_ticket"], "lnk_load_dts", as_of).join(
         sat_latest("sat_flight_ticket", "lnk_flight_ticket_hash", ["fare_conditions", "amount"]),
         "lnk_flight_ticket_hash", "left").select(
@@ -98,7 +125,7 @@ def vault_current_tables(vault: dict[str, DataFrame], as_of=DEFAULT_AS_OF) -> di
         "airports": airports.select(*SOURCE_TABLES["airports"].column_names),
         "flights": current_flights_view(vault, as_of),
         "bookings": bookings,
-        "tickets": tickets,
+        "tickets": current_tickets_view(vault, as_of),
         "ticket_flights": tf,
     }
 

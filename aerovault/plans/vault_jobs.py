@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.keys import key_hash, link_hash, pad_ticket
-from ..model import SOURCE_TABLES, VAULT_TABLES
+from ..model import SATELLITES, SOURCE_TABLES, VAULT_TABLES
 from ..operators import vault as V
 from ..operators import vault_views as VV
+from ..operators.vault_integrity import audit_vault
 from . import dashboard, source_jobs
 from ..session import scratch_path
 from ..sources.tables import read_change_log, read_table
@@ -129,6 +130,7 @@ ROUND_SECONDS = 86400
 
 FLIGHT_VIEW_TABLES = ["hub_flight", "sat_flight", "lnk_flight_aircraft", "lnk_flight_airport_departure",
                       "lnk_flight_airport_arrival"]
+TICKET_VIEW_TABLES = ["hub_ticket", "lnk_ticket_booking", "lnk_ticket_passenger", "sat_passenger"]
 CURRENT_VIEW_TABLES = FLIGHT_VIEW_TABLES + [
     "hub_airport", "sat_airport", "hub_booking", "sat_booking", "hub_ticket", "lnk_ticket_booking",
     "lnk_ticket_passenger", "sat_passenger", "lnk_flight_ticket", "sat_flight_ticket"]
@@ -140,6 +142,23 @@ def vault_current_flights(spark: SparkSession, folder: str, as_of=VAULT_VIEW_AS_
     return VV.current_flights_view(materialized_vault(spark, folder, FLIGHT_VIEW_TABLES, snapshot_ts), as_of)
 
 
+def vault_current_tickets(spark: SparkSession, folder: str, as_of=VAULT_VIEW_AS_OF,
+                          snapshot_ts=SNAPSHOT_TS) -> DataFrame:
+    """Current tickets rebuilt from the vault's latest link and satellite rows at ``as_of``."""
+    return VV.current_tickets_view(materialized_vault(spark, folder, TICKET_VIEW_TABLES, snapshot_ts), as_of)
+
+
+def sat_flight_changes(spark: SparkSession, folder: str, snapshot_ts=SNAPSHOT_TS) -> DataFrame:
+    """The rows of sat_flight whose attributes differ from the flight's row before."""
+    sat = V.vault_table(_snapshots(spark, folder), read_change_log(spark, folder), snapshot_ts, "sat_flight", with_position=True)
+    return VV.changed_rows(sat, "hub_flight_id_hash", list(SATELLITES["sat_flight"].attributes))
+
+
+def vault_integrity_audit(spark: SparkSession, folder: str, snapshot_ts=SNAPSHOT_TS) -> DataFrame:
+    """Each value that breaks a key or a reference of the twenty vault tables over the snapshot and the log."""
+    return audit_vault(materialized_vault(spark, folder, VAULT_TABLES, snapshot_ts, with_position=False))
+
+
 def rerouted_flights(spark: SparkSession, folder: str, snapshot_ts=SNAPSHOT_TS) -> DataFrame:
     """Flights with more than one departure, arrival or aircraft link row."""
     links = ["lnk_flight_aircraft", "lnk_flight_airport_departure", "lnk_flight_airport_arrival"]
