@@ -87,6 +87,31 @@ def pending_events(events: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, waiting)
 
 
+def missing_parents(events: dict[str, DataFrame]) -> DataFrame:
+    """For each parent row that no event brings, the messages that wait for it.
+
+    Returns (parent_table, parent_key, waiting_events, released_events, first_waiting).
+    Released events miss no other parent. A message counts once for each parent that it misses.
+    """
+    parents = [hub_keys(events[HUBS[h].source], HUBS[h]).select(F.lit(HUBS[h].source).alias("parent_table"), F.col("bk").alias("parent_key"))
+               for h in sorted({h for checks in PARENT_CHECKS.values() for _, h in checks})]
+    wanted = []
+    for t, checks in PARENT_CHECKS.items():
+        needs = F.array_distinct(F.array(*[
+            F.struct(F.lit(HUBS[h].source).alias("parent_table"), F.col(c).alias("parent_key")) for c, h in checks]))
+        wanted.append(events[t].where(F.col("src") == 1).select(
+            F.lit(t).alias("table_name"), "partition", "offset", "load_dts", F.inline(needs)))
+    place = ["table_name", "partition", "offset"]
+    missing = reduce(DataFrame.unionByName, wanted).join(
+        reduce(DataFrame.unionByName, parents), ["parent_table", "parent_key"], "left_anti").dropDuplicates(
+        [*place, "parent_table", "parent_key"])
+    # At most three rows per message.
+    missed = missing.groupBy(*place).agg(F.count("*").alias("missed"))
+    return missing.join(missed, place).groupBy("parent_table", "parent_key").agg(
+        F.count("*").alias("waiting_events"), F.count_if(F.col("missed") == 1).alias("released_events"),
+        F.min("load_dts").alias("first_waiting"))
+
+
 def hub_keys(events: DataFrame, hub: Hub) -> DataFrame:
     return events.select(F.col(hub.column).alias("bk")).where(F.col("bk").isNotNull()).distinct()
 

@@ -55,6 +55,12 @@ def staged_log(log: DataFrame, path: str) -> DataFrame:
     return log.sparkSession.read.parquet(path)
 
 
+def _parent_checked_events(spark: SparkSession, folder: str, log: DataFrame, decoded: DataFrame, snapshot_ts) -> dict[str, DataFrame]:
+    """Events of the tables whose rows need parents, and of those parents."""
+    needed = set(PARENT_CHECKS) | {HUBS[h].source for checks in PARENT_CHECKS.values() for _, h in checks}
+    return {t: V.table_events(t, read_table(spark, folder, t), log, snapshot_ts, decoded) for t in needed}
+
+
 def change_log_outcomes(spark: SparkSession, folder: str, snapshot_ts=SNAPSHOT_TS) -> DataFrame:
     """Per topic, what became of each message: loaded, waiting for a parent, rejected, deleted, a tombstone or skipped.
 
@@ -62,9 +68,14 @@ def change_log_outcomes(spark: SparkSession, folder: str, snapshot_ts=SNAPSHOT_T
     """
     log = read_change_log(spark, folder)
     decoded = staged_log(log, scratch_path(spark, "decoded-log"))
-    needed = set(PARENT_CHECKS) | {HUBS[h].source for checks in PARENT_CHECKS.values() for _, h in checks}
-    events = {t: V.table_events(t, read_table(spark, folder, t), log, snapshot_ts, decoded) for t in needed}
-    return cdc.outcomes(log, decoded, V.pending_events(events))
+    return cdc.outcomes(log, decoded, V.pending_events(_parent_checked_events(spark, folder, log, decoded, snapshot_ts)))
+
+
+def missing_parent_backlog(spark: SparkSession, folder: str, snapshot_ts=SNAPSHOT_TS) -> DataFrame:
+    """Parent rows that never arrived, with the events that wait for each, so that they can be fetched from the source."""
+    log = read_change_log(spark, folder)
+    decoded = staged_log(log, scratch_path(spark, "decoded-log"))
+    return V.missing_parents(_parent_checked_events(spark, folder, log, decoded, snapshot_ts))
 
 
 def cdc_topic_profile(spark: SparkSession, folder: str) -> DataFrame:
