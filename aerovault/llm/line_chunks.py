@@ -109,16 +109,34 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_
     return found.where("not stays").join(kept, "same").where("run = kept").select("key", "start", "lines").distinct()
 
 
+def _lines_left(lines: str, gone: str):
+    """The lines outside the spans (start, stop) of gone, which are sorted and apart, put together again."""
+    every = F.size(lines)
+    stops = F.concat(F.array(F.lit(0)), F.col(gone)["stop"])
+    starts = F.concat(F.col(gone)["start"], F.array(every))
+    between = F.arrays_zip(stops.alias("stop"), starts.alias("start"))
+    return F.array_join(F.flatten(F.transform(
+        between, lambda x: F.slice(F.col(lines), x["stop"] + 1, x["start"] - x["stop"]))), "\n")
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:
     """The documents without repeated runs of lines, plus removed_lines; a column of this name is replaced.
 
     All documents stay, those of which nothing is left with an empty text. Null texts
     and rows with a null key stay as they are. Rows that share a key lose the same lines.
+    The work grows with the number of lines, however many of them a text shares.
     """
-    spans = repeated_runs(docs, key, text, **settings).groupBy(F.col("key").alias("_key")).agg(F.array_distinct(
-        F.flatten(F.collect_list(F.sequence("start", F.col("start") + F.col("lines") - 1)))).alias("_gone"))
+    in_order = Window.partitionBy("key").orderBy("start", "stop")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = repeated_runs(docs, key, text, **settings).withColumn("stop", F.col("start") + F.col("lines")).withColumn(
+        "new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")).withColumn(
+        "run", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    spans = runs.groupBy("key", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).groupBy(
+        F.col("key").alias("_key")).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_gone"),
+                                        F.sum(F.col("stop") - F.col("start")).cast("int").alias("_removed"))
     kept = [c for c in docs.columns if c != "removed_lines"]
-    rest = F.array_join(F.filter(F.split(F.col(text), "\n", -1), lambda _, i: ~F.array_contains("_gone", i)), "\n")
     rows = docs.select(*kept).join(spans, F.col(key) == F.col("_key"), "left")
-    return rows.withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(rest)).withColumn(
-        "removed_lines", F.coalesce(F.array_size("_gone"), F.lit(0))).select(*kept, "removed_lines")
+    # As the output of a generator, a text is split once and not anew for each span.
+    rows = rows.select("*", F.explode(F.array(F.when(F.col("_gone").isNotNull(), F.split(F.col(text), "\n", -1)))).alias("_lines"))
+    return rows.withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(_lines_left("_lines", "_gone"))).withColumn(
+        "removed_lines", F.coalesce("_removed", F.lit(0))).select(*kept, "removed_lines")

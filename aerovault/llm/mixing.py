@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerovault.llm.own_columns import set_aside
 from aerovault.session import cut_lineage
 
 WEIGHTS = (3, 1, 2)
@@ -106,7 +107,8 @@ def mix(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "sourc
         (F.col("_mix.copies") + (F.col("_point") < F.col("_mix.threshold")).cast("long")).alias("copies"))
 
 
-def take_mix(docs: DataFrame, text: str = "text", **settings) -> DataFrame:
-    """The documents of the mix with their own columns, each as often as the mix takes it."""
-    mixed = mix(docs, count_words(text), **settings).where("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+def take_mix(docs: DataFrame, text: str = "text", key: str = "doc_id", source: str = "source", **settings) -> DataFrame:
+    """The documents of the mix with their own columns and values, each as often as the mix takes it."""
+    rows, own = set_aside(docs, text, key, source)
+    mixed = mix(rows, count_words(text), key, source, **settings).where("copies > 0")
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(own)

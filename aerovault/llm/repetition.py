@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerovault.llm.own_columns import set_aside
 from aerovault.llm.words import split_words, steps
 
 MIN_WORDS = 50
@@ -150,6 +151,7 @@ def apply_rules(docs: DataFrame, text: str = "text", min_words: int = MIN_WORDS,
         & (F.col("longest_repeat") <= max_longest))
 
 
-def keep_good(docs: DataFrame, **rules) -> DataFrame:
-    """The documents that the rules keep, with their own columns."""
-    return apply_rules(docs, **rules).where("kept").select(docs.columns)
+def keep_good(docs: DataFrame, text: str = "text", **rules) -> DataFrame:
+    """The documents that the rules keep, with their own columns and values."""
+    rows, own = set_aside(docs, text)
+    return apply_rules(rows, text, **rules).where("kept").select(own)

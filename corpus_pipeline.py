@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerovault.llm import line_chunks, mixing, packing, repetition, simhash
+from aerovault.llm.own_columns import set_aside
 from aerovault.session import scratch_path
 
 
@@ -20,8 +21,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that an earlier document holds too."""
-    cleaned = line_chunks.remove_repeats(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    rows, own = set_aside(docs, "doc_id", "text", "n_chars")
+    cleaned = line_chunks.remove_repeats(rows)
+    shorter = F.when(F.col("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    return cleaned.withColumn("n_chars", shorter).select(own)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

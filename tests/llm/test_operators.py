@@ -248,3 +248,10 @@ def test_every_run_of_a_word_is_a_candidate(spark):
     assert found[1].before == "config/production/database.password=" and found[2].before == f'{one} and {{"id":"'.replace(
         one, f"config/production/database.password={one}")
     assert found[4].before == '","secret_access_token":"' and found[5].before == f'":"{two}","next":"'
+
+
+def test_very_many_shared_lines_are_removed_in_one_go(spark):
+    text = "\n".join(f"line {i} of the text" for i in range(200_000))
+    frame = spark.createDataFrame([(1, text), (2, "own\n" + text + "\nend")], "doc_id bigint, text string")
+    found = {r.doc_id: r for r in line_chunks.remove_repeats(frame).collect()}
+    assert found[1].text == text and found[2].text == "own\nend" and found[2].removed_lines == 200_000
