@@ -1,14 +1,20 @@
 """A probabilistic suffix tree over words: learned from some texts, it scores all of them.
 
-The next word depends on the longest context that the tree holds, of up to DEPTH words
+The next word depends on the longest context that the tree holds, of any number of words
 before it. A context is held if, over the training text, its own next-word distribution
 predicts better than that of the context without its first word, each word being left
 out of the counts that predict it. Distributions are smoothed with those of the shorter
 context, down to the frequencies of single words.
 
+The tree grows by one word of context at a time until no context is left to lengthen. One
+is lengthened while training texts go on differently after it, and it or the context one
+word shorter is held. So two words that tell nothing new end the search, even if a third
+one would tell more.
+
 The tree grows with the corpus, so no machine holds it whole. Documents lie in blocks of
 a few megabytes. For all counts, a block sends its own figure for each different word
-sequence to where the sequence belongs, and gets the corpus's total back.
+sequence to where the sequence belongs, and gets the corpus's total back. After each
+length, a block keeps only the places whose context is still to be lengthened.
 """
 
 from __future__ import annotations
@@ -16,6 +22,8 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Generator, Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +35,10 @@ from pyspark.sql import functions as F
 from aerovault.llm.words import split_words, steps
 from aerovault.session import scratch_path
 
-DEPTH = 2
 BLOCK_BYTES = 4 << 20
-# A context of several words is tried if it occurs so often.
+# Totals are kept in as many parts as there are blocks, divided by this.
+BLOCKS_PER_PART = 4
+# A context is tried if it occurs so often in the training text.
 LEAST = 2
 # The natural logarithm of the gain in probability, over all training text, that holds a context.
 GAIN = 1.0
@@ -38,6 +47,9 @@ END = np.uint64(xxhash.xxh64_intdigest(b" "))
 
 # Sequences of several words are told apart by the first 48 bits of a hash.
 SEQUENCE_BITS = np.uint64(0xFFFFFFFFFFFF0000)
+# An odd factor and its inverse modulo 2**64.
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
 
 Request = tuple[np.ndarray, np.ndarray]
 
@@ -59,53 +71,104 @@ def _rounded(numbers: np.ndarray) -> np.ndarray:
     return np.ldexp(np.round(fraction * 256) / 256, exponent)
 
 
-def score_texts(keys: np.ndarray, words: np.ndarray, sizes: np.ndarray, training: np.ndarray,
-                facts: tuple[float, float], depth: int) -> Generator[Request, np.ndarray, dict[str, np.ndarray]]:
-    """Scores texts while asking for the corpus's totals.
+class Block:
+    """The tokens of several texts, one after another: each text's words, then END.
 
     keys are the sorted hashes of the block's words and of END, words the place in keys of
-    each word. Each request is a sorted array of different keys with this block's figures;
-    the answer holds the totals in the same order. Every second request after the first is
-    about gains, and its answer says which contexts are held. facts are the number of training tokens
-    and of different ones, known after the first request.
+    each word, sizes the number of words of each text, training whether to learn from it.
     """
-    text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes + 1)
-    number = np.insert(words, np.cumsum(sizes), np.searchsorted(keys, END))
-    learned, own = training[text].astype(float), keys[number]
-    place = np.arange(len(text)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
 
-    seen = (yield keys, np.bincount(number, learned, len(keys)))[number]
-    tokens, different = facts
+    def __init__(self, keys: np.ndarray, words: np.ndarray, sizes: np.ndarray, training: np.ndarray):
+        self.keys, self.sizes = keys, sizes
+        self.number = np.insert(words, np.cumsum(sizes), np.searchsorted(keys, END))
+        self.text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes + 1)
+        self.before = np.arange(len(self.text)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
+        self.learned = training[self.text].astype(float)
+        # The hash of a sequence is a polynomial of its word hashes, from sums over all words before a place.
+        power = lambda x: np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(self.text), x, np.uint64)])
+        self._sums = np.r_[np.uint64(0), np.cumsum(keys[self.number] * power(FACTOR)[:-1], dtype=np.uint64)]
+        self._scale = power(INVERSE)
+
+    def sequences(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """The hashes of the tokens from start to before stop."""
+        mixed = (self._sums[stop] - self._sums[start]) * self._scale[start]
+        return (mixed ^ (mixed >> np.uint64(31))) * np.uint64(FACTOR) & SEQUENCE_BITS
+
+    def by_text(self, places: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.text[places], values, len(self.sizes))
+
+
+@dataclass
+class Growth:
+    """How far a block's scores are: score sums up the places that are done, the rest is about all others.
+
+    at are those places, chance the probability of the token there, held whether its longest
+    context tried is held, often how many times the next longer context occurs (-1: unknown).
+    """
+
+    score: np.ndarray
+    at: np.ndarray
+    chance: np.ndarray
+    held: np.ndarray
+    often: np.ndarray
+
+    KINDS = {"score": float, "at": np.int32, "chance": np.float32, "held": np.uint8, "often": np.int64}
+
+    def packed(self) -> dict[str, bytes]:
+        return {name: _pack(getattr(self, name).astype(kind)) for name, kind in self.KINDS.items()}
+
+    @classmethod
+    def unpacked(cls, row: dict) -> Growth:
+        return cls(**{name: _unpack(row[name], kind) for name, kind in cls.KINDS.items()})
+
+
+def _going_on(block: Block, growth: Growth, going: np.ndarray, seen: np.ndarray, length: int) -> Growth:
+    """Lengthen contexts of `length` words where `going`; seen is how often each place's context and token occur."""
+    at = growth.at.astype(np.int64)
+    last = np.maximum(np.searchsorted(at, at - 1), 0)
+    often = np.where(at[last] == at - 1, seen[last], -1)
+    going = going & (block.before[at] > length) & ((often < 0) | (often >= LEAST))
+    done = block.by_text(at[~going], np.log10(growth.chance[~going]))
+    return Growth(growth.score + done, at[going], growth.chance[going], growth.held[going], often[going])
+
+
+def count_words(block: Block, tokens: float, different: float) -> Generator[Request, np.ndarray, tuple[dict, Growth]]:
+    """Scores by single words. Asks for their totals; the numbers of training tokens are known after that."""
+    seen = (yield block.keys, np.bincount(block.number, block.learned, len(block.keys)))[block.number]
     chance = (seen + SMALL) / (tokens + SMALL * (different + 1))
-    out = {"n_tokens": sizes + 1, "n_known": np.bincount(text, seen > 0, len(sizes)).astype(np.int64),
-           "base_score": np.bincount(text, np.log10(chance), len(sizes))}
-
-    sequence = own
-    for length in range(1, depth + 1):
-        # The context is the sequence that ends one word earlier. Its number is its place in keys.
-        context, often = np.r_[number[:1], number[:-1]], np.r_[0.0, seen[:-1]]
-        sequence = np.r_[sequence[:1], sequence[:-1]]
-        sequence = (sequence ^ (sequence >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + own & SEQUENCE_BITS
-        tried = (place >= length) & (often >= LEAST)
-        asked = np.flatnonzero(tried & (seen >= LEAST))
-        longer, of = np.unique(sequence[asked], return_inverse=True)
-        total = yield longer, np.bincount(of, learned[asked], len(longer))
-        seen = np.zeros(len(own))
-        seen[asked] = total[of]
-        number = np.zeros(len(own), np.int64)
-        number[asked] = of
-        tried = np.flatnonzero(tried)
-        n, x, before, context = often[tried], seen[tried], chance[tried], context[tried]
-        weight = np.sqrt(n)
-        left_out = np.log((np.maximum(x - 1, 0) + weight * before) / (n - 1 + weight) / before)
-        used = np.flatnonzero(np.bincount(context, minlength=len(keys)))
-        held = np.zeros(len(keys), bool)
-        held[used] = yield keys[used], _rounded(np.bincount(context, learned[tried] * left_out, len(keys))[used])
-        held = held[context]
-        chance[tried[held]] = ((x + weight * before) / (n + weight))[held]
-        keys = longer
-    out["score"] = np.bincount(text, np.log10(chance), len(sizes))
-    return out
+    every = np.arange(len(seen))
+    counts = {"n_tokens": block.sizes + 1, "n_known": block.by_text(every, seen > 0).astype(np.int64),
+              "base_score": block.by_text(every, np.log10(chance))}
+    start = Growth(np.zeros(len(block.sizes)), every, chance, np.ones(len(seen), bool), np.zeros(0))
+    return counts, _going_on(block, start, np.ones(len(seen), bool), seen, 0)
+
+
+def lengthen(block: Block, growth: Growth, length: int) -> Generator[Request, np.ndarray, Growth]:
+    """Tries contexts of `length` words.
+
+    Each request is a sorted array of different keys with this block's figures; the answer
+    holds the totals in the same order. The first is about counts, the second about gains,
+    and its answer says which contexts are held.
+    """
+    at = growth.at.astype(np.int64)
+    learned, unknown = block.learned[at], np.flatnonzero(growth.often < 0)
+    context = block.sequences(at - length, at)
+    keys, of = np.unique(np.r_[block.sequences(at - length, at + 1), context[unknown]], return_inverse=True)
+    total = (yield keys, np.bincount(of, np.r_[learned, learned[unknown]], len(keys)))[of]
+    seen, often = total[:len(at)], growth.often.astype(float)
+    often[unknown] = total[len(at):]
+
+    tried = np.flatnonzero(often >= LEAST)
+    n, x, before = often[tried], seen[tried], growth.chance[tried].astype(float)
+    weight = np.sqrt(n)
+    left_out = np.log((np.maximum(x - 1, 0) + weight * before) / (n - 1 + weight) / before)
+    keys, of = np.unique(context[tried], return_inverse=True)
+    held = (yield keys, _rounded(np.bincount(of, learned[tried] * left_out, len(keys))))[of] > 0
+    chance, now, going = growth.chance.astype(float), np.zeros(len(at), bool), np.zeros(len(at), bool)
+    chance[tried[held]] = ((x + weight * before) / (n + weight))[held]
+    now[tried] = held
+    going[tried] = (held | (growth.held[tried] > 0)) & (x < n)
+    return _going_on(block, Growth(growth.score, at, chance, now, growth.often), going, seen, length)
 
 
 def _blocks(docs: DataFrame, key: str, text: str, training: str) -> DataFrame:
@@ -134,20 +197,6 @@ def _blocks(docs: DataFrame, key: str, text: str, training: str) -> DataFrame:
         build, f"block string, key array<{kind}>, training array<boolean>, sizes array<bigint>, hashes binary, codes binary")
 
 
-def _resume(row: dict, answers: int, facts: tuple[float, float], depth: int):
-    """Run a block's scoring up to its next request, or to the end."""
-    run = score_texts(_unpack(row["hashes"], np.uint64), _unpack(row["codes"], np.int32), np.array(row["sizes"], np.int64),
-                      np.array(row["training"], bool), facts, depth)
-    request = next(run)
-    for i in range(answers):
-        parts = [_unpack(p["totals"], float) for p in row[f"answer{i}"] or []]
-        try:
-            request = run.send(np.concatenate(parts) if parts else np.zeros(0))
-        except StopIteration as end:
-            return end.value
-    return request
-
-
 def _sum_part(gains: bool) -> Callable[[pa.Table], pa.Table]:
     """Adds up the figures that all blocks send for the keys of one part; of gains, tells which are high enough."""
     return lambda rows: _totals(rows, gains)
@@ -166,7 +215,37 @@ def _totals(rows: pa.Table, gains: bool) -> pa.Table:
                      "tokens": pa.array(first * total.sum()), "different": pa.array(first * float((total > 0).sum()))})
 
 
-def score_documents(docs: DataFrame, training: str, key: str = "doc_id", text: str = "text", depth: int = DEPTH) -> DataFrame:
+def _block(row: dict) -> Block:
+    return Block(_unpack(row["hashes"], np.uint64), _unpack(row["codes"], np.int32), np.array(row["sizes"], np.int64),
+                 np.array(row["training"], bool))
+
+
+def _resume(run: Generator, answers: list) -> object:
+    """Run one step of a block's scoring up to its next request, or to its result."""
+    request = next(run)
+    for answer in answers:
+        parts = [_unpack(p["totals"], float) for p in answer or []]
+        try:
+            request = run.send(np.concatenate(parts) if parts else np.zeros(0))
+        except StopIteration as end:
+            return end.value
+    return request
+
+
+def _each(step: Callable[[dict], Iterator[dict]], schema: str) -> Callable[[DataFrame], DataFrame]:
+    """Apply a function from a row to rows, one block at a time."""
+    names = [column.split(" ")[0] for column in schema.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                columns = step(batch.slice(i, 1).to_pylist()[0])
+                yield pa.RecordBatch.from_arrays([pa.array(columns[name]) for name in names], names)
+
+    return lambda rows: rows.mapInArrow(run, schema)
+
+
+def score_documents(docs: DataFrame, training: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (key, n_tokens, n_known, train_tokens, base_score, score) for every document.
 
     training names a boolean column: the documents to learn from (null: not). A text is
@@ -176,58 +255,73 @@ def score_documents(docs: DataFrame, training: str, key: str = "doc_id", text: s
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tables = []
 
     def keep(rows: DataFrame, name: str) -> DataFrame:
         """Write a table in buckets by block, so that joining such tables moves no data."""
-        table = f"{name}_{uuid.uuid4().hex}"
-        rows.write.bucketBy(buckets, "block").sortBy("block").option("path", scratch_path(spark, name)).saveAsTable(table)
-        return spark.table(table)
+        tables.append(f"{name}_{uuid.uuid4().hex}")
+        rows.write.bucketBy(buckets, "block").sortBy("block").option("path", scratch_path(spark, name)).saveAsTable(tables[-1])
+        return spark.table(tables[-1])
 
     blocks = keep(_blocks(docs, key, text, training), "blocks")
-    number = blocks.select("block").count()
-    bits = max(1, math.ceil(math.log2(number + 1)))
-    facts, answers = (0.0, 0.0), []
-
-    def with_answers() -> DataFrame:
-        joined = blocks
-        for i, answer in enumerate(answers):
-            joined = joined.join(answer.withColumnRenamed("answer", f"answer{i}"), "block", "left")
-        return joined
-
-    def ask(batches: Iterator[pa.RecordBatch], done: int, known: tuple[float, float]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
-                keys, values = _resume(row, done, known, depth)
-                part = (keys >> np.uint64(64 - bits)).astype(np.int64)
-                starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.zeros(0, int)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(part[starts]), pa.array([row["block"]] * len(starts), pa.string()),
-                    pa.array([_pack(x) for x in np.split(keys, starts[1:])][:len(starts)], pa.binary()),
-                    pa.array([_pack(x) for x in np.split(values, starts[1:])][:len(starts)], pa.binary())],
-                    ["part", "block", "keys", "values"])
-
-    for done in range(1 + 2 * depth):
-        asked = with_answers().mapInArrow(lambda batches, done=done, known=facts: ask(batches, done, known),
-                                          "part bigint, block string, keys binary, values binary")
-        told = asked.groupBy("part").applyInArrow(
-            _sum_part(gains=done > 0 and done % 2 == 0), "part bigint, block string, totals binary, tokens double, different double")
-        answer = told.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).alias("answer"),
-                                           F.sum("tokens").alias("tokens"), F.sum("different").alias("different"))
-        answer = keep(answer, "totals")
-        if not done:
-            facts = tuple(x or 0.0 for x in answer.agg(F.sum("tokens"), F.sum("different")).first())
-        answers.append(answer.select("block", "answer"))
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                out = _resume(batch.slice(i, 1).to_pylist()[0], 1 + 2 * depth, facts, depth)
-                keys = batch.column(batch.schema.get_field_index("key")).slice(i, 1).flatten()
-                yield pa.RecordBatch.from_arrays(
-                    [keys, *(pa.array(out[c]) for c in ("n_tokens", "n_known", "base_score", "score"))],
-                    ["key", "n_tokens", "n_known", "base_score", "score"])
+    bits = max(1, math.ceil(math.log2(blocks.select("block").count() / BLOCKS_PER_PART + 1)))
+
+    def ask(rows: DataFrame, start: Callable[[dict], Generator], answers: list[str], gains: bool = False) -> DataFrame:
+        """Rows (block, answer, tokens, different): the corpus's totals for each block's next request."""
+        def send(row: dict) -> dict:
+            keys, values = _resume(start(row), [row[a] for a in answers])
+            part = (keys >> np.uint64(64 - bits)).astype(np.int64)
+            starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.zeros(0, int)
+            cut = lambda x: pa.array([_pack(y) for y in np.split(x, starts[1:])][:len(starts)], pa.binary())
+            return {"part": part[starts], "block": pa.array([row["block"]] * len(starts), pa.string()),
+                    "keys": cut(keys), "values": cut(values)}
+
+        told = _each(send, "part bigint, block string, keys binary, values binary")(rows).groupBy("part").applyInArrow(
+            _sum_part(gains), "part bigint, block string, totals binary, tokens double, different double")
+        return keep(told.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).alias("answer"),
+                                              F.sum("tokens").alias("tokens"), F.sum("different").alias("different")), "totals")
+
+    def joined(rows: DataFrame, answer: DataFrame, name: str) -> DataFrame:
+        return rows.join(answer.select("block", F.col("answer").alias(name)), "block", "left")
+
+    words = ask(blocks, lambda row: count_words(_block(row), 0.0, 0.0), [])
+    tokens, different = (x or 0.0 for x in words.agg(F.sum("tokens"), F.sum("different")).first())
+
+    def first(row: dict) -> dict:
+        counts, growth = _resume(count_words(_block(row), tokens, different), [row["words"]])
+        return {name: [x] for name, x in (counts | growth.packed() | {"block": row["block"], "open": len(growth.at)}).items()}
+
+    kept = "block string, open bigint, " + ", ".join(f"{name} binary" for name in Growth.KINDS)
+    growth = keep(_each(first, kept + ", n_tokens array<bigint>, n_known array<bigint>, base_score array<double>")(
+        joined(blocks, words, "words")), "growth")
+    counts, length = growth.select("block", "n_tokens", "n_known", "base_score"), 0
+    finished = []
+    while True:
+        finished.append(growth.where("open = 0").select("block", "score"))
+        growth = growth.where("open > 0").select("block", *Growth.KINDS)
+        if growth.isEmpty():
+            break
+        length += 1
+        start = lambda row, length=length: lengthen(_block(row), Growth.unpacked(row), length)
+        rows = blocks.drop("key").join(growth, "block")
+        rows = joined(rows, ask(rows, start, []), "seen")
+        rows = joined(rows, ask(rows, start, ["seen"], gains=True), "gains")
+
+        def grown(row: dict, start=start) -> dict:
+            after = _resume(start(row), [row["seen"], row["gains"]])
+            return {name: [x] for name, x in (after.packed() | {"block": row["block"], "open": len(after.at)}).items()}
+
+        growth = keep(_each(grown, kept)(rows), "growth")
+
+    def finish(row: dict) -> dict:
+        return {"key": row["key"], "n_tokens": row["n_tokens"], "n_known": row["n_known"],
+                "base_score": row["base_score"], "score": _unpack(row["score"], float)}
 
     kind = docs.schema[key].dataType.simpleString()
-    scored = with_answers().mapInArrow(finish, f"key {kind}, n_tokens bigint, n_known bigint, base_score double, score double")
-    return scored.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(int(facts[0])).cast("long").alias("train_tokens"),
-                         "base_score", "score")
+    scores = blocks.select("block", "key").join(counts, "block").join(reduce(DataFrame.union, finished), "block")
+    folder = scratch_path(spark, "scores")
+    _each(finish, f"key {kind}, n_tokens bigint, n_known bigint, base_score double, score double")(scores).write.parquet(folder)
+    for table in tables:
+        spark.sql(f"DROP TABLE {table}")
+    return spark.read.parquet(folder).select(
+        F.col("key").alias(key), "n_tokens", "n_known", F.lit(int(tokens)).cast("long").alias("train_tokens"), "base_score", "score")
