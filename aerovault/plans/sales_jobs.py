@@ -1,4 +1,4 @@
-"""Sales checks over the source tables: bookings against their segments, and seats against tickets."""
+"""Sales over the source tables: bookings against their segments, seats against tickets, and the dashboards' sales table."""
 
 from __future__ import annotations
 
@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.keys import pad_ticket
-from ..sources.tables import read_table
+from ..operators import current
+from ..operators.reports import current_passenger_group
+from ..session import scratch_path
+from ..sources.tables import read_change_log, read_table
+from .source_jobs import (CURRENT_BOOKINGS_SQL, CURRENT_FLIGHTS_SQL, CURRENT_TICKET_FLIGHTS_SQL, CURRENT_TICKETS_SQL,
+                          staged_log)
 
 # Totals and sums that differ by less than half a cent are equal.
 HALF_A_CENT = 0.005
@@ -84,3 +89,48 @@ WITH c AS (
   FROM (SELECT DISTINCT flight_id, aircraft_code FROM flights) f)
 SELECT flight_id, seats, sold, boarded, CASE WHEN seats > 0 THEN sold / seats END AS occupancy FROM c
 """
+
+
+def segment_sales(segments: DataFrame, tickets: DataFrame, bookings: DataFrame, flights: DataFrame,
+                  passenger_groups: DataFrame) -> DataFrame:
+    """Every ticket segment with what is known of its ticket, booking, flight and passenger group.
+
+    Each table holds a key once. A segment stays when something it refers to is missing; those columns are null.
+    """
+    return (
+        segments.select("ticket_no", "flight_id", "fare_conditions", "amount")
+        .join(tickets.select("ticket_no", "book_ref", "passenger_id"), "ticket_no", "left")
+        .join(bookings.select("book_ref", "book_date"), "book_ref", "left")
+        .join(flights.select("flight_id", "flight_no", "departure_airport", "arrival_airport", "scheduled_departure"),
+              "flight_id", "left")
+        .join(current_passenger_group(passenger_groups), "passenger_id", "left")
+        .select("ticket_no", "flight_id", "fare_conditions", "amount", "book_ref", "passenger_id", "book_date", "flight_no",
+                "departure_airport", "arrival_airport", "scheduled_departure", "group_name")
+    )
+
+
+def segment_sales_mart(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the wide sales table that dashboards read, from the current state of its sources; returns the written table.
+
+    The change log is decoded once for all four source tables.
+    """
+    out_dir = out_dir or scratch_path(spark, "segment-sales")
+    log = read_change_log(spark, folder)
+    decoded = staged_log(log, scratch_path(spark, "decoded-log"))
+    now = [current.current_state(read_table(spark, folder, t), log, t, decoded=decoded)
+           for t in ("ticket_flights", "tickets", "bookings", "flights")]
+    segment_sales(*now, read_table(spark, folder, "passenger_groups")).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+SEGMENT_SALES_MART_SQL = f"""
+SELECT s.ticket_no, s.flight_id, s.fare_conditions, s.amount, t.book_ref, t.passenger_id, b.book_date, f.flight_no,
+       f.departure_airport, f.arrival_airport, f.scheduled_departure, g.group_name
+FROM ({CURRENT_TICKET_FLIGHTS_SQL}) s
+LEFT JOIN ({CURRENT_TICKETS_SQL}) t ON t.ticket_no = s.ticket_no
+LEFT JOIN ({CURRENT_BOOKINGS_SQL}) b ON b.book_ref = t.book_ref
+LEFT JOIN ({CURRENT_FLIGHTS_SQL}) f ON f.flight_id = s.flight_id
+LEFT JOIN (
+  SELECT passenger_id, arg_min(lower(trim(group_name)), (-epoch_us(assigned_at), lower(trim(group_name)))) AS group_name
+  FROM passenger_groups GROUP BY passenger_id) g ON g.passenger_id = t.passenger_id
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..model import HUBS, PARENT_CHECKS, SOURCE_TABLES
-from ..operators import cdc, current, integrity
+from ..operators import cdc, current, integrity, periods
 from ..operators import reports as R
 from ..operators import vault as V
 from ..session import scratch_path
@@ -109,6 +109,13 @@ def current_ticket_flights(spark: SparkSession, folder: str) -> DataFrame:
     return current_table(spark, folder, "ticket_flights")
 
 
+def flight_assignment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which route and aircraft each flight had from when to when."""
+    events = cdc.decode_table(read_change_log(spark, folder), "flights")
+    return periods.unchanged_periods(read_table(spark, folder, "flights"), events, "flights",
+                                     ["departure_airport", "arrival_airport", "aircraft_code"])
+
+
 def replica_current_state(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the current rows of all eight source tables; (table_name, live_rows, changed_keys, deleted_keys).
 
@@ -632,3 +639,20 @@ WHERE topic IN ('postgres.public.airports', 'postgres.public.aircrafts', 'postgr
                 'postgres.public.ticket_flights', 'postgres.public.boarding_passes')
   AND value IS NOT NULL AND coalesce(json_valid(value), false) AND json_type(value, '$.payload') = 'OBJECT'
 """
+
+FLIGHT_ASSIGNMENT_HISTORY_SQL = f"""
+WITH ev AS ({FLIGHTS_EVENTS_SQL}),
+every AS (
+  SELECT flight_id, -1 AS pos, NULL::TIMESTAMPTZ AS since,
+         {{'dep': departure_airport, 'arr': arrival_airport, 'ac': aircraft_code}} AS state FROM flights
+  UNION ALL
+  SELECT flight_id, "offset", "timestamp", CASE WHEN kind = 'upsert' THEN
+         {{'dep': departure_airport, 'arr': arrival_airport, 'ac': aircraft_code}} END FROM ev),
+edges AS (
+  SELECT * FROM every
+  QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY flight_id ORDER BY pos)),
+ended AS (SELECT *, lead(since) OVER (PARTITION BY flight_id ORDER BY pos) AS until FROM edges)
+SELECT flight_id, row_number() OVER (PARTITION BY flight_id ORDER BY pos) AS period, state.dep AS departure_airport,
+       state.arr AS arrival_airport, state.ac AS aircraft_code, since AS valid_from, until AS valid_to
+FROM ended WHERE state IS NOT NULL
+"""
