@@ -23,7 +23,6 @@ import math
 import uuid
 from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +50,8 @@ SEQUENCE_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 
-Request = tuple[np.ndarray, np.ndarray]
+# Sorted different keys, and what gives this block's figures for them if they are to be sent.
+Request = tuple[np.ndarray, Callable[[], np.ndarray]]
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -81,11 +81,9 @@ class Block:
     def __init__(self, keys: np.ndarray, words: np.ndarray, sizes: np.ndarray, training: np.ndarray):
         self.keys, self.sizes = keys, sizes
         self.number = np.insert(words, np.cumsum(sizes), np.searchsorted(keys, END))
-        self.text = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes + 1)
-        self.before = np.arange(len(self.text)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1)
-        self.learned = training[self.text].astype(float)
+        self.training, self._ends = training, np.cumsum(sizes + 1)
         # The hash of a sequence is a polynomial of its word hashes, from sums over all words before a place.
-        power = lambda x: np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(self.text), x, np.uint64)])
+        power = lambda x: np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(self.number), x, np.uint64)])
         self._sums = np.r_[np.uint64(0), np.cumsum(keys[self.number] * power(FACTOR)[:-1], dtype=np.uint64)]
         self._scale = power(INVERSE)
 
@@ -94,8 +92,21 @@ class Block:
         mixed = (self._sums[stop] - self._sums[start]) * self._scale[start]
         return (mixed ^ (mixed >> np.uint64(31))) * np.uint64(FACTOR) & SEQUENCE_BITS
 
+    def text(self, places: np.ndarray) -> np.ndarray:
+        """The number of the text at each of some sorted places."""
+        return np.repeat(np.arange(len(self._ends)), np.diff(np.searchsorted(places, np.r_[0, self._ends])))
+
+    def before(self, places: np.ndarray) -> np.ndarray:
+        """How many words the text has before each place."""
+        text = self.text(places)
+        return places - (self._ends - self.sizes - 1)[text]
+
+    def learned(self, places: np.ndarray) -> np.ndarray:
+        """1 where the text is one to learn from, otherwise 0."""
+        return self.training[self.text(places)].astype(float)
+
     def by_text(self, places: np.ndarray, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.text[places], values, len(self.sizes))
+        return np.bincount(self.text(places), values, len(self.sizes))
 
 
 @dataclass
@@ -127,16 +138,16 @@ def _going_on(block: Block, growth: Growth, going: np.ndarray, seen: np.ndarray,
     at = growth.at.astype(np.int64)
     last = np.maximum(np.searchsorted(at, at - 1), 0)
     often = np.where(at[last] == at - 1, seen[last], -1)
-    going = going & (block.before[at] > length) & ((often < 0) | (often >= LEAST))
+    going = going & (block.before(at) > length) & ((often < 0) | (often >= LEAST))
     done = block.by_text(at[~going], np.log10(growth.chance[~going]))
     return Growth(growth.score + done, at[going], growth.chance[going], growth.held[going], often[going])
 
 
 def count_words(block: Block, tokens: float, different: float) -> Generator[Request, np.ndarray, tuple[dict, Growth]]:
     """Scores by single words. Asks for their totals; the numbers of training tokens are known after that."""
-    seen = (yield block.keys, np.bincount(block.number, block.learned, len(block.keys)))[block.number]
+    every = np.arange(len(block.number))
+    seen = (yield block.keys, lambda: np.bincount(block.number, block.learned(every), len(block.keys)))[block.number]
     chance = (seen + SMALL) / (tokens + SMALL * (different + 1))
-    every = np.arange(len(seen))
     counts = {"n_tokens": block.sizes + 1, "n_known": block.by_text(every, seen > 0).astype(np.int64),
               "base_score": block.by_text(every, np.log10(chance))}
     start = Growth(np.zeros(len(block.sizes)), every, chance, np.ones(len(seen), bool), np.zeros(0))
@@ -146,24 +157,27 @@ def count_words(block: Block, tokens: float, different: float) -> Generator[Requ
 def lengthen(block: Block, growth: Growth, length: int) -> Generator[Request, np.ndarray, Growth]:
     """Tries contexts of `length` words.
 
-    Each request is a sorted array of different keys with this block's figures; the answer
-    holds the totals in the same order. The first is about counts, the second about gains,
-    and its answer says which contexts are held.
+    An answer holds the totals in the order of the request's keys. The first request is
+    about counts, the second about gains, and its answer says which contexts are held.
     """
     at = growth.at.astype(np.int64)
-    learned, unknown = block.learned[at], np.flatnonzero(growth.often < 0)
+    learned, unknown = block.learned(at), np.flatnonzero(growth.often < 0)
     context = block.sequences(at - length, at)
     keys, of = np.unique(np.r_[block.sequences(at - length, at + 1), context[unknown]], return_inverse=True)
-    total = (yield keys, np.bincount(of, np.r_[learned, learned[unknown]], len(keys)))[of]
+    total = (yield keys, lambda: np.bincount(of, np.r_[learned, learned[unknown]], len(keys)))[of]
     seen, often = total[:len(at)], growth.often.astype(float)
     often[unknown] = total[len(at):]
 
     tried = np.flatnonzero(often >= LEAST)
     n, x, before = often[tried], seen[tried], growth.chance[tried].astype(float)
     weight = np.sqrt(n)
-    left_out = np.log((np.maximum(x - 1, 0) + weight * before) / (n - 1 + weight) / before)
-    keys, of = np.unique(context[tried], return_inverse=True)
-    held = (yield keys, _rounded(np.bincount(of, learned[tried] * left_out, len(keys))))[of] > 0
+    contexts, number = np.unique(context[tried], return_inverse=True)
+
+    def gains() -> np.ndarray:
+        left_out = np.log((np.maximum(x - 1, 0) + weight * before) / (n - 1 + weight) / before)
+        return _rounded(np.bincount(number, learned[tried] * left_out, len(contexts)))
+
+    held = (yield contexts, gains)[number] > 0
     chance, now, going = growth.chance.astype(float), np.zeros(len(at), bool), np.zeros(len(at), bool)
     chance[tried[held]] = ((x + weight * before) / (n + weight))[held]
     now[tried] = held
@@ -255,21 +269,27 @@ def score_documents(docs: DataFrame, training: str, key: str = "doc_id", text: s
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tables = []
+    run = f"suffix_tree_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {run} LOCATION '{scratch_path(spark, 'suffix_tree')}'")
 
     def keep(rows: DataFrame, name: str) -> DataFrame:
         """Write a table in buckets by block, so that joining such tables moves no data."""
-        tables.append(f"{name}_{uuid.uuid4().hex}")
-        rows.write.bucketBy(buckets, "block").sortBy("block").option("path", scratch_path(spark, name)).saveAsTable(tables[-1])
-        return spark.table(tables[-1])
+        rows.write.bucketBy(buckets, "block").sortBy("block").saveAsTable(f"{run}.{name}")
+        return spark.table(f"{run}.{name}")
+
+    def drop(*names: str) -> None:
+        """Delete tables of this run, files included, that no later step reads."""
+        for name in names:
+            spark.sql(f"DROP TABLE {run}.{name}")
 
     blocks = keep(_blocks(docs, key, text, training), "blocks")
     bits = max(1, math.ceil(math.log2(blocks.select("block").count() / BLOCKS_PER_PART + 1)))
 
-    def ask(rows: DataFrame, start: Callable[[dict], Generator], answers: list[str], gains: bool = False) -> DataFrame:
+    def ask(rows: DataFrame, start: Callable[[dict], Generator], answers: list[str], name: str) -> DataFrame:
         """Rows (block, answer, tokens, different): the corpus's totals for each block's next request."""
         def send(row: dict) -> dict:
-            keys, values = _resume(start(row), [row[a] for a in answers])
+            keys, figures = _resume(start(row), [row[a] for a in answers])
+            values = figures()
             part = (keys >> np.uint64(64 - bits)).astype(np.int64)
             starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.zeros(0, int)
             cut = lambda x: pa.array([_pack(y) for y in np.split(x, starts[1:])][:len(starts)], pa.binary())
@@ -277,14 +297,14 @@ def score_documents(docs: DataFrame, training: str, key: str = "doc_id", text: s
                     "keys": cut(keys), "values": cut(values)}
 
         told = _each(send, "part bigint, block string, keys binary, values binary")(rows).groupBy("part").applyInArrow(
-            _sum_part(gains), "part bigint, block string, totals binary, tokens double, different double")
+            _sum_part(name == "gains"), "part bigint, block string, totals binary, tokens double, different double")
         return keep(told.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "totals"))).alias("answer"),
-                                              F.sum("tokens").alias("tokens"), F.sum("different").alias("different")), "totals")
+                                              F.sum("tokens").alias("tokens"), F.sum("different").alias("different")), name)
 
     def joined(rows: DataFrame, answer: DataFrame, name: str) -> DataFrame:
         return rows.join(answer.select("block", F.col("answer").alias(name)), "block", "left")
 
-    words = ask(blocks, lambda row: count_words(_block(row), 0.0, 0.0), [])
+    words = ask(blocks, lambda row: count_words(_block(row), 0.0, 0.0), [], "words")
     tokens, different = (x or 0.0 for x in words.agg(F.sum("tokens"), F.sum("different")).first())
 
     def first(row: dict) -> dict:
@@ -292,36 +312,33 @@ def score_documents(docs: DataFrame, training: str, key: str = "doc_id", text: s
         return {name: [x] for name, x in (counts | growth.packed() | {"block": row["block"], "open": len(growth.at)}).items()}
 
     kept = "block string, open bigint, " + ", ".join(f"{name} binary" for name in Growth.KINDS)
-    growth = keep(_each(first, kept + ", n_tokens array<bigint>, n_known array<bigint>, base_score array<double>")(
-        joined(blocks, words, "words")), "growth")
-    counts, length = growth.select("block", "n_tokens", "n_known", "base_score"), 0
-    finished = []
-    while True:
-        finished.append(growth.where("open = 0").select("block", "score"))
-        growth = growth.where("open > 0").select("block", *Growth.KINDS)
-        if growth.isEmpty():
-            break
+    rows = keep(_each(first, kept + ", n_tokens array<bigint>, n_known array<bigint>, base_score array<double>")(
+        joined(blocks, words, "words")), "growth_0")
+    drop("words")
+    counts = keep(rows.select("block", "n_tokens", "n_known", "base_score"), "counts")
+    growth, length = rows.select("block", "open", *Growth.KINDS), 0
+    while not growth.where("open > 0").isEmpty():
         length += 1
         start = lambda row, length=length: lengthen(_block(row), Growth.unpacked(row), length)
-        rows = blocks.drop("key").join(growth, "block")
-        rows = joined(rows, ask(rows, start, []), "seen")
-        rows = joined(rows, ask(rows, start, ["seen"], gains=True), "gains")
+        rows = blocks.drop("key").join(growth.drop("open"), "block")
+        rows = joined(rows, ask(rows, start, [], "seen"), "seen")
+        rows = joined(rows, ask(rows, start, ["seen"], "gains"), "gains")
 
         def grown(row: dict, start=start) -> dict:
             after = _resume(start(row), [row["seen"], row["gains"]])
             return {name: [x] for name, x in (after.packed() | {"block": row["block"], "open": len(after.at)}).items()}
 
-        growth = keep(_each(grown, kept)(rows), "growth")
+        growth = keep(_each(grown, kept)(rows), f"growth_{length}")
+        drop("seen", "gains", f"growth_{length - 1}")
 
     def finish(row: dict) -> dict:
         return {"key": row["key"], "n_tokens": row["n_tokens"], "n_known": row["n_known"],
                 "base_score": row["base_score"], "score": _unpack(row["score"], float)}
 
     kind = docs.schema[key].dataType.simpleString()
-    scores = blocks.select("block", "key").join(counts, "block").join(reduce(DataFrame.union, finished), "block")
+    scores = blocks.select("block", "key").join(counts, "block").join(growth.select("block", "score"), "block")
     folder = scratch_path(spark, "scores")
     _each(finish, f"key {kind}, n_tokens bigint, n_known bigint, base_score double, score double")(scores).write.parquet(folder)
-    for table in tables:
-        spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"DROP DATABASE {run} CASCADE")
     return spark.read.parquet(folder).select(
         F.col("key").alias(key), "n_tokens", "n_known", F.lit(int(tokens)).cast("long").alias("train_tokens"), "base_score", "score")

@@ -58,4 +58,4 @@ def test_scores_equal_a_plain_tree(spark, texts, monkeypatch):
     expected, deepest = plain_scores(texts, learned)
     assert deepest > 2
     assert [r.score for r in sorted(found)] == pytest.approx(expected, rel=1e-4)
-    assert not [t for t in spark.catalog.listTables() if t.name.startswith(("blocks_", "totals_", "growth_"))]
+    assert not spark.catalog.listDatabases("suffix_tree_*")
