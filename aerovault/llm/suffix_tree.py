@@ -71,6 +71,22 @@ def _rounded(numbers: np.ndarray) -> np.ndarray:
     return np.ldexp(np.round(fraction * 256) / 256, exponent)
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and which of them each key is.
+
+    Each key is sorted with its place in its lowest bits, which is several times faster than
+    sorting places by key. A second sort sets right the few keys that differ only in those bits.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    place = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).astype(np.int64)
+    place = place[np.argsort(keys[place], kind="stable")]
+    ordered = keys[place]
+    new = np.r_[True, ordered[1:] != ordered[:-1]][:len(keys)]
+    of = np.empty(len(keys), np.int64)
+    of[place] = np.cumsum(new) - 1
+    return ordered[new], of
+
+
 class Block:
     """The tokens of several texts, one after another: each text's words, then END.
 
@@ -136,8 +152,7 @@ class Growth:
 def _going_on(block: Block, growth: Growth, going: np.ndarray, seen: np.ndarray, length: int) -> Growth:
     """Lengthen contexts of `length` words where `going`; seen is how often each place's context and token occur."""
     at = growth.at.astype(np.int64)
-    last = np.maximum(np.searchsorted(at, at - 1), 0)
-    often = np.where(at[last] == at - 1, seen[last], -1)
+    often = np.where(np.diff(at, prepend=-2) == 1, np.r_[0, seen[:-1]][:len(at)], -1)
     going = going & (block.before(at) > length) & ((often < 0) | (often >= LEAST))
     done = block.by_text(at[~going], np.log10(growth.chance[~going]))
     return Growth(growth.score + done, at[going], growth.chance[going], growth.held[going], often[going])
@@ -163,7 +178,7 @@ def lengthen(block: Block, growth: Growth, length: int) -> Generator[Request, np
     at = growth.at.astype(np.int64)
     learned, unknown = block.learned(at), np.flatnonzero(growth.often < 0)
     context = block.sequences(at - length, at)
-    keys, of = np.unique(np.r_[block.sequences(at - length, at + 1), context[unknown]], return_inverse=True)
+    keys, of = _distinct(np.r_[block.sequences(at - length, at + 1), context[unknown]])
     total = (yield keys, lambda: np.bincount(of, np.r_[learned, learned[unknown]], len(keys)))[of]
     seen, often = total[:len(at)], growth.often.astype(float)
     often[unknown] = total[len(at):]
@@ -171,7 +186,7 @@ def lengthen(block: Block, growth: Growth, length: int) -> Generator[Request, np
     tried = np.flatnonzero(often >= LEAST)
     n, x, before = often[tried], seen[tried], growth.chance[tried].astype(float)
     weight = np.sqrt(n)
-    contexts, number = np.unique(context[tried], return_inverse=True)
+    contexts, number = _distinct(context[tried])
 
     def gains() -> np.ndarray:
         left_out = np.log((np.maximum(x - 1, 0) + weight * before) / (n - 1 + weight) / before)
@@ -219,7 +234,7 @@ def _sum_part(gains: bool) -> Callable[[pa.Table], pa.Table]:
 def _totals(rows: pa.Table, gains: bool) -> pa.Table:
     keys = [_unpack(x.as_buffer(), np.uint64) for x in rows["keys"]]
     values = [_unpack(x.as_buffer(), float) for x in rows["values"]]
-    different, of = np.unique(np.concatenate(keys), return_inverse=True)
+    different, of = _distinct(np.concatenate(keys))
     total = np.bincount(of, np.concatenate(values), len(different))
     total = (total > GAIN).astype(float) if gains else total
     ends = np.cumsum([len(k) for k in keys])[:-1]
