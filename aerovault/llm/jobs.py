@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerovault.llm import (balanced_packing, inner_product, line_chunks, mixing, packing, preference, repetition, simhash,
-                           suffix_tree, token_alignment, toxicity)
+from aerovault.llm import (balanced_packing, inner_product, judged_secrets, line_chunks, mixing, packing, preference,
+                           repetition, simhash, suffix_tree, token_alignment, toxicity)
 from aerovault.llm.labelled import remainder
 from aerovault.session import cut_lineage
 
@@ -69,6 +69,13 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return toxicity.add_scores(docs.select("doc_id", "text", (remainder("doc_id", 5) == 0).alias("held_out")), model).drop("text")
 
 
+def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the support documents hold live passwords and keys, without the secrets themselves."""
+    found = cut_lineage(judged_secrets.candidates(_read(spark, sf_dir, "support_documents")))
+    model = judged_secrets.learn(judged_secrets.judged(found, _read(spark, sf_dir, "secret_labels")))
+    return judged_secrets.live_secrets(found, model).select("doc_id", "position", F.length("value").alias("length"))
+
+
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten highest inner products of every hundredth vector with all others."""
     vectors = _read(spark, sf_dir, "embeddings").select(
