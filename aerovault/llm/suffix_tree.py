@@ -78,12 +78,16 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sorting places by key. A second sort sets right the few keys that differ only in those bits.
     """
     low = np.uint64((1 << len(keys).bit_length()) - 1)
-    place = (np.sort(keys & ~low | np.arange(len(keys), dtype=np.uint64)) & low).astype(np.int64)
+    place = keys & ~low
+    place |= np.arange(len(keys), dtype=np.uint64)
+    place.sort()
+    place &= low
+    place = place.view(np.int64)
     place = place[np.argsort(keys[place], kind="stable")]
     ordered = keys[place]
     new = np.r_[True, ordered[1:] != ordered[:-1]][:len(keys)]
-    of = np.empty(len(keys), np.int64)
-    of[place] = np.cumsum(new) - 1
+    of = np.empty(len(keys), np.int32)
+    of[place] = np.cumsum(new, dtype=np.int32) - 1
     return ordered[new], of
 
 
