@@ -65,6 +65,15 @@ def _unpack(data: bytes, kind: type | str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+def _pack_ordered(numbers: np.ndarray) -> bytes:
+    """Numbers in order, by their differences, which take less room."""
+    return _pack(np.diff(numbers, prepend=numbers.dtype.type(0)))
+
+
+def _unpack_ordered(data: bytes, kind: type | str) -> np.ndarray:
+    return np.cumsum(_unpack(data, kind), dtype=kind)
+
+
 def _rounded(numbers: np.ndarray) -> np.ndarray:
     """Numbers to eight binary digits, which take less room."""
     fraction, exponent = np.frexp(numbers)
@@ -146,11 +155,12 @@ class Growth:
     KINDS = {"score": float, "at": np.int32, "chance": np.float32, "held": np.uint8, "often": np.int64}
 
     def packed(self) -> dict[str, bytes]:
-        return {name: _pack(getattr(self, name).astype(kind)) for name, kind in self.KINDS.items()}
+        pack = lambda name: _pack_ordered if name == "at" else _pack
+        return {name: pack(name)(getattr(self, name).astype(kind)) for name, kind in self.KINDS.items()}
 
     @classmethod
     def unpacked(cls, row: dict) -> Growth:
-        return cls(**{name: _unpack(row[name], kind) for name, kind in cls.KINDS.items()})
+        return cls(**{name: (_unpack_ordered if name == "at" else _unpack)(row[name], kind) for name, kind in cls.KINDS.items()})
 
 
 def _going_on(block: Block, growth: Growth, going: np.ndarray, seen: np.ndarray, length: int) -> Growth:
@@ -222,7 +232,7 @@ def _blocks(docs: DataFrame, key: str, text: str, training: str) -> DataFrame:
                     one(uuid.uuid4().hex, pa.string()),
                     pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), batch.column(0).slice(done, len(part))),
                     pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), batch.column(2).slice(done, len(part))),
-                    one(found.counts, pa.list_(pa.int64())), one(_pack(hashes), pa.binary()), one(code, pa.binary())],
+                    one(found.counts, pa.list_(pa.int64())), one(_pack_ordered(hashes), pa.binary()), one(code, pa.binary())],
                     ["block", "key", "training", "sizes", "hashes", "codes"])
                 done += len(part)
 
@@ -236,7 +246,7 @@ def _sum_part(gains: bool) -> Callable[[pa.Table], pa.Table]:
 
 
 def _totals(rows: pa.Table, gains: bool) -> pa.Table:
-    keys = [_unpack(x.as_buffer(), np.uint64) for x in rows["keys"]]
+    keys = [_unpack_ordered(x.as_buffer(), np.uint64) for x in rows["keys"]]
     values = [_unpack(x.as_buffer(), float) for x in rows["values"]]
     different, of = _distinct(np.concatenate(keys))
     total = np.bincount(of, np.concatenate(values), len(different))
@@ -249,7 +259,7 @@ def _totals(rows: pa.Table, gains: bool) -> pa.Table:
 
 
 def _block(row: dict) -> Block:
-    return Block(_unpack(row["hashes"], np.uint64), _unpack(row["codes"], np.int32), np.array(row["sizes"], np.int64),
+    return Block(_unpack_ordered(row["hashes"], np.uint64), _unpack(row["codes"], np.int32), np.array(row["sizes"], np.int64),
                  np.array(row["training"], bool))
 
 
@@ -311,9 +321,9 @@ def score_documents(docs: DataFrame, training: str, key: str = "doc_id", text: s
             values = figures()
             part = (keys >> np.uint64(64 - bits)).astype(np.int64)
             starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.zeros(0, int)
-            cut = lambda x: pa.array([_pack(y) for y in np.split(x, starts[1:])][:len(starts)], pa.binary())
+            cut = lambda x, pack: pa.array([pack(y) for y in np.split(x, starts[1:])][:len(starts)], pa.binary())
             return {"part": part[starts], "block": pa.array([row["block"]] * len(starts), pa.string()),
-                    "keys": cut(keys), "values": cut(values)}
+                    "keys": cut(keys, _pack_ordered), "values": cut(values, _pack)}
 
         told = _each(send, "part bigint, block string, keys binary, values binary")(rows).groupBy("part").applyInArrow(
             _sum_part(name == "gains"), "part bigint, block string, totals binary, tokens double, different double")
