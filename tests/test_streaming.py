@@ -89,6 +89,23 @@ def test_held_parents_load_in_a_later_batch(spark):
     assert VS.pending_events(store).count() == 0
 
 
+def test_stream_reads_a_log_that_is_a_folder_of_files(spark):
+    from aerovault.sources.tables import stream_change_log
+
+    folder = tempfile.mkdtemp(prefix="folder-log-")
+    rows = spark.range(6, numPartitions=3).select(
+        F.lit("postgres.public.airports").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.lit("2026-06-02").cast("timestamp").alias("timestamp"), F.lit("{}").alias("key"), F.lit("{").alias("value"))
+    rows.write.parquet(os.path.join(folder, "change_events.parquet"))
+    rows.write.parquet(os.path.join(folder, "other.parquet"))
+    seen = []
+    stream_change_log(spark, folder).writeStream.foreachBatch(
+        lambda batch, _: seen.extend(r.offset for r in batch.collect())
+    ).option("checkpointLocation", tempfile.mkdtemp(prefix="folder-log-ckpt-")).trigger(
+        availableNow=True).start().awaitTermination()
+    assert sorted(seen) == list(range(6))
+
+
 def test_stream_current_bookings_equals_batch_state(spark, sf0001):
     root = tempfile.mkdtemp(prefix="bookings-")
     store = B.run_bookings_stream(spark, sf0001, os.path.join(root, "s"), os.path.join(root, "c"))
