@@ -69,3 +69,9 @@ def test_only_planted_faults_of_the_vault_are_found(spark):
         ("hub_airport", "primary_key", "hub_airport_code_hash", md5("BBB"), 2),
         ("sat_airport", "primary_key", "hub_airport_code_hash", md5("AAA"), 2),
         ("sat_airport", "foreign_key", "hub_airport_code_hash", md5("AAA"), 3)}
+
+
+def test_the_vault_is_checked_without_sorting_all_rows_of_a_key(spark):
+    log = log_frame(spark, [("airports", 0, i, f"2026-06-02 00:00:0{i}", envelope("c", airport("AAA"))) for i in range(3)])
+    audit = audit_vault(V.vault_from_sources(None, log, SNAP))
+    assert "Window" not in audit._jdf.queryExecution().optimizedPlan().toString()
