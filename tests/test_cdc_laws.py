@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from aerovault.operators import cdc
 from aerovault.model import SOURCE_TABLES
 from aerovault.plans import source_jobs as S
 from aerovault.sources.tables import read_table
@@ -68,3 +69,12 @@ def test_unwrap_matches_reference_sql(spark, sf001, duck001):
     from .compare import assert_same, rows_of
 
     assert_same(rows_of(S.cdc_envelope_unwrap(spark, sf001)), duck_rows(duck001, S.CDC_ENVELOPE_UNWRAP_SQL))
+
+
+def test_profile_counts_repeats_once_and_shuffles_no_texts_to_do_so(spark):
+    # Messages made up for the test; the second one is delivered twice.
+    rows = [("t", 0, 5, None), ("t", 0, 7, "b"), ("t", 0, 7, "b"), ("t", 1, 2, "c"), ("t", 1, 3, None), ("T", 0, 1, "d")]
+    found = cdc.profile(spark.createDataFrame(rows, "topic string, partition int, offset long, value string"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("T", 0, 1, 1, 1, 0, "d"), ("t", 0, 2, 5, 7, 1, None), ("t", 1, 2, 2, 3, 1, "c")]
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
