@@ -189,6 +189,16 @@ def test_preferences_rank_held_out_texts():
     assert 0 <= model.score(preference.features(pa.array([""])))[0] <= 1
 
 
+def test_quality_is_learned_from_every_labelled_document(spark):
+    texts = [f"{'Good words here' if i % 3 else 'BAD !! ## bad bad'} {'x' * (i % 17)} {i}" for i in range(21_000)]
+    frame = spark.createDataFrame([(i, t, int(i % 3 > 0 or i % 60 == 0)) for i, t in enumerate(texts)], "doc_id bigint, text string, quality int")
+    model = preference.learn(frame.drop("quality"), frame.drop("text"))
+    rows, good = preference.features(pa.array(texts)), np.array([i % 3 > 0 or i % 60 == 0 for i in range(len(texts))])
+    whole = preference.fit(rows, good)
+    assert np.allclose(model.centre, rows.mean(0)) and np.allclose(model.scale, rows.std(0), atol=1e-5)
+    assert np.allclose(model.weights, whole.weights, atol=1e-4) and abs(model.threshold - whole.threshold) < 1e-3
+
+
 def test_group_names_do_not_make_a_text_toxic():
     # Made-up labelled sentences in which one group is mostly named in insults.
     texts = [["muslims", "awful", "x"]] * 30 + [["muslims", "market"]] * 3 + [["christians", "market"]] * 60 + [["awful"]] * 20
