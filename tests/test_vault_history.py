@@ -3,10 +3,12 @@
 import random
 
 from aerovault.model import VAULT_TABLES
+from aerovault.operators import cdc
 from aerovault.operators import vault as V
 from aerovault.operators import vault_views as VV
 from aerovault.operators.previous import with_previous
 from aerovault.operators.vault_integrity import audit_vault
+from aerovault.plans import source_jobs, vault_jobs
 from tests.test_cdc_and_vault import SNAP, airport, envelope, log_frame, md5
 
 
@@ -75,3 +77,11 @@ def test_the_vault_is_checked_without_sorting_all_rows_of_a_key(spark):
     log = log_frame(spark, [("airports", 0, i, f"2026-06-02 00:00:0{i}", envelope("c", airport("AAA"))) for i in range(3)])
     audit = audit_vault(V.vault_from_sources(None, log, SNAP))
     assert "Window" not in audit._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_the_needed_tables_of_the_log_are_staged(spark, tmp_path):
+    code = lambda i: envelope("r", {"aircraft_code": f"A{i}", "model": {"en": "m"}, "range": i})
+    log = log_frame(spark, [("aircrafts", 0, i, SNAP, code(i)) for i in range(3)] + [("airports", 0, 0, SNAP, envelope("r", airport("AAA")))])
+    staged = source_jobs.staged_log(log, str(tmp_path / "one"), ["airports"])
+    assert [(r.table_name, r.event_status) for r in staged.collect()] == [("airports", "upsert")]
+    assert source_jobs.staged_log(log, str(tmp_path / "none"), ["tickets"]).count() == 0
