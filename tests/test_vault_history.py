@@ -85,3 +85,10 @@ def test_only_the_needed_tables_of_the_log_are_staged(spark, tmp_path):
     staged = source_jobs.staged_log(log, str(tmp_path / "one"), ["airports"])
     assert [(r.table_name, r.event_status) for r in staged.collect()] == [("airports", "upsert")]
     assert source_jobs.staged_log(log, str(tmp_path / "none"), ["tickets"]).count() == 0
+
+
+def test_a_replay_decodes_the_log_once(spark, sf0001, monkeypatch):
+    calls, decode = [], cdc.decode_log
+    monkeypatch.setattr(cdc, "decode_log", lambda *a: calls.append(a) or decode(*a))
+    vault_jobs.vault_replay_idempotence(spark, sf0001)
+    assert len(calls) == 2  # the first load and the replay
