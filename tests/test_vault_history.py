@@ -92,3 +92,13 @@ def test_a_replay_decodes_the_log_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(cdc, "decode_log", lambda *a: calls.append(a) or decode(*a))
     vault_jobs.vault_replay_idempotence(spark, sf0001)
     assert len(calls) == 2  # the first load and the replay
+
+
+def test_reports_are_compared_row_by_row_in_one_pass(spark):
+    frame = lambda rows: spark.createDataFrame(rows, "k string, n double")
+    left = {"a": frame([("x", 1.0), ("x", 1.0), (None, None)]), "b": frame([]), "c": frame([("x", 1.0)])}
+    right = {"a": frame([("x", 1.0), (None, None), ("y", None)]), "b": frame([]), "c": frame([("x", 1.0)])}
+    found = vault_jobs.report_parity(left, right)
+    assert sorted(map(tuple, found.collect())) == [("a", 3, 3, 1, 1, False), ("b", 0, 0, 0, 0, True), ("c", 1, 1, 0, 0, True)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") + plan.count("LocalRelation") <= 6
