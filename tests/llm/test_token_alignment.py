@@ -89,3 +89,15 @@ def test_an_empty_table_has_no_rows(spark):
 def test_texts_without_tokens_alone(spark):
     found = ta.weigh_links(spark.createDataFrame([(1, None), (None, "")], "doc_id int, text string")).collect()
     assert sorted(tuple(r)[1:] for r in found) == [(0, 0, 0, 0, 0, 0, "")] * 2
+
+
+def test_new_stretches_are_encoded_a_few_at_a_time(monkeypatch):
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizers = ta.TokenizerPair(os.path.join(folder, ta.BYTE_TOKENIZER), os.path.join(folder, ta.PIECE_TOKENIZER))
+    sizes, encode = [], tokenizers._encode
+    monkeypatch.setattr(tokenizers, "_encode", lambda texts: (sizes.append(len(texts)), encode(texts)))
+    stretches = [f" {i}" for i in range(25_000)]
+    assert tokenizers.numbers(stretches).tolist() == list(range(25_000))
+    assert sum(sizes) == 25_000 and max(sizes) <= 10_000
+    ids, begin = tokenizers.a_tokens.gather(tokenizers.numbers([" 24999", " 3"]))
+    assert tokenizers.a.decode(ids[:begin[1]].tolist()) == " 24999" and tokenizers.a.decode(ids[begin[1]:].tolist()) == " 3"
