@@ -59,3 +59,25 @@ def test_scores_equal_a_plain_tree(spark, texts, monkeypatch):
     assert deepest > 2
     assert [r.score for r in sorted(found)] == pytest.approx(expected, rel=1e-4)
     assert not spark.catalog.listDatabases("suffix_tree_*")
+
+
+def test_workers_get_few_blocks_at_a_time(spark, monkeypatch):
+    each = suffix_tree._each
+
+    def counted(step, schema):
+        def few(batches):
+            for batch in batches:
+                assert batch.num_rows <= 4
+                yield batch
+
+        return lambda rows: each(step, schema)(rows.mapInArrow(few, rows.schema))
+
+    monkeypatch.setattr(suffix_tree, "BLOCK_BYTES", 200)
+    monkeypatch.setattr(suffix_tree, "_each", counted)
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(size)
+    # Made-up texts of some 200 bytes each.
+    words = "concat_ws(' ', transform(sequence(1, 50), i -> substring(md5(concat(id, i)), 1, 3)))"
+    docs = spark.range(80, numPartitions=1).selectExpr("id as doc_id", f"{words} as text", "true as learn")
+    assert suffix_tree.score_documents(docs, "learn").count() == 80
+    assert spark.conf.get(size) == before
