@@ -2,8 +2,10 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from aerovault.llm import suffix_tree
@@ -81,3 +83,28 @@ def test_workers_get_few_blocks_at_a_time(spark, monkeypatch):
     docs = spark.range(80, numPartitions=1).selectExpr("id as doc_id", f"{words} as text", "true as learn")
     assert suffix_tree.score_documents(docs, "learn").count() == 80
     assert spark.conf.get(size) == before
+
+
+def test_trying_contexts_of_a_block_takes_little_memory():
+    # Made-up words of five letters and a space, as many as a block holds, in texts of a hundred.
+    draw = np.random.default_rng(5)
+    texts = suffix_tree.BLOCK_BYTES // 600
+    keys = np.sort(np.r_[draw.integers(1, 1 << 63, 20000).astype(np.uint64), suffix_tree.END])
+    words = (draw.random(texts * 100) ** 3 * 20000).astype(np.int32)
+    block = suffix_tree.Block(keys, words, np.full(texts, 100), np.full(texts, True))
+    every = np.arange(len(block.number))
+    growth = suffix_tree.Growth(np.zeros(texts), every, np.full(len(every), 1e-4), np.ones(len(every), bool), np.full(len(every), -1))
+
+    def answers(keys, figures):
+        figures()
+        return {"totals": suffix_tree._pack(np.full(len(keys), 3.0))}
+
+    tracemalloc.start()
+    try:
+        start = lambda: suffix_tree.lengthen(block, growth, 1)
+        seen = [answers(*suffix_tree._resume(start(), []))]
+        held = [answers(*suffix_tree._resume(start(), [seen]))]
+        suffix_tree._resume(start(), [seen, held])
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
